@@ -44,15 +44,13 @@ def parse_day_timestamp(c: Column) -> Column:
     no second 60). Anything else, leading or trailing spaces included, gives
     null. The wall-clock time is kept as written: no time-zone shift.
     """
+    parts = F.split(c, "[- :]")
 
     def part(i: int) -> Column:
-        return F.regexp_extract(c, DAY_PATTERN, i).cast("int")
+        return F.coalesce(F.get(parts, i), F.lit("0")).cast("int")
 
-    def time_part(i: int) -> Column:
-        return F.coalesce(F.nullif(F.regexp_extract(c, DAY_PATTERN, i), F.lit("")), F.lit("0")).cast("int")
-
-    second = time_part(7)
+    second = part(5)
     return F.when(
         c.rlike(DAY_PATTERN) & (second < 60),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), time_part(5), time_part(6), second),
+        F.try_make_timestamp_ntz(part(0), part(1), part(2), part(3), part(4), second),
     )

@@ -18,6 +18,10 @@ interpolated quantile in two passes with bounded per-task memory:
 
 If a sketch ever violated its rank guarantee the bracket would miss the rank;
 the job then fails loudly rather than return a wrong value.
+
+When a first, scalar check shows that no group holds more than
+``small_group_rows`` values, each group's values are instead sorted whole in
+one aggregate: one pass, and memory per group bounded by that same check.
 """
 
 from __future__ import annotations
@@ -30,6 +34,9 @@ from pyspark.sql import functions as F
 #: Sketch accuracy (relative rank error 1/accuracy) and small-group threshold.
 DEFAULT_ACCURACY = 100_000
 
+#: Groups up to this many values are ranked whole, in a single pass.
+SMALL_GROUP_ROWS = 1_000_000
+
 #: Bracket half-width, in multiples of the sketch's rank error.
 _MARGIN = 4.0
 
@@ -42,12 +49,39 @@ def _long_values(df: DataFrame, group_cols: Sequence[str], columns: Sequence[str
     return df.select(*group_cols, F.inline(F.array(*pairs)))
 
 
+def _interpolate(v0: Column, v1: Column, frac: Column) -> Column:
+    return F.when(frac == 0, v0).otherwise(v0 + frac * (v1 - v0))
+
+
+def _ranks(p: float, n: Column) -> tuple[Column, Column, Column]:
+    """Ranks ``floor(h)``, ``floor(h) + 1`` (capped at ``n - 1``) and ``h - floor(h)`` for ``h = p (n - 1)``."""
+    h = F.lit(p) * (n - 1)
+    k0 = F.floor(h).cast("bigint")
+    return k0, F.least(k0 + 1, n - 1), h - F.floor(h)
+
+
+def _largest_group(long: DataFrame, keys: Sequence[str]) -> int:
+    row = long.groupBy(*keys).agg(F.count("v").alias("c")).agg(F.max("c")).first()
+    return int(row[0] or 0)
+
+
+def _sorted_whole(long: DataFrame, keys: Sequence[str], names: Sequence[str], ps: Sequence[float]) -> DataFrame:
+    """Quantiles of groups known to be small: sort each group's values in one aggregate."""
+    agg = long.groupBy(*keys).agg(F.count("v").alias("n"), F.sort_array(F.collect_list("v")).alias("_vals"))
+    outs = []
+    for name, p in zip(names, ps):
+        k0, k1, frac = _ranks(p, F.col("n"))
+        outs.append(_interpolate(F.get("_vals", k0), F.get("_vals", k1), frac).alias(name))
+    return agg.select(*keys, "n", *outs)
+
+
 def exact_quantiles(
     df: DataFrame,
     columns: Sequence[str],
     probs: Mapping[str, float],
     group_cols: Sequence[str] = (),
     accuracy: int = DEFAULT_ACCURACY,
+    small_group_rows: int = SMALL_GROUP_ROWS,
 ) -> DataFrame:
     """Exact linearly interpolated quantiles of ``columns``, per group.
 
@@ -63,6 +97,8 @@ def exact_quantiles(
     m = len(ps)
     keys = [*group_cols, _COL]
     long = _long_values(df, group_cols, columns)
+    if _largest_group(long, keys) <= small_group_rows:
+        return _sorted_whole(long, keys, names, ps)
 
     delta = _MARGIN / accuracy
     sketch_ps = [max(0.0, p - delta) for p in ps] + [min(1.0, p + delta) for p in ps]
@@ -73,14 +109,13 @@ def exact_quantiles(
     large = F.col("n") > F.lit(accuracy)
     bounds = []
     for i, p in enumerate(ps):
-        h = F.lit(p) * (F.col("n") - 1)
-        k0 = F.floor(h).cast("bigint")
+        k0, k1, frac = _ranks(p, F.col("n"))
         bounds += [
             F.when(large, F.col("_br")[i]).alias(f"_lo{i}"),
             F.when(large, F.col("_br")[m + i]).alias(f"_hi{i}"),
             k0.alias(f"_k0{i}"),
-            F.least(k0 + 1, F.col("n") - 1).alias(f"_k1{i}"),
-            (h - F.floor(h)).alias(f"_fr{i}"),
+            k1.alias(f"_k1{i}"),
+            frac.alias(f"_fr{i}"),
         ]
     stats = stats.select(*keys, "n", *bounds)
     # Without grouping the statistics are one row per value column: a proven bound.
@@ -116,7 +151,7 @@ def exact_quantiles(
         return F.max(F.when((F.col("_start") <= rank) & (rank < F.col("_end")), F.col("bv")))
 
     picked = ranked.groupBy(*keys, "qi", "frac").agg(at(F.col("k0")).alias("v0"), at(F.col("k1")).alias("v1"))
-    q = F.when(F.col("frac") == 0, F.col("v0")).otherwise(F.col("v0") + F.col("frac") * (F.col("v1") - F.col("v0")))
+    q = _interpolate(F.col("v0"), F.col("v1"), F.col("frac"))
     missed = F.col("v0").isNull() | F.col("v1").isNull()
     q = F.when(missed, F.raise_error(F.lit("quantile bracket missed its rank")).cast("double")).otherwise(q)
     pivoted = picked.groupBy(*keys).agg(*[F.max(F.when(F.col("qi") == i, q)).alias(names[i]) for i in range(m)])

@@ -31,5 +31,5 @@ def clean_feed_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean job over the log's reading columns, one raw line per delivery."""
     raw = usage_feed(spark, data_dir).select(*USAGE_COLUMNS)
     out_dir = job_dir(spark, "clean_feed_usage")
-    write_clean(clean_raw(raw), out_dir)
+    write_clean(clean_raw(raw, stage_dir=f"{out_dir}/stage"), out_dir)
     return read_clean_csv(spark, f"{out_dir}/table")

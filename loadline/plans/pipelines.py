@@ -49,20 +49,23 @@ def repair_typed(df: DataFrame, unreadable_col: str | None = None) -> DataFrame:
     return winsorize_iqr(repair_availability(filled))
 
 
-def clean_raw(raw: DataFrame, cut_lineage: bool = True) -> CleanStages:
+def clean_raw(raw: DataFrame, stage_dir: str | None = None) -> CleanStages:
     """Clean raw text rows (missing tokens already null) into the typed clean table.
 
     Order: parse dates and drop the invalid ones, coerce the measures, remove
     exact copies (comparing parsed values, with an unreadable cost counting
-    apart from a missing one), then :func:`repair_typed`. With
-    ``cut_lineage`` the deduplicated rows are checkpointed to the shared
-    folder, since every later statistic reads them again.
+    apart from a missing one), then :func:`repair_typed`. With ``stage_dir``
+    (a folder in shared storage) the deduplicated rows are written there as
+    Parquet and read back: every later statistic reads them again, and a lost
+    executor then recomputes from that table instead of from the raw text.
     """
     dated = parse_dates(raw)
     typed = coerce_numeric(drop_invalid_dates(dated), flag_unreadable_cost=True)
     distinct = drop_exact_duplicates(typed)
-    if cut_lineage:
-        distinct = distinct.checkpoint(eager=True)
+    if stage_dir:
+        path = f"{stage_dir.rstrip('/')}/deduplicated"
+        distinct.write.mode("overwrite").parquet(path)
+        distinct = raw.sparkSession.read.parquet(path)
     table = repair_typed(distinct, unreadable_col=UNREADABLE_COST).drop(UNREADABLE_COST)
     counts = dated.agg(
         F.count(F.lit(1)).alias("raw_rows"),

@@ -51,7 +51,7 @@ def write_clean(stages: CleanStages, out_dir: str) -> None:
 def run_clean_job(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     """Clean ``usage_raw``, write it under the job's folder and reload it strictly."""
     out_dir = job_dir(spark, job)
-    write_clean(clean_raw(_raw(spark, data_dir)), out_dir)
+    write_clean(clean_raw(_raw(spark, data_dir), stage_dir=f"{out_dir}/stage"), out_dir)
     return read_clean_csv(spark, f"{out_dir}/table")
 
 
@@ -103,7 +103,7 @@ def reload_clean_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows in, rows dropped for their date, copies removed, rows out."""
     out_dir = job_dir(spark, "cleaning_report")
-    write_clean(clean_raw(_raw(spark, data_dir)), out_dir)
+    write_clean(clean_raw(_raw(spark, data_dir), stage_dir=f"{out_dir}/stage"), out_dir)
     return spark.read.json(f"{out_dir}/report").select(
         *[F.col(c).cast("bigint") for c in ("raw_rows", "invalid_date_rows", "duplicate_rows", "clean_rows")]
     )

@@ -17,6 +17,20 @@ from loadline.columns import FEED_META_COLUMNS, MEASURES, MISSING_TOKENS, USAGE_
 from loadline.functions import nan_to_null, null_missing_tokens
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A large table arrives in many splits and is returned untouched; a file
+    stored as one row group would otherwise keep all parsing on one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        # A hash of the whole row is deterministic, so a retried task rebuilds
+        # the same partitions, and unlike round-robin it needs no local sort.
+        return df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns]))
+    return df
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -56,7 +70,7 @@ def read_raw_usage(
             .csv(path)
         )
     elif fmt == "parquet":
-        df = spark.read.parquet(path)
+        df = spread_scan(spark.read.parquet(path))
     else:
         raise ValueError(f"unsupported raw format {fmt!r}")
     return _text_columns(df, USAGE_COLUMNS, tokens)
@@ -64,7 +78,7 @@ def read_raw_usage(
 
 def read_usage_typed(spark: SparkSession, path: str) -> DataFrame:
     """Load the typed usage export; NaN in any measure becomes null."""
-    df = spark.read.parquet(path)
+    df = spread_scan(spark.read.parquet(path))
     extra = [c for c in df.columns if c not in USAGE_COLUMNS]
     return df.select(
         F.col("date").cast("timestamp_ntz").alias("date"),
@@ -80,7 +94,7 @@ def read_usage_feed(spark: SparkSession, path: str, tokens: Sequence[str] = MISS
 
     The text columns get the missing-token rule of :func:`read_raw_usage`.
     """
-    df = spark.read.parquet(path)
+    df = spread_scan(spark.read.parquet(path))
     return feed_text_columns(df, tokens)
 
 
