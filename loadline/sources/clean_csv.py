@@ -16,14 +16,17 @@ def write_clean_csv(df: DataFrame, path: str, sort_cols: list | None = None) ->
 
     Rows are written in ``sort_cols`` order (each part file holds one
     contiguous range, part files in order). Nulls become empty fields, empty
-    strings are quoted, timestamps use one fixed microsecond layout and
-    doubles their shortest round-trip spelling.
+    strings are quoted, text keeps its leading and trailing spaces,
+    timestamps use one fixed microsecond layout and doubles their shortest
+    round-trip spelling.
     """
     out = df.orderBy(*sort_cols) if sort_cols else df
     (
         out.write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", CLEAN_TIMESTAMP_FORMAT)
         .csv(path)
     )
@@ -62,6 +65,8 @@ def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("inferSchema", False)
         .option("escape", '"')
         .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     extra = [c for c in df.columns if c not in USAGE_COLUMNS]

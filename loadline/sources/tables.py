@@ -65,8 +65,8 @@ def read_raw_usage(
             .option("inferSchema", False)
             .option("escape", '"')
             .option("multiLine", True)
-            .option("nullValue", None)
-            .option("emptyValue", "")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(path)
         )
     elif fmt == "parquet":
