@@ -89,8 +89,11 @@ def over_series(
     in_day = Window.partitionBy(*keys, "_spread", "_day").orderBy(*order)
     positioned = positioned.withColumn("_pos", F.col("_start") + F.row_number().over(in_day) - 1)
 
-    size = F.lit(bucket_rows)
-    carried = F.col("_pos").isNotNull() & (F.pmod(F.col("_pos"), size) >= F.lit(bucket_rows - reach))
+    # A bucket must hold at least the look-back, so the carried rows all come
+    # from the bucket just before.
+    rows_per_bucket = max(bucket_rows, reach)
+    size = F.lit(rows_per_bucket)
+    carried = F.col("_pos").isNotNull() & (F.pmod(F.col("_pos"), size) >= F.lit(rows_per_bucket - reach))
     copies = positioned.withColumn(
         "_copy", F.explode(F.when(carried, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
     )

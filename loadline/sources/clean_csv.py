@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from loadline.columns import CLEAN_TIMESTAMP_FORMAT, DATE, MEASURES, USAGE_COLUMNS
 
+#: Read-side null marker. The parser reports an unquoted empty field as this
+#: value (and Spark then maps it to null) while a quoted ``""`` stays the empty
+#: string, so nulls and empty text both survive the round trip.
+_NULL_MARKER = "\u0000"
+
 #: Written timestamps look like ``2024-01-05 00:00:00.000000``.
 _CLEAN_TS_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}(\.[0-9]{1,6})?)$"
 
@@ -67,6 +72,8 @@ def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", _NULL_MARKER)
+        .option("emptyValue", "")
         .csv(path)
     )
     extra = [c for c in df.columns if c not in USAGE_COLUMNS]
