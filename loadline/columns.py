@@ -100,3 +100,13 @@ CLEAN_SCHEMA = T.StructType(
 )
 
 FEED_META_COLUMNS = ("delivery_id", "record_id", "batch_id", "arrived_at")
+
+FEED_SCHEMA = T.StructType(
+    [
+        T.StructField("delivery_id", T.LongType(), True),
+        T.StructField("record_id", T.LongType(), True),
+        T.StructField("batch_id", T.LongType(), True),
+        T.StructField("arrived_at", T.TimestampNTZType(), True),
+    ]
+    + [T.StructField(c, T.StringType(), True) for c in USAGE_COLUMNS]
+)

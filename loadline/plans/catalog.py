@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from loadline.plans import feed, raw, typed
+from loadline.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -68,4 +69,11 @@ JOBS: dict[str, Job] = {
     "clean_typed_usage": typed.clean_typed_usage,
     "dedup_feed_redeliveries": feed.dedup_feed_redeliveries,
     "clean_feed_usage": feed.clean_feed_usage,
+    "latest_usage": feed.latest_usage,
+    "stream_dedup_feed": streaming.stream_dedup_feed,
+    "stream_clean_feed": streaming.stream_clean_feed,
+    "upsert_latest_usage": streaming.upsert_latest_usage,
+    "stream_history_features": streaming.stream_history_features,
+    "stream_series_gaps": streaming.stream_series_gaps,
+    "stream_null_profile": streaming.stream_null_profile,
 }
