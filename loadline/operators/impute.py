@@ -26,6 +26,7 @@ def series_medians(
     df: DataFrame,
     value: str = DEMAND,
     keys: Sequence[str] = SERIES_KEYS,
+    row_bound: int | None = None,
 ) -> DataFrame:
     """Exact median of ``value`` per series with both keys non-null.
 
@@ -33,7 +34,7 @@ def series_medians(
     (mean of the two middle values for an even count; null for no value).
     Keys compare exactly: case and spaces matter.
     """
-    q = exact_quantiles(df.where(keyed(keys)), [value], {"median": 0.5}, group_cols=keys)
+    q = exact_quantiles(df.where(keyed(keys)), [value], {"median": 0.5}, group_cols=keys, row_bound=row_bound)
     return q.select(*keys, F.col("n").alias("demand_count"), F.col("median").alias("median_demand"))
 
 
@@ -43,6 +44,7 @@ def impute_group_median(
     keys: Sequence[str] = SERIES_KEYS,
     keep_unkeyed: bool = False,
     medians: DataFrame | None = None,
+    row_bound: int | None = None,
 ) -> DataFrame:
     """Fill a missing ``value`` with the median of its series.
 
@@ -51,7 +53,7 @@ def impute_group_median(
     ``keep_unkeyed=True`` keeps the observed value instead. ``medians``, as
     returned by :func:`series_medians`, may be given to fit on other rows.
     """
-    med = medians if medians is not None else series_medians(df, value, keys)
+    med = medians if medians is not None else series_medians(df, value, keys, row_bound)
     med = med.select(*keys, F.col("median_demand").alias("_median"))
     # Null keys never match; the median table has one row per series, and the
     # adaptive planner broadcasts it when its measured size is small.

@@ -82,6 +82,7 @@ def exact_quantiles(
     group_cols: Sequence[str] = (),
     accuracy: int = DEFAULT_ACCURACY,
     small_group_rows: int = SMALL_GROUP_ROWS,
+    row_bound: int | None = None,
 ) -> DataFrame:
     """Exact linearly interpolated quantiles of ``columns``, per group.
 
@@ -90,14 +91,16 @@ def exact_quantiles(
     column per entry of ``probs`` (output name to probability). With the ``n``
     sorted values ``v``, the ``p``-quantile is ``v[k] + (h - k) * (v[k+1] - v[k])``
     for ``h = p * (n - 1)`` and ``k = floor(h)``; null when ``n`` is 0. Null
-    values are ignored.
+    values are ignored. ``row_bound``, a known upper bound on the rows of
+    ``df``, lets small inputs skip the size check.
     """
     names = list(probs)
     ps = [float(probs[n]) for n in names]
     m = len(ps)
     keys = [*group_cols, _COL]
     long = _long_values(df, group_cols, columns)
-    if _largest_group(long, keys) <= small_group_rows:
+    known_small = row_bound is not None and row_bound <= small_group_rows
+    if known_small or _largest_group(long, keys) <= small_group_rows:
         return _sorted_whole(long, keys, names, ps)
 
     delta = _MARGIN / accuracy

@@ -58,6 +58,7 @@ def over_series(
     reach: int = 7,
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
     date: str = DATE,
+    row_bound: int | None = None,
 ) -> DataFrame:
     """Add the columns ``build(w)`` computes over each series' rows in order.
 
@@ -65,6 +66,8 @@ def over_series(
     (default :func:`series_order`) and returns output names mapped to window
     expressions that look back at most ``reach`` rows. Results are null on
     rows with a null key. The output has the input columns, then the new ones.
+    ``row_bound``, a known upper bound on the rows of ``df``, lets small
+    inputs skip the size check.
     """
     order = list(order) if order is not None else series_order(date)
     is_keyed = keyed(keys)
@@ -74,7 +77,8 @@ def over_series(
     )
     base = df.withColumn("_spread", spread)
 
-    if largest_series(df, keys) <= bucket_rows:
+    known_small = row_bound is not None and row_bound <= bucket_rows
+    if known_small or largest_series(df, keys) <= bucket_rows:
         w = Window.partitionBy(*keys, "_spread").orderBy(*order)
         exprs = build(w)
         out = base.withColumns({n: F.when(is_keyed, e) for n, e in exprs.items()})

@@ -10,14 +10,14 @@ from loadline.functions import micros_to_timestamp, timestamp_to_micros
 from loadline.operators.quantiles import approx_quantiles, exact_quantiles
 
 
-def date_quantile(df: DataFrame, q: float = SPLIT_QUANTILE, date: str = DATE) -> DataFrame:
+def date_quantile(df: DataFrame, q: float = SPLIT_QUANTILE, date: str = DATE, row_bound: int | None = None) -> DataFrame:
     """One row, ``cutoff``: the interpolated ``q``-quantile of ``date`` over all rows.
 
     Every row counts (repeats and null keys too), so this is a quantile over
     rows, not distinct dates, and it may fall within a day.
     """
     micros = df.select(timestamp_to_micros(F.col(date)).cast("double").alias("_us"))
-    cut = exact_quantiles(micros, ["_us"], {"_q": q})
+    cut = exact_quantiles(micros, ["_us"], {"_q": q}, row_bound=row_bound)
     return cut.select(micros_to_timestamp(F.col("_q")).alias("cutoff"))
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loadline.columns import CAPACITY, DATE, DEMAND, SERIES_KEYS, USAGE_COLUMNS
@@ -30,13 +30,17 @@ REPORT_SCHEMA = "check string, column_name string, region string, service_type s
 
 @dataclass
 class CleanStages:
-    """The clean table and the counts that describe what cleaning did."""
+    """The clean table and the counts that describe what cleaning did.
+
+    ``clean_rows`` is known once the deduplicated rows have been staged.
+    """
 
     table: DataFrame
     report: DataFrame
+    clean_rows: int | None = None
 
 
-def repair_typed(df: DataFrame, unreadable_col: str | None = None) -> DataFrame:
+def repair_typed(df: DataFrame, unreadable_col: str | None = None, row_bound: int | None = None) -> DataFrame:
     """Median imputation, capacity and cost fills, availability repair and IQR clipping.
 
     Each statistic is computed over all rows reaching its step: medians over
@@ -44,9 +48,9 @@ def repair_typed(df: DataFrame, unreadable_col: str | None = None) -> DataFrame:
     and cost are filled from imputed but unclipped demand; cost is never
     clipped.
     """
-    imputed = impute_group_median(df)
+    imputed = impute_group_median(df, row_bound=row_bound)
     filled = fill_cost(fill_capacity(imputed), unreadable_col=unreadable_col)
-    return winsorize_iqr(repair_availability(filled))
+    return winsorize_iqr(repair_availability(filled), row_bound=row_bound)
 
 
 def clean_raw(raw: DataFrame, stage_dir: str | None = None) -> CleanStages:
@@ -60,12 +64,27 @@ def clean_raw(raw: DataFrame, stage_dir: str | None = None) -> CleanStages:
     executor then recomputes from that table instead of from the raw text.
     """
     dated = parse_dates(raw)
-    typed = coerce_numeric(drop_invalid_dates(dated), flag_unreadable_cost=True)
-    distinct = drop_exact_duplicates(typed)
     if stage_dir:
+        # The counts ride along with the staging write: no extra pass.
+        seen, kept = Observation("raw_rows"), Observation("clean_rows")
+        observed = dated.observe(
+            seen, F.count(F.lit(1)).alias("raw_rows"), F.count_if(F.col(DATE).isNull()).alias("invalid_date_rows")
+        )
+        typed = coerce_numeric(drop_invalid_dates(observed), flag_unreadable_cost=True)
+        distinct = drop_exact_duplicates(typed).observe(kept, F.count(F.lit(1)).alias("clean_rows"))
         path = f"{stage_dir.rstrip('/')}/deduplicated"
         distinct.write.mode("overwrite").parquet(path)
-        distinct = raw.sparkSession.read.parquet(path)
+        spark = raw.sparkSession
+        counts = {**seen.get, **kept.get}
+        n = int(counts["clean_rows"])
+        report = spark.createDataFrame(
+            [(counts["raw_rows"], counts["invalid_date_rows"], counts["raw_rows"] - counts["invalid_date_rows"] - n, n)],
+            "raw_rows bigint, invalid_date_rows bigint, duplicate_rows bigint, clean_rows bigint",
+        )
+        table = repair_typed(spark.read.parquet(path), unreadable_col=UNREADABLE_COST, row_bound=n).drop(UNREADABLE_COST)
+        return CleanStages(table=table, report=report, clean_rows=n)
+    typed = coerce_numeric(drop_invalid_dates(dated), flag_unreadable_cost=True)
+    distinct = drop_exact_duplicates(typed)
     table = repair_typed(distinct, unreadable_col=UNREADABLE_COST).drop(UNREADABLE_COST)
     counts = dated.agg(
         F.count(F.lit(1)).alias("raw_rows"),
@@ -86,7 +105,7 @@ def clean_typed(df: DataFrame) -> DataFrame:
     return repair_typed(drop_exact_duplicates(df))
 
 
-def audit_report(df: DataFrame, n_columns: int = len(USAGE_COLUMNS)) -> DataFrame:
+def audit_report(df: DataFrame, n_columns: int = len(USAGE_COLUMNS), row_bound: int | None = None) -> DataFrame:
     """One long report table: shape, missing values, gap series and distributions.
 
     Rows are ``(check, column_name, region, service_type, metric, value)``
@@ -110,14 +129,14 @@ def audit_report(df: DataFrame, n_columns: int = len(USAGE_COLUMNS)) -> DataFram
         F.lit("null_count").alias("metric"),
         F.col("null_count").cast("double").alias("value"),
     )
-    gaps = series_with_gaps(df).select(
+    gaps = series_with_gaps(df, row_bound=row_bound).select(
         F.lit("gaps").alias("check"),
         null.alias("column_name"),
         *SERIES_KEYS,
         F.lit("has_gap").alias("metric"),
         F.lit(1.0).alias("value"),
     )
-    dist = describe_distribution(df, (DEMAND, CAPACITY))
+    dist = describe_distribution(df, (DEMAND, CAPACITY), row_bound=row_bound)
     pairs = [F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in DISTRIBUTION_COLUMNS]
     dist = dist.select("column_name", F.inline(F.array(*pairs))).select(
         F.lit("distribution").alias("check"), "column_name", null.alias("region"), null.alias("service_type"), "metric", "value"
@@ -125,11 +144,11 @@ def audit_report(df: DataFrame, n_columns: int = len(USAGE_COLUMNS)) -> DataFram
     return shape.unionByName(nulls).unionByName(gaps).unionByName(dist)
 
 
-def featurize(df: DataFrame) -> DataFrame:
+def featurize(df: DataFrame, row_bound: int | None = None) -> DataFrame:
     """Calendar fields, demand history, the chronological split label and ``is_complete``.
 
     The cutoff is the 0.8 date quantile over all rows, warm-up and null-key
     rows included; nothing is dropped here.
     """
-    feats = history_features(calendar_features(df))
-    return time_split(feats, cutoff=date_quantile(df)).withColumn("is_complete", completeness())
+    feats = history_features(calendar_features(df), row_bound=row_bound)
+    return time_split(feats, cutoff=date_quantile(df, row_bound=row_bound)).withColumn("is_complete", completeness())

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loadline.columns import DEMAND, SERIES_KEYS, USAGE_COLUMNS
@@ -32,27 +34,40 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_usage(spark, table_path(data_dir, "usage_raw"))
 
 
-def write_clean(stages: CleanStages, out_dir: str) -> None:
+@dataclass
+class CleanTable:
+    """The reloaded clean table and its row count."""
+
+    rows: DataFrame
+    n_rows: int
+
+
+def write_clean(stages: CleanStages, out_dir: str) -> int:
     """Write the clean table (sorted CSV) and its report, replacing earlier output.
 
     The report holds the row counts before and after cleaning and the missing
-    values per column after it; both are also logged.
+    values per column of the written rows, counted while they are written;
+    both are saved as JSON beside the table and logged. Returns the row count.
     """
-    table_dir = f"{out_dir}/table"
-    write_clean_csv(stages.table, table_dir, sort_series_order())
     spark = stages.table.sparkSession
-    written = read_clean_csv(spark, table_dir)
+    nulls = Observation("clean_nulls")
+    ordered = stages.table.orderBy(*sort_series_order()).observe(
+        nulls, F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in USAGE_COLUMNS]
+    )
+    write_clean_csv(ordered, f"{out_dir}/table")
+    counts = nulls.get
     stages.report.write.mode("overwrite").json(f"{out_dir}/report")
-    null_profile(written, list(USAGE_COLUMNS)).write.mode("overwrite").json(f"{out_dir}/nulls")
-    counts = spark.read.json(f"{out_dir}/report").first()
-    log.info("clean job: %s", counts.asDict() if counts else {})
+    profile = spark.createDataFrame([(c, int(counts[c])) for c in USAGE_COLUMNS], "column_name string, null_count bigint")
+    profile.coalesce(1).write.mode("overwrite").json(f"{out_dir}/nulls")
+    log.info("clean job wrote %d rows; missing values: %s", counts["_rows"], {c: counts[c] for c in USAGE_COLUMNS})
+    return int(counts["_rows"])
 
 
-def run_clean_job(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+def run_clean_job(spark: SparkSession, data_dir: str, job: str) -> CleanTable:
     """Clean ``usage_raw``, write it under the job's folder and reload it strictly."""
     out_dir = job_dir(spark, job)
-    write_clean(clean_raw(_raw(spark, data_dir), stage_dir=f"{out_dir}/stage"), out_dir)
-    return read_clean_csv(spark, f"{out_dir}/table")
+    n = write_clean(clean_raw(_raw(spark, data_dir), stage_dir=f"{out_dir}/stage"), out_dir)
+    return CleanTable(read_clean_csv(spark, f"{out_dir}/table"), n)
 
 
 def read_raw_usage_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,17 +102,17 @@ def preview_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table, written in series and date order and read back."""
-    return run_clean_job(spark, data_dir, "clean_usage")
+    return run_clean_job(spark, data_dir, "clean_usage").rows
 
 
 def write_clean_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean table and return the rows read back from storage."""
-    return run_clean_job(spark, data_dir, "write_clean_usage")
+    return run_clean_job(spark, data_dir, "write_clean_usage").rows
 
 
 def reload_clean_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written clean table read back with the strict date parse."""
-    return run_clean_job(spark, data_dir, "reload_clean_usage")
+    return run_clean_job(spark, data_dir, "reload_clean_usage").rows
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +127,7 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column counts of the raw file and of the clean table."""
     raw = _raw(spark, data_dir)
-    clean = run_clean_job(spark, data_dir, "table_shape")
+    clean = run_clean_job(spark, data_dir, "table_shape").rows
     width = F.lit(len(USAGE_COLUMNS)).cast("int")
     raw_n = raw.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit("raw").alias("stage"), "n_rows", width.alias("n_columns"))
     clean_n = clean.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit("clean").alias("stage"), "n_rows", width.alias("n_columns"))
@@ -121,18 +136,20 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape, missing values, gap series and distributions of the reloaded clean table."""
-    return audit_report(run_clean_job(spark, data_dir, "audit_usage"))
+    clean = run_clean_job(spark, data_dir, "audit_usage")
+    return audit_report(clean.rows, row_bound=clean.n_rows)
 
 
 def featurize_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean row with calendar fields, history features, split and completeness."""
-    return featurize(run_clean_job(spark, data_dir, "featurize_usage"))
+    clean = run_clean_job(spark, data_dir, "featurize_usage")
+    return featurize(clean.rows, row_bound=clean.n_rows)
 
 
 def prepare_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, write, reload, featurize and keep the rows with complete history."""
-    feats = featurize(run_clean_job(spark, data_dir, "prepare_usage"))
-    return feats.where(F.col("is_complete"))
+    clean = run_clean_job(spark, data_dir, "prepare_usage")
+    return featurize(clean.rows, row_bound=clean.n_rows).where(F.col("is_complete"))
 
 
 def preview_features(spark: SparkSession, data_dir: str) -> DataFrame:
