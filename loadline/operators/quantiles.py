@@ -2,47 +2,68 @@
 
 Spark's exact ``percentile`` aggregate keeps every distinct value of a group in
 one hash map and merges a global quantile on a single task, so memory grows
-with the data. :func:`exact_quantiles` instead computes the same linearly
-interpolated quantile in two passes with bounded per-task memory:
-
-1. One aggregate per group gives the count ``n`` and, from an approximate
-   quantile sketch (``percentile_approx``), a value bracket ``[lo, hi]`` that
-   must contain the two order statistics the interpolation needs. Groups with
-   at most ``accuracy`` values skip the bracket: they are small enough to rank
-   whole.
-2. Rows inside the bracket are reduced to ``(value, multiplicity)`` pairs and
-   rows below it to one count, both with map-side partial aggregation, so one
-   hot value or one hot group collapses before the shuffle. A running count
-   over the few bracketed distinct values locates ranks ``floor(h)`` and
-   ``floor(h) + 1`` with ``h = p * (n - 1)``.
-
-If a sketch ever violated its rank guarantee the bracket would miss the rank;
-the job then fails loudly rather than return a wrong value.
-
-When a first, scalar check shows that no group holds more than
-``small_group_rows`` values, each group's values are instead sorted whole in
-one aggregate: one pass, and memory per group bounded by that same check.
+with the data. :func:`exact_quantiles` computes the same linearly
+interpolated quantile with bounded per-task memory.
+
+A scalar check first finds the largest group. When no group holds more than
+``small_group_rows`` values, each group's values are sorted whole in one
+aggregate: one pass, memory per group bounded by that check.
+
+Otherwise the ranks ``floor(h)`` and ``floor(h) + 1`` (``h = p * (n - 1)``)
+are bracketed by value ranges that shrink round by round:
+
+1. Round 0 builds a KLL sketch of each group (Spark's ``kll_sketch_agg``)
+   and reads from it a range ``[lo, hi]`` that holds both ranks with a wide
+   margin. Sketches are merged in two levels - per group and partition salt,
+   then per group - so no task receives one sketch per input partition.
+2. Each further round counts, per group and quantile, the values below the
+   range and sketches only the values inside it, which narrows the range by
+   a factor of about a hundred. The number of rounds is fixed up front from
+   the size of the largest group.
+3. The final pass folds values below the range into one count and values
+   inside it into ``(value, multiplicity)`` pairs, both with map-side partial
+   aggregation, so a hot value or a hot group collapses before the shuffle;
+   a running count over the few remaining values picks the two ranks.
+
+Sketch error is probabilistic; if a range ever missed its rank, the job fails
+loudly rather than return a wrong value.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Sketch accuracy (relative rank error 1/accuracy) and small-group threshold.
-DEFAULT_ACCURACY = 100_000
-
 #: Groups up to this many values are ranked whole, in a single pass.
 SMALL_GROUP_ROWS = 1_000_000
 
-#: Bracket half-width, in multiples of the sketch's rank error.
+#: KLL sketch size parameter for the bracketing rounds.
+DEFAULT_SKETCH_K = 4000
+
+#: Salt buckets of the first sketch merge level.
+SKETCH_SALTS = 1024
+
+#: Range half-width, in multiples of the sketch's normalized rank error.
 _MARGIN = 4.0
 
+#: Most bracketing rounds ever run (each is one pass over the values).
+_MAX_ROUNDS = 8
+
 _COL = "column_name"
 
 
+def kll_rank_error(k: int) -> float:
+    """Normalized rank error of a KLL sketch with parameter ``k`` (99% confidence).
+
+    The published single-quantile bound of the DataSketches KLL sketch:
+    ``2.296 / k ** 0.9723``.
+    """
+    return 2.296 / k**0.9723
+
+
 def _long_values(df: DataFrame, group_cols: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per (input row, value column): the group keys, the column name, the value."""
     pairs = [F.struct(F.lit(c).alias(_COL), F.col(c).cast("double").alias("v")) for c in columns]
@@ -75,12 +96,63 @@ def _sorted_whole(long: DataFrame, keys: Sequence[str], names: Sequence[str], ps
     return agg.select(*keys, "n", *outs)
 
 
+def _two_level_sketch(df: DataFrame, keys: Sequence[str], value: Column, k: int, counts: dict[str, Column]) -> DataFrame:
+    """Per group of ``keys``: summed ``counts`` and a merged KLL sketch of ``value``.
+
+    The first level groups by a salt taken from the input partition, so each
+    map task builds one partial sketch per group and each merge task combines
+    at most a share of them; the second level merges at most ``SKETCH_SALTS``.
+    """
+    salted = df.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(SKETCH_SALTS)))
+    first = salted.groupBy(*keys, "_salt").agg(
+        F.kll_sketch_agg_double(value, F.lit(k)).alias("_sk"), *[c.alias(n) for n, c in counts.items()]
+    )
+    return first.groupBy(*keys).agg(F.kll_merge_agg_double("_sk").alias("_sk"), *[F.sum(n).alias(n) for n in counts])
+
+
+def _quantile_at(sketch: Column, rank: float) -> Column:
+    return F.kll_sketch_get_quantile_double(sketch, F.lit(rank))
+
+
+def _grid(sketch: Column, points: int) -> Column:
+    """Sketch quantiles at ranks ``0, 1/points, ..., 1`` (the sketch takes constant ranks only)."""
+    return F.kll_sketch_get_quantile_double(sketch, F.array(*[F.lit(i / points) for i in range(points + 1)]))
+
+
+def _narrow(state: DataFrame, below: Column, inside: Column, delta: float, small: int, points: int) -> DataFrame:
+    """New ranges from a sketch of the values inside the current one.
+
+    ``state`` has ``k0``, ``k1``, ``lo``, ``hi`` and the round's sketch ``_sk``
+    with counts ``below`` and ``inside``. The new bounds are grid quantiles
+    at least ``delta`` (in rank) outside the two target ranks; ranges already
+    small enough, or whose margin would reach past the current range, keep
+    their current bound.
+    """
+    t0 = (F.col("k0") - below) / inside - F.lit(delta)
+    t1 = (F.col("k1") - below + 1) / inside + F.lit(delta)
+    refine = inside > F.lit(small)
+    grid = F.col("_grid")
+    lo = F.when(refine & (t0 > 0), F.get(grid, F.floor(t0 * points).cast("int"))).otherwise(F.col("lo"))
+    hi = F.when(refine & (t1 < 1), F.get(grid, F.ceil(t1 * points).cast("int"))).otherwise(F.col("hi"))
+    return state.withColumn("_grid", _grid(F.col("_sk"), points)).withColumn("lo", lo).withColumn("hi", hi).drop("_grid")
+
+
+def _rounds_needed(largest: int, small: int, delta: float) -> int:
+    shrink = min(0.9, 2.5 * delta)
+    rounds = 1
+    size = largest * shrink
+    while size > small and rounds < _MAX_ROUNDS:
+        size *= shrink
+        rounds += 1
+    return rounds
+
+
 def exact_quantiles(
     df: DataFrame,
     columns: Sequence[str],
     probs: Mapping[str, float],
     group_cols: Sequence[str] = (),
-    accuracy: int = DEFAULT_ACCURACY,
+    sketch_k: int = DEFAULT_SKETCH_K,
     small_group_rows: int = SMALL_GROUP_ROWS,
     row_bound: int | None = None,
 ) -> DataFrame:
@@ -96,69 +168,72 @@ def exact_quantiles(
     """
     names = list(probs)
     ps = [float(probs[n]) for n in names]
-    m = len(ps)
     keys = [*group_cols, _COL]
     long = _long_values(df, group_cols, columns)
     known_small = row_bound is not None and row_bound <= small_group_rows
-    if known_small or _largest_group(long, keys) <= small_group_rows:
+    largest = 0 if known_small else _largest_group(long, keys)
+    if known_small or largest <= small_group_rows:
         return _sorted_whole(long, keys, names, ps)
 
-    delta = _MARGIN / accuracy
-    sketch_ps = [max(0.0, p - delta) for p in ps] + [min(1.0, p + delta) for p in ps]
-    stats = long.groupBy(*keys).agg(
-        F.count("v").alias("n"),
-        F.percentile_approx("v", sketch_ps, accuracy).alias("_br"),
-    )
-    large = F.col("n") > F.lit(accuracy)
-    bounds = []
+    eps = kll_rank_error(sketch_k)
+    delta = _MARGIN * eps
+    points = max(4, math.ceil(1 / eps))
+    rounds = _rounds_needed(largest, small_group_rows, delta)
+    values = long.where(F.col("v").isNotNull())
+
+    # Round 0: one sketch per group serves every probability.
+    base = _two_level_sketch(values, keys, F.col("v"), sketch_k, {"n": F.count(F.lit(1))})
+    per_prob = []
     for i, p in enumerate(ps):
         k0, k1, frac = _ranks(p, F.col("n"))
-        bounds += [
-            F.when(large, F.col("_br")[i]).alias(f"_lo{i}"),
-            F.when(large, F.col("_br")[m + i]).alias(f"_hi{i}"),
-            k0.alias(f"_k0{i}"),
-            k1.alias(f"_k1{i}"),
-            frac.alias(f"_fr{i}"),
-        ]
-    stats = stats.select(*keys, "n", *bounds)
-    # Without grouping the statistics are one row per value column: a proven bound.
-    side = F.broadcast(stats) if not group_cols else stats
-    joined = long.where(F.col("v").isNotNull()).join(side, keys)
-
-    v = F.col("v")
-    per_prob = []
-    for i in range(m):
-        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
-        per_prob.append(
-            F.struct(
-                F.lit(i).alias("qi"),
-                F.col(f"_k0{i}").alias("k0"),
-                F.col(f"_k1{i}").alias("k1"),
-                F.col(f"_fr{i}").alias("frac"),
-                # Values below the bracket fold into one null bucket that sorts first.
-                F.when(lo.isNull() | (v >= lo), v).alias("bv"),
-                (hi.isNull() | (v <= hi)).alias("keep"),
-            )
+        per_prob.append(F.struct(F.lit(i).alias("qi"), k0.alias("k0"), k1.alias("k1"), frac.alias("frac")))
+    state = base.select(*keys, "n", "_sk", F.inline(F.array(*per_prob)))
+    state = state.withColumn("lo", F.lit(None).cast("double")).withColumn("hi", F.lit(None).cast("double"))
+    state = _narrow(state, F.lit(0), F.col("n"), delta, small_group_rows, points).drop("_sk")
+    slots = [*keys, "qi"]
+
+    def attach(st: DataFrame) -> DataFrame:
+        # Without grouping the state is one row per value column and probability: a proven bound.
+        side = F.broadcast(st) if not group_cols else st
+        return values.join(side, keys)
+
+    v, lo, hi = F.col("v"), F.col("lo"), F.col("hi")
+    is_below = lo.isNotNull() & (v < lo)
+    is_inside = (lo.isNull() | (v >= lo)) & (hi.isNull() | (v <= hi))
+    for _ in range(rounds - 1):
+        joined = attach(state)
+        counted = _two_level_sketch(
+            joined.where(is_below | is_inside),
+            slots,
+            F.when(is_inside, v),
+            sketch_k,
+            {"_below": F.count_if(is_below), "_inside": F.count_if(is_inside)},
         )
+        state = state.join(counted, slots, "left")
+        state = _narrow(state, F.col("_below"), F.col("_inside"), delta, small_group_rows, points).drop("_sk", "_below", "_inside")
+
+    # Final pass: values below the range fold into one null bucket that sorts first.
     buckets = (
-        joined.select(*keys, F.inline(F.array(*per_prob)))
-        .where("keep")
-        .groupBy(*keys, "qi", "k0", "k1", "frac", "bv")
+        attach(state)
+        .where(is_below | is_inside)
+        .select(*slots, "k0", "k1", "frac", F.when(is_inside, v).alias("bv"))
+        .groupBy(*slots, "k0", "k1", "frac", "bv")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
-    w = Window.partitionBy(*keys, "qi").orderBy(F.col("bv").asc_nulls_first())
+    w = Window.partitionBy(*slots).orderBy(F.col("bv").asc_nulls_first())
     cum = F.sum("cnt").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ranked = buckets.withColumn("_end", cum).withColumn("_start", F.col("_end") - F.col("cnt"))
 
     def at(rank: Column) -> Column:
         return F.max(F.when((F.col("_start") <= rank) & (rank < F.col("_end")), F.col("bv")))
 
-    picked = ranked.groupBy(*keys, "qi", "frac").agg(at(F.col("k0")).alias("v0"), at(F.col("k1")).alias("v1"))
+    picked = ranked.groupBy(*slots, "frac").agg(at(F.col("k0")).alias("v0"), at(F.col("k1")).alias("v1"))
     q = _interpolate(F.col("v0"), F.col("v1"), F.col("frac"))
     missed = F.col("v0").isNull() | F.col("v1").isNull()
-    q = F.when(missed, F.raise_error(F.lit("quantile bracket missed its rank")).cast("double")).otherwise(q)
-    pivoted = picked.groupBy(*keys).agg(*[F.max(F.when(F.col("qi") == i, q)).alias(names[i]) for i in range(m)])
-    return stats.select(*keys, "n").join(pivoted, keys, "left").select(*keys, "n", *names)
+    q = F.when(missed, F.raise_error(F.lit("quantile range missed its rank")).cast("double")).otherwise(q)
+    pivoted = picked.groupBy(*keys).agg(*[F.max(F.when(F.col("qi") == i, q)).alias(names[i]) for i in range(len(ps))])
+    counts = long.groupBy(*keys).agg(F.count("v").alias("n"))
+    return counts.join(pivoted, keys, "left").select(*keys, "n", *names)
 
 
 def approx_quantiles(
@@ -166,16 +241,18 @@ def approx_quantiles(
     columns: Sequence[str],
     probs: Mapping[str, float],
     group_cols: Sequence[str] = (),
-    accuracy: int = 10_000,
+    sketch_k: int = 2000,
 ) -> DataFrame:
-    """Quantiles from a mergeable sketch, rank error at most ``1/accuracy``.
+    """Quantiles from mergeable KLL sketches, in one pass.
 
-    Same output shape as :func:`exact_quantiles`, in one pass.
+    Same output shape as :func:`exact_quantiles`; the rank error is about
+    ``kll_rank_error(sketch_k)`` (0.14% for the default), and counts are
+    exact. Sketches are merged in two levels, so no task receives one per
+    input partition.
     """
     names = list(probs)
     keys = [*group_cols, _COL]
-    stats = _long_values(df, group_cols, columns).groupBy(*keys).agg(
-        F.count("v").alias("n"),
-        F.percentile_approx("v", [float(probs[n]) for n in names], accuracy).alias("_q"),
-    )
-    return stats.select(*keys, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+    long = _long_values(df, group_cols, columns)
+    sk = _two_level_sketch(long, keys, F.col("v"), sketch_k, {"n": F.count("v")})
+    outs = [F.when(F.col("n") > 0, _quantile_at(F.col("_sk"), float(probs[n]))).alias(n) for n in names]
+    return sk.select(*keys, F.col("n").cast("bigint").alias("n"), *outs)

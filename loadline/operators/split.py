@@ -21,10 +21,10 @@ def date_quantile(df: DataFrame, q: float = SPLIT_QUANTILE, date: str = DATE, ro
     return cut.select(micros_to_timestamp(F.col("_q")).alias("cutoff"))
 
 
-def approx_date_quantile(df: DataFrame, q: float = SPLIT_QUANTILE, date: str = DATE, accuracy: int = 10_000) -> DataFrame:
-    """One row, ``cutoff``: a ``q``-quantile of ``date`` within rank error ``1/accuracy``."""
+def approx_date_quantile(df: DataFrame, q: float = SPLIT_QUANTILE, date: str = DATE, sketch_k: int = 2000) -> DataFrame:
+    """One row, ``cutoff``: a ``q``-quantile of ``date`` from a KLL sketch (rank error about 0.14%)."""
     micros = df.select(timestamp_to_micros(F.col(date)).cast("double").alias("_us"))
-    cut = approx_quantiles(micros, ["_us"], {"_q": q}, accuracy=accuracy)
+    cut = approx_quantiles(micros, ["_us"], {"_q": q}, sketch_k=sketch_k)
     return cut.select(micros_to_timestamp(F.col("_q")).alias("cutoff"))
 
 

@@ -76,4 +76,5 @@ JOBS: dict[str, Job] = {
     "stream_history_features": streaming.stream_history_features,
     "stream_series_gaps": streaming.stream_series_gaps,
     "stream_null_profile": streaming.stream_null_profile,
+    "incremental_clean_usage": streaming.incremental_clean_usage,
 }

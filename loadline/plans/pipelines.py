@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loadline.columns import CAPACITY, DATE, DEMAND, SERIES_KEYS, USAGE_COLUMNS
-from loadline.operators.audit import DISTRIBUTION_COLUMNS, describe_distribution, null_profile, series_with_gaps
+from loadline.operators.audit import QUARTILES, series_with_gaps
 from loadline.operators.bounds import repair_availability, winsorize_iqr
 from loadline.operators.clean import (
     UNREADABLE_COST,
@@ -23,6 +23,7 @@ from loadline.operators.clean import (
 )
 from loadline.operators.features import calendar_features, completeness, history_features
 from loadline.operators.impute import fill_capacity, fill_cost, impute_group_median
+from loadline.operators.quantiles import exact_quantiles
 from loadline.operators.split import date_quantile, time_split
 
 REPORT_SCHEMA = "check string, column_name string, region string, service_type string, metric string, value double"
@@ -112,22 +113,34 @@ def audit_report(df: DataFrame, n_columns: int = len(USAGE_COLUMNS), row_bound:
     with unused columns null and every value a double.
     """
     null = F.lit(None).cast("string")
-    shape = df.agg(F.count(F.lit(1)).cast("double").alias("n")).select(
-        F.inline(
-            F.array(
-                F.struct(F.lit("n_rows").alias("metric"), F.col("n").alias("value")),
-                F.struct(F.lit("n_columns").alias("metric"), F.lit(float(n_columns)).alias("value")),
-            )
+    measured = (DEMAND, CAPACITY)
+
+    def entry(check: str, column, metric: str, value) -> Column:
+        return F.struct(
+            F.lit(check).alias("check"),
+            (F.lit(column) if column else null).alias("column_name"),
+            null.alias("region"),
+            null.alias("service_type"),
+            F.lit(metric).alias("metric"),
+            value.cast("double").alias("value"),
         )
-    )
-    shape = shape.select(F.lit("shape").alias("check"), null.alias("column_name"), null.alias("region"), null.alias("service_type"), "metric", "value")
-    nulls = null_profile(df, list(USAGE_COLUMNS)).select(
-        F.lit("nulls").alias("check"),
-        "column_name",
-        null.alias("region"),
-        null.alias("service_type"),
-        F.lit("null_count").alias("metric"),
-        F.col("null_count").cast("double").alias("value"),
+
+    # Shape, missing values and moments come from one aggregate pass.
+    singles = [F.count(F.lit(1)).alias("_rows")]
+    singles += [F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in USAGE_COLUMNS]
+    for c in measured:
+        v = F.col(c)
+        singles += [F.avg(v).alias(f"_mean_{c}"), F.stddev_samp(v).alias(f"_std_{c}"), F.min(v).alias(f"_min_{c}"), F.max(v).alias(f"_max_{c}")]
+    entries = [entry("shape", None, "n_rows", F.col("_rows")), entry("shape", None, "n_columns", F.lit(n_columns))]
+    entries += [entry("nulls", c, "null_count", F.col(f"_null_{c}")) for c in USAGE_COLUMNS]
+    for c in measured:
+        entries += [entry("distribution", c, m, F.col(f"_{m}_{c}")) for m in ("mean", "std", "min", "max")]
+    summary = df.agg(*singles).select(F.inline(F.array(*entries)))
+
+    quart = exact_quantiles(df, measured, QUARTILES, row_bound=row_bound)
+    pairs = [F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in ("count", *QUARTILES)]
+    quart = quart.withColumnRenamed("n", "count").select("column_name", F.inline(F.array(*pairs))).select(
+        F.lit("distribution").alias("check"), "column_name", null.alias("region"), null.alias("service_type"), "metric", "value"
     )
     gaps = series_with_gaps(df, row_bound=row_bound).select(
         F.lit("gaps").alias("check"),
@@ -136,12 +149,7 @@ def audit_report(df: DataFrame, n_columns: int = len(USAGE_COLUMNS), row_bound:
         F.lit("has_gap").alias("metric"),
         F.lit(1.0).alias("value"),
     )
-    dist = describe_distribution(df, (DEMAND, CAPACITY), row_bound=row_bound)
-    pairs = [F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in DISTRIBUTION_COLUMNS]
-    dist = dist.select("column_name", F.inline(F.array(*pairs))).select(
-        F.lit("distribution").alias("check"), "column_name", null.alias("region"), null.alias("service_type"), "metric", "value"
-    )
-    return shape.unionByName(nulls).unionByName(gaps).unionByName(dist)
+    return summary.unionByName(quart).unionByName(gaps)
 
 
 def featurize(df: DataFrame, row_bound: int | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ checkpoint folder (``spark.checkpoint.dir``), replacing the previous copy.
 
 from __future__ import annotations
 
+import json
 import logging
 
 from dataclasses import dataclass
@@ -26,6 +27,7 @@ from loadline.operators.ordering import first_rows, sort_series_order
 from loadline.plans.pipelines import CleanStages, audit_report, clean_raw, featurize
 from loadline.session import job_dir
 from loadline.sources import read_clean_csv, read_raw_usage, table_path, write_clean_csv
+from loadline.sources.files import read_text, write_text
 
 log = logging.getLogger(__name__)
 
@@ -56,10 +58,12 @@ def write_clean(stages: CleanStages, out_dir: str) -> int:
     )
     write_clean_csv(ordered, f"{out_dir}/table")
     counts = nulls.get
-    stages.report.write.mode("overwrite").json(f"{out_dir}/report")
-    profile = spark.createDataFrame([(c, int(counts[c])) for c in USAGE_COLUMNS], "column_name string, null_count bigint")
-    profile.coalesce(1).write.mode("overwrite").json(f"{out_dir}/nulls")
-    log.info("clean job wrote %d rows; missing values: %s", counts["_rows"], {c: counts[c] for c in USAGE_COLUMNS})
+    report = {
+        "rows": stages.report.first().asDict(),
+        "null_counts": {c: int(counts[c]) for c in USAGE_COLUMNS},
+    }
+    write_text(spark, f"{out_dir}/report.json", json.dumps(report, indent=2))
+    log.info("clean job: %s", report)
     return int(counts["_rows"])
 
 
@@ -119,9 +123,9 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows in, rows dropped for their date, copies removed, rows out."""
     out_dir = job_dir(spark, "cleaning_report")
     write_clean(clean_raw(_raw(spark, data_dir), stage_dir=f"{out_dir}/stage"), out_dir)
-    return spark.read.json(f"{out_dir}/report").select(
-        *[F.col(c).cast("bigint") for c in ("raw_rows", "invalid_date_rows", "duplicate_rows", "clean_rows")]
-    )
+    rows = json.loads(read_text(spark, f"{out_dir}/report.json"))["rows"]
+    names = ("raw_rows", "invalid_date_rows", "duplicate_rows", "clean_rows")
+    return spark.createDataFrame([tuple(int(rows[c]) for c in names)], ", ".join(f"{c} bigint" for c in names))
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:

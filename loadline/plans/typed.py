@@ -35,7 +35,7 @@ def series_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_series_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median demand per series from a sketch (rank error 1e-4); exact counts."""
+    """Median demand per series from a sketch (KLL, rank error about 0.14%); exact counts."""
     df = typed_usage(spark, data_dir)
     q = approx_quantiles(df.where(keyed(SERIES_KEYS)), [DEMAND], {"median_demand": 0.5}, group_cols=SERIES_KEYS)
     return q.select(*SERIES_KEYS, F.col("n").alias("demand_count"), "median_demand")
@@ -82,7 +82,7 @@ def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tukey fences from sketched quartiles (rank error 1e-4)."""
+    """Tukey fences from sketched quartiles (KLL, rank error about 0.14%)."""
     q = approx_quantiles(typed_usage(spark, data_dir), [DEMAND, CAPACITY], {"q1": 0.25, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
     return q.select(
@@ -175,7 +175,7 @@ def date_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_split_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 0.8 date quantile from a sketch (rank error 1e-4)."""
+    """The 0.8 date quantile from a sketch (KLL, rank error about 0.14%)."""
     return split.approx_date_quantile(typed_usage(spark, data_dir))
 
 

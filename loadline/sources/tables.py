@@ -25,9 +25,11 @@ def spread_scan(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        # A hash of the whole row is deterministic, so a retried task rebuilds
-        # the same partitions, and unlike round-robin it needs no local sort.
-        return df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns]))
+        # A hash of the reading's date and series is deterministic, so a retried
+        # task rebuilds the same partitions; unlike round-robin it needs no
+        # local sort, and columns a job does not use are still pruned.
+        spread = [F.col(c) for c in ("date", "region", "service_type") if c in df.columns] or [F.col(c) for c in df.columns]
+        return df.repartition(cores, F.xxhash64(*spread))
     return df
 
 

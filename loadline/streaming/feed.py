@@ -22,13 +22,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadline.columns import DATE, FEED_SCHEMA, MEASURES, SERIES_KEYS, USAGE_COLUMNS
+from loadline.columns import CLEAN_SCHEMA, DATE, FEED_SCHEMA, MEASURES, SERIES_KEYS, USAGE_COLUMNS
 from loadline.operators.audit import null_profile, series_with_gaps
 from loadline.operators.bounds import repair_availability
-from loadline.operators.clean import UNREADABLE_COST, coerce_numeric, drop_invalid_dates, parse_dates
+from loadline.operators.clean import UNREADABLE_COST, coerce_numeric, drop_exact_duplicates, drop_invalid_dates, parse_dates
 from loadline.operators.feed import FEED_COLUMNS, first_deliveries, latest_readings, reading_key_columns
 from loadline.operators.features import history_features
 from loadline.operators.impute import fill_capacity, fill_cost
+from loadline.operators.ordering import sort_series_order
+from loadline.plans.pipelines import repair_typed
+from loadline.sources.clean_csv import read_clean_csv, write_clean_csv
 from loadline.sources.tables import feed_text_columns
 from loadline.streaming.storage import path_exists, read_epochs_before, remove_own_path, write_epoch
 
@@ -233,3 +236,35 @@ def stream_null_counts(spark: SparkSession, source: str, dirs: StreamDirs, max_f
     if not path_exists(spark, dirs.output):
         return null_profile(spark.createDataFrame([], FEED_SCHEMA))
     return spark.read.parquet(dirs.output)
+
+
+def stream_incremental_clean(
+    spark: SparkSession, source: str, dirs: StreamDirs, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Keep the clean table current as deliveries arrive, one raw line per delivery.
+
+    Each micro-batch parses and coerces its lines, keeps the distinct rows not
+    seen in earlier batches (a set difference against the staged rows, so
+    redeliveries collapse as copies) and appends them to the staged table.
+    Medians and fences need the whole history, so the repair steps are then
+    refit over all staged rows and the clean table is replaced. After the last
+    batch the table equals the batch clean job over the whole log.
+    """
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        lines = batch.select(*USAGE_COLUMNS)
+        fresh = drop_exact_duplicates(coerce_numeric(drop_invalid_dates(parse_dates(lines)), flag_unreadable_cost=True))
+        earlier = read_epochs_before(spark, dirs.seen, epoch)
+        if earlier is not None:
+            fresh = fresh.subtract(earlier.drop("_epoch"))
+        write_epoch(fresh, dirs.seen, epoch)
+        staged = spark.read.parquet(dirs.seen)
+        staged = staged.where(F.col("_epoch") <= epoch).drop("_epoch")
+        n = staged.count()
+        table = repair_typed(staged, unreadable_col=UNREADABLE_COST, row_bound=n).drop(UNREADABLE_COST)
+        write_clean_csv(table, dirs.output, sort_series_order())
+
+    _run(feed_stream(spark, source, max_files_per_trigger), dirs, handle)
+    if not path_exists(spark, dirs.output):
+        return spark.createDataFrame([], CLEAN_SCHEMA)
+    return read_clean_csv(spark, dirs.output)

@@ -50,6 +50,11 @@ def stream_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.latest_gap_series(latest)
 
 
+def incremental_clean_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table kept current batch by batch over the arrival log's reading lines."""
+    return feed.stream_incremental_clean(spark, _source(data_dir), _dirs(spark, "incremental_clean_usage"))
+
+
 def stream_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running missing-value counts per column of the arrival log."""
     return feed.stream_null_counts(spark, _source(data_dir), _dirs(spark, "stream_null_profile"))

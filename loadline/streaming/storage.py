@@ -4,22 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadline.sources.files import path_exists, remove_own_path
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    hpath, fs = _fs_path(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def remove_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this job created earlier in the same run (a staging copy)."""
-    hpath, fs = _fs_path(spark, path)
-    fs.delete(hpath, True)
+__all__ = ["path_exists", "read_epochs_before", "remove_own_path", "write_epoch"]
 
 
 def write_epoch(df: DataFrame, table: str, epoch: int) -> None:

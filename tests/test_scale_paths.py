@@ -45,8 +45,8 @@ def _numpy_quantile(values, p):
     return v[k] if h == k else v[k] + (h - k) * (v[k1] - v[k])
 
 
-@pytest.mark.parametrize("accuracy,small", [(100_000, 1_000_000), (200, 10)])
-def test_exact_quantiles_both_paths(spark, accuracy, small):
+@pytest.mark.parametrize("sketch_k,small", [(4000, 1_000_000), (200, 100), (64, 500), (8, 50)])
+def test_exact_quantiles_all_paths(spark, sketch_k, small):
     rng = np.random.default_rng(7)
     rows = []
     for g, n in (("wide", 4000), ("tiny", 3), ("one", 1), ("none", 0)):
@@ -57,7 +57,7 @@ def test_exact_quantiles_both_paths(spark, accuracy, small):
     rows += [("none", None), ("wide", None)]
     df = spark.createDataFrame(rows, "g string, x double").repartition(4)
     probs = {"p0": 0.0, "q1": 0.25, "med": 0.5, "q3": 0.75, "p8": 0.8, "p1": 1.0}
-    got = exact_quantiles(df, ["x"], probs, ["g"], accuracy=accuracy, small_group_rows=small).collect()
+    got = exact_quantiles(df, ["x"], probs, ["g"], sketch_k=sketch_k, small_group_rows=small).collect()
     assert {r.g for r in got} == {"wide", "tiny", "one", "none"}
     for r in got:
         vals = [x for g, x in rows if g == r.g and x is not None]
@@ -67,6 +67,29 @@ def test_exact_quantiles_both_paths(spark, accuracy, small):
             assert (r[name] is None and exp is None) or r[name] == pytest.approx(exp, rel=1e-12)
 
 
+def test_global_exact_quantiles_through_rounds(spark):
+    rng = np.random.default_rng(11)
+    vals = np.concatenate([rng.normal(0, 1, 3000), np.full(2000, 0.5), rng.exponential(5, 1000)])
+    df = spark.createDataFrame([(float(x), float(-x)) for x in vals], "a double, b double").repartition(6)
+    got = {r.column_name: r for r in exact_quantiles(df, ["a", "b"], {"q1": 0.25, "q3": 0.75}, sketch_k=100, small_group_rows=200).collect()}
+    for col, data in (("a", vals), ("b", -vals)):
+        assert got[col].n == len(data)
+        assert got[col].q1 == pytest.approx(_numpy_quantile(data, 0.25), rel=1e-12)
+        assert got[col].q3 == pytest.approx(_numpy_quantile(data, 0.75), rel=1e-12)
+
+
+@pytest.mark.parametrize("p", [0.25, 0.5, 0.8])
+def test_approx_quantiles_stay_within_one_percent_rank(spark, p):
+    from loadline.operators.quantiles import approx_quantiles
+
+    rng = np.random.default_rng(5)
+    vals = np.round(rng.lognormal(2, 1.5, 20000), 2)
+    df = spark.createDataFrame([(float(x),) for x in vals], "x double").repartition(8)
+    q = approx_quantiles(df, ["x"], {"q": p}).first().q
+    n = len(vals)
+    assert (vals <= q).sum() >= int((p - 0.01) * n) and (vals >= q).sum() >= int((1 - p - 0.01) * n)
+
+
 def test_positions_are_dense_and_ordered(typed):
     pos = with_positions(typed, sort_series_order(), num_partitions=5)
     n = typed.count()

@@ -89,6 +89,15 @@ def test_replayed_batch_leaves_upsert_unchanged(spark, tmp_path):
     assert_same_rows(spark.read.parquet(dirs.output).toPandas(), once, "replay")
 
 
+def test_incremental_clean_matches_batch_clean(spark, landed, tmp_path):
+    from loadline.columns import USAGE_COLUMNS
+    from loadline.plans.pipelines import clean_raw
+
+    got = _run_twice(spark, landed, tmp_path, feed.stream_incremental_clean)
+    expected = clean_raw(batch_feed(spark).select(*USAGE_COLUMNS)).table
+    assert_same_rows(got.toPandas(), expected.toPandas(), "incremental clean")
+
+
 def test_stream_null_counts_match_batch(spark, landed, tmp_path):
     from loadline.operators.audit import null_profile
 
