@@ -23,18 +23,28 @@ def null_missing_tokens(c: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Co
     return F.when(~c.isin(list(tokens)), c)
 
 
+#: Characters a plain decimal number may contain.
+_DECIMAL_CHARS = "0123456789.eE+-"
+
+
 def is_decimal_text(c: Column) -> Column:
-    """True when the text is a plain decimal number, false for junk, null for null."""
-    return c.rlike(DECIMAL_PATTERN)
+    """True when the text is a plain decimal number, false for junk, null for null.
+
+    Text made only of digits, point, exponent letters and signs that also
+    parses as a double is exactly a plain decimal number: over those
+    characters the double grammar is ``sign? (digits (. digits?)? | . digits)
+    (e sign? digits)?``. This is cheaper than matching :data:`DECIMAL_PATTERN`.
+    """
+    return (F.translate(c, _DECIMAL_CHARS, "") == F.lit("")) & c.try_cast("double").isNotNull()
 
 
 def decimal_text_to_double(c: Column) -> Column:
     """Text to double: plain decimal numbers take their value, all else is null.
 
-    Java-only spellings that a bare cast would accept (``12d``, ``0x1p3``,
-    ``Infinity``) are rejected by the pattern first.
+    Spellings that a bare cast would also accept (``12d``, ``0x1p3``,
+    ``Infinity``, surrounding spaces) are rejected by the character check.
     """
-    return F.when(is_decimal_text(c), c.try_cast("double"))
+    return F.when(F.translate(c, _DECIMAL_CHARS, "") == F.lit(""), c.try_cast("double"))
 
 
 def parse_day_timestamp(c: Column) -> Column:

@@ -12,9 +12,6 @@ from loadline.columns import CLEAN_TIMESTAMP_FORMAT, DATE, MEASURES, USAGE_COLUM
 #: string, so nulls and empty text both survive the round trip.
 _NULL_MARKER = "\u0000"
 
-#: Written timestamps look like ``2024-01-05 00:00:00.000000``.
-_CLEAN_TS_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}(\.[0-9]{1,6})?)$"
-
 
 def write_clean_csv(df: DataFrame, path: str, sort_cols: list | None = None) -> None:
     """Write ``df`` as headered CSV at ``path``, replacing any earlier output.
@@ -38,22 +35,12 @@ def write_clean_csv(df: DataFrame, path: str, sort_cols: list | None = None) ->
 
 
 def strict_clean_timestamp(c):
-    """Parse the written timestamp layout; any other non-null text fails the job."""
-
-    def part(i: int):
-        return F.regexp_extract(c, _CLEAN_TS_PATTERN, i)
+    """Parse the written timestamp layout; any other non-null text fails the job.
 
-    parsed = F.when(
-        c.rlike(_CLEAN_TS_PATTERN),
-        F.try_make_timestamp_ntz(
-            part(1).cast("int"),
-            part(2).cast("int"),
-            part(3).cast("int"),
-            part(4).cast("int"),
-            part(5).cast("int"),
-            part(6).cast("decimal(8,6)"),
-        ),
-    )
+    The fixed-layout parser is strict (no 2024-02-30) and zone-free. Under ANSI
+    mode it raises on bad text itself; otherwise the explicit check does.
+    """
+    parsed = F.to_timestamp_ntz(c, F.lit(CLEAN_TIMESTAMP_FORMAT))
     bad = c.isNotNull() & parsed.isNull()
     return F.when(bad, F.raise_error(F.concat(F.lit("unparseable date in clean table: "), c))).otherwise(parsed)
 

@@ -33,10 +33,16 @@ def test_round_trip_is_exact(spark, tmp_path):
     assert got[""].service_type is None and got["west "].service_type == " Storage"
 
 
-def test_strict_reload_fails_on_a_bad_date(spark, tmp_path):
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize("bad", ["2024-02-30 00:00:00.000000", "2024-01-05", "01/05/2024 00:00:00.000000"])
+def test_strict_reload_fails_on_a_bad_date(spark, tmp_path, ansi, bad):
     path = tmp_path / "bad"
     path.mkdir()
     header = ",".join(CLEAN_SCHEMA.fieldNames())
-    (path / "part-0.csv").write_text(header + "\n2024-02-30 00:00:00.000000,r,s,1,1,1,1,1,1,1,1\n")
-    with pytest.raises(Exception, match="unparseable date"):
-        read_clean_csv(spark, str(path)).collect()
+    (path / "part-0.csv").write_text(header + f"\n2024-01-01 00:00:00.000000,r,s,1,1,1,1,1,1,1,1\n{bad},r,s,1,1,1,1,1,1,1,1\n")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        with pytest.raises(Exception, match=bad.split(" ")[0]):
+            read_clean_csv(spark, str(path)).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")

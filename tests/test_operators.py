@@ -210,4 +210,19 @@ def test_plans_use_no_python_and_one_window_stage(spark):
     plan = features.history_features(typed_rows(spark, rows))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("Window [") == 1, plan
-    assert F is not None
+
+
+def test_decimal_check_equals_the_decimal_grammar(spark):
+    import random
+    import re
+
+    from loadline.functions.text import DECIMAL_PATTERN, is_decimal_text
+
+    rng = random.Random(3)
+    alphabet = "0123456789.eE+- dxf"
+    texts = {"".join(rng.choice(alphabet) for _ in range(rng.randint(1, 7))) for _ in range(4000)}
+    texts |= {"1e5", "-.5e-3", "12.", ".5", "+3", "1E+05", "1e", "e5", ".", "+-1", "1.2.3", "0x1p3", "1d", " 1", "1 "}
+    df = spark.createDataFrame([(t,) for t in sorted(texts)], "t string")
+    got = {r.t: r.ok for r in df.select("t", is_decimal_text(F.col("t")).alias("ok")).collect()}
+    for t, ok in got.items():
+        assert ok == bool(re.fullmatch(DECIMAL_PATTERN.strip("^$"), t)), t
