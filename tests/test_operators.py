@@ -226,3 +226,11 @@ def test_decimal_check_equals_the_decimal_grammar(spark):
     got = {r.t: r.ok for r in df.select("t", is_decimal_text(F.col("t")).alias("ok")).collect()}
     for t, ok in got.items():
         assert ok == bool(re.fullmatch(DECIMAL_PATTERN.strip("^$"), t)), t
+
+
+def test_caller_order_keeps_file_order_among_same_date_rows(spark):
+    rows = [(day(0), "r", "s", 9.0, 0), (day(0), "r", "s", 1.0, 1), (day(1), "r", "s", 5.0, 2)]
+    df = spark.createDataFrame(rows, "date timestamp_ntz, region string, service_type string, demand_units double, seq int")
+    order = [F.col("date").asc(), F.col("seq").asc()]
+    got = sorted(features.history_features(df, lags=(1,), rolling=(), order=order).collect(), key=lambda r: r.seq)
+    assert [r.lag_1 for r in got] == [None, 9.0, 1.0]
