@@ -17,6 +17,18 @@ def sort_series_order() -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in (*SERIES_KEYS, DATE, *MEASURES)]
 
 
+def _range_partitions(spark) -> int:
+    """The larger of the shuffle partition count and adaptive execution's initial count.
+
+    Adaptive execution may not coalesce these partitions (the positions depend
+    on them), so the count must already suit the data: large clusters set one
+    of these two settings to thousands.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(shuffle, int(initial)) if initial else shuffle
+
+
 def with_positions(df: DataFrame, order: Sequence[Column], num_partitions: int | None = None, name: str = "position") -> DataFrame:
     """Add ``name``: each row's 1-based place in ``order`` over the whole frame.
 
@@ -27,7 +39,7 @@ def with_positions(df: DataFrame, order: Sequence[Column], num_partitions: int |
     No task ever holds more than one range partition.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or _range_partitions(spark)
     ranged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
