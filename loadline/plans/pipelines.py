@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadline.columns import CAPACITY, DATE, DEMAND, SERIES_KEYS, USAGE_COLUMNS
@@ -60,29 +60,37 @@ def clean_raw(raw: DataFrame, stage_dir: str | None = None) -> CleanStages:
     Order: parse dates and drop the invalid ones, coerce the measures, remove
     exact copies (comparing parsed values, with an unreadable cost counting
     apart from a missing one), then :func:`repair_typed`. With ``stage_dir``
-    (a folder in shared storage) the deduplicated rows are written there as
-    Parquet and read back: every later statistic reads them again, and a lost
-    executor then recomputes from that table instead of from the raw text.
+    (a folder in shared storage) the distinct rows are written there as
+    Parquet with their copy counts and read back: every later statistic reads
+    them again, a lost executor then recomputes from that table instead of
+    from the raw text, and the report's counts come from it in one small
+    aggregate.
     """
     dated = parse_dates(raw)
     if stage_dir:
-        # The counts ride along with the staging write: no extra pass.
-        seen, kept = Observation("raw_rows"), Observation("clean_rows")
-        observed = dated.observe(
-            seen, F.count(F.lit(1)).alias("raw_rows"), F.count_if(F.col(DATE).isNull()).alias("invalid_date_rows")
-        )
-        typed = coerce_numeric(drop_invalid_dates(observed), flag_unreadable_cost=True)
-        distinct = drop_exact_duplicates(typed).observe(kept, F.count(F.lit(1)).alias("clean_rows"))
-        path = f"{stage_dir.rstrip('/')}/deduplicated"
-        distinct.write.mode("overwrite").parquet(path)
+        # Stage one row per distinct row with its number of copies; rows whose
+        # date did not parse are staged too (under a null date), so every count
+        # of the report comes from the staged data itself, exactly, even when
+        # tasks are retried.
+        typed_all = coerce_numeric(dated, flag_unreadable_cost=True)
+        copies = typed_all.groupBy(*typed_all.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        path = f"{stage_dir.rstrip('/')}/distinct_rows"
+        copies.write.mode("overwrite").parquet(path)
         spark = raw.sparkSession
-        counts = {**seen.get, **kept.get}
-        n = int(counts["clean_rows"])
+        staged = spark.read.parquet(path)
+        valid = F.col(DATE).isNotNull()
+        counts = staged.agg(
+            F.coalesce(F.sum("_copies"), F.lit(0)).alias("raw_rows"),
+            F.coalesce(F.sum(F.when(~valid, F.col("_copies"))), F.lit(0)).alias("invalid_date_rows"),
+            F.count_if(valid).alias("clean_rows"),
+        ).first()
+        raw_rows, invalid, n = int(counts["raw_rows"]), int(counts["invalid_date_rows"]), int(counts["clean_rows"])
         report = spark.createDataFrame(
-            [(counts["raw_rows"], counts["invalid_date_rows"], counts["raw_rows"] - counts["invalid_date_rows"] - n, n)],
+            [(raw_rows, invalid, raw_rows - invalid - n, n)],
             "raw_rows bigint, invalid_date_rows bigint, duplicate_rows bigint, clean_rows bigint",
         )
-        table = repair_typed(spark.read.parquet(path), unreadable_col=UNREADABLE_COST, row_bound=n).drop(UNREADABLE_COST)
+        distinct = staged.where(valid).drop("_copies")
+        table = repair_typed(distinct, unreadable_col=UNREADABLE_COST, row_bound=n).drop(UNREADABLE_COST)
         return CleanStages(table=table, report=report, clean_rows=n)
     typed = coerce_numeric(drop_invalid_dates(dated), flag_unreadable_cost=True)
     distinct = drop_exact_duplicates(typed)
