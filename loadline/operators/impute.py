@@ -19,6 +19,7 @@ from loadline.columns import (
     SERVICE,
 )
 from loadline.functions import keyed
+from loadline.operators.joins import salted_left_join
 from loadline.operators.quantiles import exact_quantiles
 
 
@@ -55,9 +56,9 @@ def impute_group_median(
     """
     med = medians if medians is not None else series_medians(df, value, keys, row_bound)
     med = med.select(*keys, F.col("median_demand").alias("_median"))
-    # Null keys never match; the median table has one row per series, and the
-    # adaptive planner broadcasts it when its measured size is small.
-    joined = df.join(med, list(keys), "left")
+    # Null keys never match. The join is salted, so a series holding a large
+    # share of the rows (or the null-key rows) is spread over many tasks.
+    joined = salted_left_join(df, med, list(keys))
     filled = F.coalesce(F.col(value), F.col("_median"))
     other = F.col(value) if keep_unkeyed else F.lit(None).cast("double")
     out = joined.withColumn(value, F.when(keyed(keys), filled).otherwise(other))

@@ -37,6 +37,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadline.operators.joins import salted_left_join
+
 #: Groups up to this many values are ranked whole, in a single pass.
 SMALL_GROUP_ROWS = 1_000_000
 
@@ -194,8 +196,10 @@ def exact_quantiles(
 
     def attach(st: DataFrame) -> DataFrame:
         # Without grouping the state is one row per value column and probability: a proven bound.
-        side = F.broadcast(st) if not group_cols else st
-        return values.join(side, keys)
+        if not group_cols:
+            return values.join(F.broadcast(st), keys)
+        # Every value has its group's state rows; salting spreads a hot group over many tasks.
+        return salted_left_join(values, st, keys)
 
     v, lo, hi = F.col("v"), F.col("lo"), F.col("hi")
     is_below = lo.isNotNull() & (v < lo)

@@ -72,8 +72,9 @@ def over_series(
     order = list(order) if order is not None else series_order(date)
     is_keyed = keyed(keys)
     cols = list(df.columns)
+    # Copies of one unkeyed row also differ by input partition, so they spread too.
     spread = F.when(is_keyed, F.lit(0)).otherwise(
-        F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(UNKEYED_SPREAD))
+        F.pmod(F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in cols]), F.lit(UNKEYED_SPREAD))
     )
     base = df.withColumn("_spread", spread)
 

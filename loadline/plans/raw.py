@@ -52,6 +52,8 @@ def write_clean(stages: CleanStages, out_dir: str) -> int:
     both are saved as JSON beside the table and logged. Returns the row count.
     """
     spark = stages.table.sparkSession
+    # Counted above the sort, in the write's result stage, where Spark applies
+    # each task's metrics once even when tasks are retried.
     nulls = Observation("clean_nulls")
     ordered = stages.table.orderBy(*sort_series_order()).observe(
         nulls, F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in USAGE_COLUMNS]
