@@ -11,17 +11,16 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
+    """The cluster's shared checkpoint folder.
 
     Jobs that must write intermediate or final tables (the clean table, stream
-    checkpoints) put them under this folder. It must be set on the session.
+    checkpoints) put them under this folder: ``spark.checkpoint.dir``, or the
+    checkpoint folder set on the SparkContext. One of them must be set.
     """
-    path = spark.conf.get(CHECKPOINT_DIR_CONF, None)
+    path = spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(f"{CHECKPOINT_DIR_CONF} is not set; name a shared folder for job output")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+    return str(path).rstrip("/")
 
 
 def job_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
