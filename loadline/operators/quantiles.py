@@ -37,7 +37,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadline.operators.joins import salted_left_join
+from loadline.operators.joins import null_safe_join, salted_left_join
 
 #: Groups up to this many values are ranked whole, in a single pass.
 SMALL_GROUP_ROWS = 1_000_000
@@ -198,8 +198,9 @@ def exact_quantiles(
         # Without grouping the state is one row per value column and probability: a proven bound.
         if not group_cols:
             return values.join(F.broadcast(st), keys)
-        # Every value has its group's state rows; salting spreads a hot group over many tasks.
-        return salted_left_join(values, st, keys)
+        # Every value has its group's state rows (a null key is a group too);
+        # salting spreads a hot group over many tasks.
+        return salted_left_join(values, st, keys, null_safe=True)
 
     v, lo, hi = F.col("v"), F.col("lo"), F.col("hi")
     is_below = lo.isNotNull() & (v < lo)
@@ -213,7 +214,7 @@ def exact_quantiles(
             sketch_k,
             {"_below": F.count_if(is_below), "_inside": F.count_if(is_inside)},
         )
-        state = state.join(counted, slots, "left")
+        state = null_safe_join(state, counted, slots, "left")
         state = _narrow(state, F.col("_below"), F.col("_inside"), delta, small_group_rows, points).drop("_sk", "_below", "_inside")
 
     # Final pass: values below the range fold into one null bucket that sorts first.
@@ -237,7 +238,7 @@ def exact_quantiles(
     q = F.when(missed, F.raise_error(F.lit("quantile range missed its rank")).cast("double")).otherwise(q)
     pivoted = picked.groupBy(*keys).agg(*[F.max(F.when(F.col("qi") == i, q)).alias(names[i]) for i in range(len(ps))])
     counts = long.groupBy(*keys).agg(F.count("v").alias("n"))
-    return counts.join(pivoted, keys, "left").select(*keys, "n", *names)
+    return null_safe_join(counts, pivoted, keys, "left").select(*keys, "n", *names)
 
 
 def approx_quantiles(

@@ -67,6 +67,21 @@ def test_exact_quantiles_all_paths(spark, sketch_k, small):
             assert (r[name] is None and exp is None) or r[name] == pytest.approx(exp, rel=1e-12)
 
 
+@pytest.mark.parametrize("small", [1_000_000, 50])
+def test_null_group_keys_are_groups_too(spark, small):
+    rng = np.random.default_rng(2)
+    rows = [(None, float(x)) for x in rng.normal(0, 1, 400)] + [("a", float(x)) for x in rng.normal(5, 1, 300)]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(3)
+    got = {r.g: r for r in exact_quantiles(df, ["x"], {"med": 0.5}, ["g"], sketch_k=200, small_group_rows=small).collect()}
+    for key in (None, "a"):
+        vals = [x for g, x in rows if g == key]
+        assert got[key].n == len(vals) and got[key].med == pytest.approx(_numpy_quantile(vals, 0.5), rel=1e-12)
+    from loadline.operators.audit import describe_distribution
+
+    desc = {r.g: r for r in describe_distribution(df, ["x"], group_cols=["g"], row_bound=None).collect()}
+    assert set(desc) == {None, "a"} and desc[None]["count"] == 400
+
+
 def test_global_exact_quantiles_through_rounds(spark):
     rng = np.random.default_rng(11)
     vals = np.concatenate([rng.normal(0, 1, 3000), np.full(2000, 0.5), rng.exponential(5, 1000)])
