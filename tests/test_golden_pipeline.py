@@ -20,6 +20,7 @@ from loadline.plans.pipelines import audit_report, clean_raw, featurize
 from loadline.operators.ordering import sort_series_order
 from loadline.sources import read_clean_csv, read_raw_usage, write_clean_csv
 
+# Made-up rows for the test, dirt included on purpose.
 RAW = """date,region,service_type,demand_units,capacity_allocated,cost_usd,availability,market_demand_index,gdp_growth,customer_growth_rate,industry_mix_index
 2024-01-09,east,Compute,160,200,13.6,99.9,100,2.5,0.05,0.5
 2024-01-01,east,Compute,100,130,8.5,99.9,100,2.5,0.05,0.5

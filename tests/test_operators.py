@@ -25,6 +25,7 @@ def day(i, hours=0):
 
 
 def test_missing_tokens_exact_and_header_by_name(spark, tmp_path):
+    # A made-up file for the test: every missing token, a reversed header and an extra column.
     header = ["extra"] + list(reversed(USAGE_COLUMNS))
     lines = [",".join(header)]
     for tok in MISSING_TOKENS:
@@ -79,6 +80,7 @@ def test_parse_dates_ignores_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+# Made-up junk spellings for the test.
 @pytest.mark.parametrize(
     "text,expected",
     [
