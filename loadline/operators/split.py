@@ -28,13 +28,15 @@ def approx_date_quantile(df: DataFrame, q: float = SPLIT_QUANTILE, date: str = D
     return cut.select(micros_to_timestamp(F.col("_q")).alias("cutoff"))
 
 
-def time_split(df: DataFrame, cutoff: DataFrame | None = None, date: str = DATE, q: float = SPLIT_QUANTILE) -> DataFrame:
+def time_split(
+    df: DataFrame, cutoff: DataFrame | None = None, date: str = DATE, q: float = SPLIT_QUANTILE, row_bound: int | None = None
+) -> DataFrame:
     """Add ``split``: ``'train'`` for dates on or before the cutoff, else ``'test'``.
 
     ``cutoff`` is a one-row frame from :func:`date_quantile`, by default over
     ``df`` itself. A one-row frame is broadcast at any scale.
     """
-    cut = cutoff if cutoff is not None else date_quantile(df, q, date)
+    cut = cutoff if cutoff is not None else date_quantile(df, q, date, row_bound)
     joined = df.crossJoin(F.broadcast(cut.select(F.col("cutoff").alias("_cutoff"))))
     label = F.when(F.col(date) <= F.col("_cutoff"), F.lit("train")).otherwise(F.lit("test"))
     return joined.withColumn("split", label).drop("_cutoff")

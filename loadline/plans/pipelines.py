@@ -109,9 +109,9 @@ def clean_raw(raw: DataFrame, stage_dir: str | None = None) -> CleanStages:
     return CleanStages(table=table, report=report)
 
 
-def clean_typed(df: DataFrame) -> DataFrame:
+def clean_typed(df: DataFrame, row_bound: int | None = None) -> DataFrame:
     """Clean an already typed table: remove exact copies, then :func:`repair_typed`."""
-    return repair_typed(drop_exact_duplicates(df))
+    return repair_typed(drop_exact_duplicates(df), row_bound=row_bound)
 
 
 def audit_report(df: DataFrame, n_columns: int = len(USAGE_COLUMNS), row_bound: int | None = None) -> DataFrame:
