@@ -11,15 +11,14 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder.
+    """The folder that every machine of the cluster can read and write.
 
-    Jobs that must write intermediate or final tables (the clean table, stream
-    checkpoints) put them under this folder: ``spark.checkpoint.dir``, or the
-    checkpoint folder set on the SparkContext. One of them must be set.
+    Jobs put intermediate tables, the clean table and stream state under it. It is
+    ``spark.checkpoint.dir``, or the checkpoint folder set on the SparkContext;
+    where neither is set, a folder beside the warehouse tables.
     """
     path = spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(f"{CHECKPOINT_DIR_CONF} is not set; name a shared folder for job output")
+    path = path or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_loadline"
     return str(path).rstrip("/")
 
 
