@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 #: Distinct words a Python worker remembers before it starts over.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_200_000
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
@@ -20,12 +22,16 @@ def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+#: Marks that a tokenizer parts from the letters before them; an apostrophe can join letters.
+CLOSING_MARKS = string.punctuation.replace("'", "")
+
+
 class WordEncoder:
-    """Encodes texts word by word with a tokenizer that drops white space.
+    """Encodes texts word by word with a tokenizer that drops white space and case.
 
     Such a tokenizer never joins characters across a space, so a text's ids are
-    its words' ids in a row, and each distinct word is encoded once. Ids come as
-    little-endian bytes of ``dtype``, two bytes wide where the vocabulary allows.
+    its words' ids in a row, and each distinct word is encoded once. Ids are little-
+    endian numbers of ``dtype``, two bytes wide where the vocabulary allows.
     """
 
     def __init__(self, path: str) -> None:
@@ -35,17 +41,64 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(1 + max(vocabulary.values()), bool)
+        self.ends_word[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of every text, whole; a null text has none."""
-        words = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*words) - self.known.keys())
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known = {}
-            new = list(set().union(*words))
-        for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+        spaced = pc.replace_substring(texts.fill_null(""), "\n", " ")
+        # Special tokens are told from ordinary text before its case is dropped.
+        plain = pc.if_else(pc.match_substring(spaced, "<|"), spaced, pc.ascii_lower(spaced))
+        rows = pc.split_pattern(plain, " ")
+        words = rows.flatten().dictionary_encode()
+        codes = self._codes(words.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, codes), np.int64, len(codes)) // self.dtype.itemsize
+        starts = np.cumsum(sizes) - sizes
+        pool = np.frombuffer(b"".join(codes), self.dtype)
+        order = words.indices.to_numpy()
+        lengths = sizes[order]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        ids = pool[np.repeat(starts[order] - ends[:-1], lengths) + np.arange(ends[-1])]
+        return np.split(ids, ends[rows.offsets.to_numpy()[1:-1]])
+
+    def _codes(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words, as bytes."""
+        known = self.known
+        if len(known) + len(words) > REMEMBERED_WORDS:
+            known.clear()
+        new = [word for word in words if word not in known]
+        bodies = [word.rstrip(CLOSING_MARKS) for word in new]
+        letters = [body for body in set(bodies) if body not in known and body.isalpha()]
+        for at in range(0, len(letters), 256):
+            self._encode_together(letters[at : at + 256])
+        rest = []
+        marks = {word[len(body) :] for word, body in zip(new, bodies, strict=True)} - known.keys()
+        self._encode_each(list(marks))
+        for word, body in zip(new, bodies, strict=True):
+            if word not in known:
+                mark = known[word[len(body) :]] if body.isalpha() else None
+                if mark is None:
+                    rest.append(word)
+                else:
+                    known[word] = known[body] + mark
+        self._encode_each(rest)
+        return [known[word] for word in words]
+
+    def _encode_each(self, words: list[str]) -> None:
+        for word, encoding in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
             self.known[word] = np.array(encoding.ids, self.dtype).tobytes()
-        return [b"".join(map(self.known.__getitem__, row)) for row in words]
+
+    def _encode_together(self, words: list[str]) -> None:
+        """Encode words of letters as one text, which is faster, and part them at each word's end."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, self.dtype)
+        ends = (np.flatnonzero(self.ends_word[ids]) + 1) * ids.itemsize
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        raw, start = ids.tobytes(), 0
+        for word, end in zip(words, ends.tolist(), strict=True):
+            self.known[word] = raw[start:end]
+            start = end
 
 
 @lru_cache(maxsize=1)
@@ -57,12 +110,11 @@ def word_encoder(path: str) -> WordEncoder:
 def encoded_slices(batches: Iterator[pa.RecordBatch], path: str, end_id: int, rows: int = 512) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
     """Ids of columns (id, text), each document ending in ``end_id``, ``rows`` documents at a time."""
     encoder = word_encoder(path)
-    end = np.array([end_id], encoder.dtype).tobytes()
+    end = np.array([end_id], encoder.dtype)
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             part = batch.slice(at, rows)
-            ids = encoder.encode(part.column(1).to_pylist())
-            yield part.column(0), [np.frombuffer(x + end, encoder.dtype) for x in ids]
+            yield part.column(0), [np.concatenate([ids, end]) for ids in encoder.encode(part.column(1))]
 
 
 def id_field(docs: DataFrame, id_col: str) -> T.StructField:

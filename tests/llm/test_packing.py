@@ -16,7 +16,7 @@ from loadline.llm.queries import curve_packed_documents
 from loadline.llm.tokens import tokenizer_path
 from tests.conftest import data_root
 
-ODD = [None, "", " ", "\n\n", "one word", "one word", "Ünï code ΑΣ σς", "<|endoftext|> as text", "it's x" * 3000, "é ́a", "a\x1cb\x85c"]
+ODD = [None, "", " ", "\n\n", "one word", "one word", "Ünï code ΑΣ σς", "<|endoftext|> as text", "it's x" * 3000, "é ́a", "a\x1cb\x85c", "İstanbul ΣΑΣ. don't,., A.B a,b. Å ⅷ ²x"]
 
 
 def expected_ids(text, end):
