@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loadline.llm.curve_packing import pack_along_curve
 from loadline.llm.fit_packing import pack_best_fit
+from loadline.llm.near_duplicates import near_duplicates
 from loadline.llm.personal_data import KINDS, personal_data
 from loadline.llm.quality import quality_score, text_statistics, train_quality
 from loadline.llm.storage import staged
@@ -52,3 +53,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_quality(texts.join(labels, "doc_id"))
     scored = texts.select("doc_id", held_out.alias("held_out"), quality_score(F.col("statistics"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose three-word shingles overlap by 85 % or more."""
+    return near_duplicates(table(spark, data_dir, "documents"), words=3, percent=85)
