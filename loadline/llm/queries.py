@@ -14,6 +14,7 @@ from loadline.llm.fit_packing import pack_best_fit
 from loadline.llm.near_duplicates import near_duplicates
 from loadline.llm.personal_data import KINDS, personal_data
 from loadline.llm.quality import quality_score, text_statistics, train_quality
+from loadline.llm.repeated_text import remove_repeated_text
 from loadline.llm.storage import staged
 
 
@@ -58,3 +59,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingles overlap by 85 % or more."""
     return near_duplicates(table(spark, data_dir, "documents"), words=3, percent=85)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document earlier ones already hold, and a checksum of what is left."""
+    cut = remove_repeated_text(table(spark, data_dir, "documents").select("doc_id", "text"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s.end - s.start)
+    return cut.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
