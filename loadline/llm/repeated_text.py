@@ -10,10 +10,11 @@ documents repeat it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,8 +30,17 @@ SHORT = 5
 LAST_ID = np.iinfo(np.int64).max
 
 
-def _pack(values: np.ndarray, kind: str) -> bytes:
-    return values.astype(kind).tobytes()
+def _pack(values: np.ndarray | bytes, kind: str = "u1") -> bytes:
+    raw = values if isinstance(values, bytes) else values.astype(kind).tobytes()
+    return zstandard.compress(raw, 1)
+
+
+def _unpack(columns: Iterable[pa.Scalar], kind: str) -> list[np.ndarray]:
+    return [np.frombuffer(zstandard.decompress(x.as_py()), kind) for x in columns]
+
+
+def _joined(columns: Iterable[pa.Scalar], kind: str) -> np.ndarray:
+    return np.concatenate([*_unpack(columns, kind), np.empty(0, kind)])
 
 
 def _short(anchors: np.ndarray) -> np.ndarray:
@@ -110,15 +120,15 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
         anchors, count = np.unique(np.concatenate(sent), return_counts=True)
         shared = anchors[count > 1]
         replies = ((block.as_py(), np.unique(own[_member(own, shared)])) for block, own in zip(bucket.column("_block"), sent, strict=True))
-        return batch([(number, block, own.astype("<u8").tobytes()) for block, own in replies if len(own)], ("anchors",))
+        return batch([(number, block, _pack(own, "<u8")) for block, own in replies if len(own)], ("anchors",))
 
-    string_columns = ("content", "anchor", "sizes", "first", "last", "bytes")
+    string_columns = ("content", "anchor", "sizes", "first", "further", "bytes")
 
     def shared_strings(block: pa.Table, replies: pa.Table) -> pa.Table:
         """Each distinct string around a shared anchor, with the first and last document that holds it."""
         if not block.num_rows or not replies.num_rows:
             return batch([], string_columns)
-        shared = np.unique(np.concatenate([np.frombuffer(x.as_py(), "<u8") for x in replies.column("anchors")]))
+        shared = np.unique(_joined(replies.column("anchors"), "<u8"))
         parts, pieces = [], []
         for _, doc_id, text in _documents(block):
             found = anchored_strings(text)
@@ -135,19 +145,19 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
         first, last = order[start], order[np.append(start[1:], len(order)) - 1]
         number, out = block.column("_block")[0].as_py(), []
         for bucket, own in _dealt(anchor[first], buckets):
+            own = own[np.argsort(anchor[first[own]])]  # strings that are alike compress well side by side
             texts = [pieces[i] for i in first[own].tolist()]
-            out.append((bucket, number, _pack(content[first[own]], "<u8"), _pack(anchor[first[own]], "<u8"), bytes(map(len, texts)), _pack(owner[first[own]], "<i8"), _pack(owner[last[own]], "<i8"), b"".join(texts)))
+            out.append((bucket, number, _pack(content[first[own]], "<u8"), _pack(anchor[first[own]] >> np.uint64(32), "<u4"), _pack(bytes(map(len, texts))), _pack(owner[first[own]], "<i8"), _pack(owner[last[own]] - owner[first[own]], "<i8"), _pack(b"".join(texts))))
         return batch(out, string_columns)
 
     held_columns = ("content", "offset", "windows", "owner")
 
     def earlier_windows(bucket: pa.Table) -> pa.Table:
         """For each string, the first document that holds each of its windows, in runs."""
-        sent = {n: [x.as_py() for x in bucket.column(n)] for n in ("_block", *string_columns)}
-        joined = {n: np.frombuffer(b"".join(sent[n]), kind) for n, kind in (("content", "<u8"), ("anchor", "<u8"), ("sizes", "u1"), ("first", "<i8"), ("last", "<i8"))}
-        counts = [len(x) for x in sent["sizes"]]
+        joined = {n: _joined(bucket.column(n), kind) for n, kind in zip(string_columns, ("<u8", "<u4", "u1", "<i8", "<i8", "u1"), strict=True)}
+        counts = [len(x) for x in _unpack(bucket.column("sizes"), "u1")]
         ends = np.cumsum(joined["sizes"], dtype=np.int64)
-        text = b"".join(sent["bytes"])
+        text = joined["bytes"].tobytes()
         content, example, same = np.unique(joined["content"], return_index=True, return_inverse=True)
         owner = np.full(len(content), LAST_ID)
         np.minimum.at(owner, same, joined["first"])
@@ -164,8 +174,8 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
         runs = runs[np.argsort(runs[:, 0], kind="stable")]
         of = np.searchsorted(runs[:, 0], np.arange(len(content) + 1))
         out, at = [], 0
-        for block, n in zip(sent["_block"], counts, strict=True):
-            own, last = same[at : at + n], joined["last"][at : at + n]
+        for block, n in zip(bucket.column("_block").to_pylist(), counts, strict=True):
+            own, last = same[at : at + n], (joined["first"] + joined["further"])[at : at + n]
             at += n
             many = of[own + 1] - of[own]
             picked = runs[np.repeat(of[own] - np.cumsum(many) + many, many) + np.arange(many.sum())]
@@ -178,7 +188,7 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     def cut(block: pa.Table, replies: pa.Table) -> pa.Table:
         """Cut the windows that earlier documents hold."""
-        content, offset, windows, owner = (np.frombuffer(b"".join(x.as_py() for x in replies.column(n)), kind) for n, kind in zip(held_columns, ("<u8", "u1", "u1", "<i8"), strict=True))
+        content, offset, windows, owner = (_joined(replies.column(n), kind) for n, kind in zip(held_columns, ("<u8", "u1", "u1", "<i8"), strict=True))
         order = np.argsort(content, kind="stable")
         content, offset, windows, owner = content[order], offset[order].astype(np.int64), windows[order].astype(np.int64), owner[order]
         kept, removed = [b""] * block.num_rows, [[]] * block.num_rows

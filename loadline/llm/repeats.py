@@ -15,6 +15,9 @@ from loadline.llm.shingles import mixed
 #: Length of the shared strings, and of the anchors chosen in them.
 WINDOW, PIECE = 50, 24
 
+#: Odd numbers that weigh the parts of a hash.
+FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
+
 #: Windows searched at once.
 STRETCH = 1 << 20
 
@@ -39,7 +42,7 @@ def anchored_strings(text: bytes) -> Strings:
 
 def _stretch(text: bytes, at: int) -> Strings:
     words = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
-    pieces = mixed(words[:-16] + mixed(words[8:-8] + mixed(words[16:])))
+    pieces = mixed(words[:-16] * FACTORS[0] + words[8:-8] * FACTORS[1] + words[16:] * FACTORS[2])
     low = np.uint64(STRETCH * 2 - 1)
     least = (pieces & ~low) | np.arange(len(pieces), dtype=np.uint64)
     reach, width = 1, WINDOW - PIECE + 1
@@ -52,9 +55,8 @@ def _stretch(text: bytes, at: int) -> Strings:
     start = np.flatnonzero(np.diff(anchor, prepend=-1))
     windows = np.diff(start, append=len(anchor))
     last = windows + WINDOW - 1 - PIECE
-    content = windows.astype(np.uint64)
-    for third in range(4):
-        content = mixed(content + pieces[start + last * third // 3])
+    # Four pieces cover a string, whatever its length.
+    content = mixed(windows.astype(np.uint64) + sum(pieces[start + last * third // 3] * factor for third, factor in enumerate(FACTORS)))
     return Strings(start + at, windows, pieces[anchor[start]], content)
 
 
