@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadline.llm.bit_slices import top_matches
 from loadline.llm.curve_packing import pack_along_curve
 from loadline.llm.fit_packing import pack_best_fit
 from loadline.llm.near_duplicates import near_duplicates
 from loadline.llm.personal_data import KINDS, personal_data
 from loadline.llm.quality import quality_score, text_statistics, train_quality
+from loadline.llm.quality_rules import apply_rules, measured
 from loadline.llm.repeated_text import remove_repeated_text
 from loadline.llm.storage import staged
 
@@ -66,3 +68,16 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = remove_repeated_text(table(spark, data_dir, "documents").select("doc_id", "text"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s.end - s.start)
     return cut.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches, among all embeddings, of every fiftieth one."""
+    vectors = table(spark, data_dir, "embeddings")
+    return top_matches(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def rule_filtered_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents pass the quality rules, with the counts that rules use."""
+    rows = staged(measured(table(spark, data_dir, "documents")), "quality-rules")
+    labels = table(spark, data_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
+    return apply_rules(rows, labels).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")

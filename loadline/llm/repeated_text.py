@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -222,3 +222,13 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     starts, reach = starts[order], np.maximum.accumulate(ends[order])
     first = np.flatnonzero(np.concatenate([[True], starts[1:] > reach[:-1]])) if len(starts) else np.empty(0, np.int64)
     return list(zip(starts[first].tolist(), reach[np.append(first[1:], len(starts)) - 1].tolist(), strict=True)) if len(first) else []
+
+
+def kept_text(kept: Column) -> Column:
+    """Kept bytes as text; characters of which a cut left only a part are dropped."""
+
+    @F.arrow_udf("string")
+    def decode(values: pa.Array) -> pa.Array:
+        return pa.array([None if x is None else x.decode("utf-8", "ignore") for x in values.to_pylist()], pa.string())
+
+    return decode(kept)
