@@ -14,6 +14,7 @@ from loadline.llm.curve_packing import pack_along_curve
 from loadline.llm.fit_packing import pack_best_fit
 from loadline.llm.near_duplicates import near_duplicates
 from loadline.llm.personal_data import KINDS, personal_data
+from loadline.llm.pieces import encode_pieces, piece_table
 from loadline.llm.quality import quality_score, text_statistics, train_quality
 from loadline.llm.quality_rules import apply_rules, measured
 from loadline.llm.repeated_text import remove_repeated_text
@@ -81,3 +82,8 @@ def rule_filtered_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = staged(measured(table(spark, data_dir, "documents")), "quality-rules")
     labels = table(spark, data_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
     return apply_rules(rows, labels).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def piece_encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as SentencePiece ids."""
+    return encode_pieces(table(spark, data_dir, "documents"), piece_table(spark))
