@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadline.llm.curve_packing import pack_along_curve
+from loadline.llm.marks import without
 from loadline.llm.near_duplicates import near_duplicates
 from loadline.llm.personal_data import redacted
 from loadline.llm.quality import quality_score, text_statistics, train_quality
@@ -35,8 +36,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of documents whose five-word shingles overlap by 80 % or more, keep the one with the least id."""
-    copies = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    copies = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
+    return without(docs, staged(copies, "copies"))
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

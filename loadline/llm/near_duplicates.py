@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadline.llm.components import connected_components
+from loadline.llm.marks import Marks
 from loadline.llm.shingles import band_keys, one_permutation_sketch, shingle_sets
 from loadline.llm.storage import staged
 
@@ -84,8 +85,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     classes = sketches.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("node"))
     edges = staged(_candidates(sketches, classes, percent), "near-edges")
 
-    involved = edges.select(F.explode(F.array("node", "other")).alias("doc_id")).distinct()
-    sets = staged(_sets(texts.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), words), "near-sets")
+    involved = Marks(edges.select(F.explode(F.array("node", "other")).alias("doc_id")))
+    sets = staged(_sets(texts.where(involved.maybe(F.col("doc_id"))), words).dropDuplicates(["doc_id"]), "near-sets")
 
     @F.arrow_udf("boolean")
     def overlap(left: pa.Array, right: pa.Array) -> pa.Array:

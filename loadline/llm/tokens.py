@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 #: Distinct words a Python worker remembers before it starts over.
-REMEMBERED_WORDS = 1_200_000
+REMEMBERED_WORDS = 400_000
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
