@@ -19,7 +19,7 @@ class Marks:
     """A bitmap of the ids in the column ``doc_id`` of ``ids``."""
 
     def __init__(self, ids: DataFrame) -> None:
-        bit = self._bit(F.col("doc_id"))
+        bit = self.bit(F.col("doc_id"))
         rows = ids.groupBy(F.floor(bit / ROW_BITS).alias("row")).agg(F.bitmap_construct_agg(bit % ROW_BITS).alias("bits")).collect()
         bitmap = np.zeros((BITS // ROW_BITS, ROW_BITS // 8), np.uint8)
         for row in rows:
@@ -27,19 +27,23 @@ class Marks:
         self.bitmap = ids.sparkSession.sparkContext.broadcast(bitmap.ravel())
 
     @staticmethod
-    def _bit(doc_id: Column) -> Column:
+    def bit(doc_id: Column) -> Column:
         return F.pmod(F.xxhash64(doc_id), F.lit(BITS))
 
+    @staticmethod
+    def holds(bitmap: np.ndarray, bits: np.ndarray) -> np.ndarray:
+        """Which of the hashed ids a bitmap holds."""
+        return (bitmap[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
+
     def maybe(self, doc_id: Column) -> Column:
         """False where an id is surely not in the set."""
         bitmap = self.bitmap
 
         @F.arrow_udf("boolean")
         def test(bits: pa.Array) -> pa.Array:
-            bits = bits.to_numpy()
-            return pa.array((bitmap.value[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool))
+            return pa.array(Marks.holds(bitmap.value, bits.to_numpy()))
 
-        return test(self._bit(doc_id))
+        return test(self.bit(doc_id))
 
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:

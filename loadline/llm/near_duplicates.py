@@ -45,14 +45,18 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(sketch, schema)
 
 
-def _sets(docs: DataFrame, words: int) -> DataFrame:
+def _sets(docs: DataFrame, involved: Marks, words: int) -> DataFrame:
+    """Full shingle sets of the marked documents; the test shares the worker that reads their texts."""
+    bitmap = involved.bitmap
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(Marks.holds(bitmap.value, batch.column("bit").to_numpy())))
             for at in range(0, batch.num_rows, SLICE):
                 part = batch.slice(at, SLICE)
                 yield pa.record_batch([part.column("doc_id"), pa.array([x.tobytes() for x in shingle_sets(part.column("text"), words)], pa.binary())], names=["doc_id", "shingles"])
 
-    return docs.mapInArrow(sets, T.StructType([docs.schema["doc_id"], T.StructField("shingles", T.BinaryType())]))
+    return docs.withColumn("bit", Marks.bit(F.col("doc_id"))).mapInArrow(sets, T.StructType([docs.schema["doc_id"], T.StructField("shingles", T.BinaryType())]))
 
 
 def _candidates(sketches: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -86,7 +90,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     edges = staged(_candidates(sketches, classes, percent), "near-edges")
 
     involved = Marks(edges.select(F.explode(F.array("node", "other")).alias("doc_id")))
-    sets = staged(_sets(texts.where(involved.maybe(F.col("doc_id"))), words).dropDuplicates(["doc_id"]), "near-sets")
+    sets = staged(_sets(texts, involved, words).dropDuplicates(["doc_id"]), "near-sets")
 
     @F.arrow_udf("boolean")
     def overlap(left: pa.Array, right: pa.Array) -> pa.Array:

@@ -225,10 +225,5 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
 
 
 def kept_text(kept: Column) -> Column:
-    """Kept bytes as text; characters of which a cut left only a part are dropped."""
-
-    @F.arrow_udf("string")
-    def decode(values: pa.Array) -> pa.Array:
-        return pa.array([None if x is None else x.decode("utf-8", "ignore") for x in values.to_pylist()], pa.string())
-
-    return decode(kept)
+    """Kept bytes as text, without characters of which a cut left only a part."""
+    return F.translate(F.make_valid_utf8(kept.cast("string")), "\ufffd", "")
