@@ -15,7 +15,7 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 #: A calendar day ``yyyy-M-d`` (month and day with one or two digits),
 #: optionally followed by one space and ``HH:mm:ss``.
-DAY_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})( ([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
+DAY_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})( ([0-9]{2}):([0-9]{2}):([0-9]{2}))?\z"
 
 
 def null_missing_tokens(c: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
@@ -57,7 +57,7 @@ def parse_day_timestamp(c: Column) -> Column:
     parts = F.split(c, "[- :]")
 
     def part(i: int) -> Column:
-        return F.coalesce(F.get(parts, i), F.lit("0")).cast("int")
+        return F.coalesce(F.get(parts, i), F.lit("0")).try_cast("int")
 
     second = part(5)
     return F.when(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadline.columns import DATE, MEASURES, SERIES_KEYS
+from loadline.session import job_dir
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
@@ -46,6 +47,10 @@ def with_positions(df: DataFrame, order: Sequence[Column], num_partitions: int |
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
+    # Range boundaries are sampled anew each time a plan runs, so counts and rows must come from one written copy.
+    path = job_dir(spark, "positions", fresh=True)
+    ranged.write.parquet(path)
+    ranged = spark.read.schema(ranged.schema).parquet(path)
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))

@@ -8,7 +8,7 @@ from loadline.columns import USAGE_COLUMNS
 from loadline.operators.feed import first_deliveries, latest_readings, reading_key_columns
 from loadline.plans.pipelines import clean_raw
 from loadline.plans.raw import write_clean
-from loadline.session import job_dir
+from loadline.session import table_job_dir
 from loadline.sources import read_clean_csv, read_usage_feed, table_path
 
 
@@ -18,8 +18,8 @@ def usage_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_feed_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One delivery per record: its first arrival."""
-    return first_deliveries(usage_feed(spark, data_dir))
+    """One delivery per record: its first arrival, with all text as delivered."""
+    return first_deliveries(read_usage_feed(spark, table_path(data_dir, "usage_feed"), tokens=()))
 
 
 def latest_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +30,6 @@ def latest_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_feed_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean job over the log's reading columns, one raw line per delivery."""
     raw = usage_feed(spark, data_dir).select(*USAGE_COLUMNS)
-    out_dir = job_dir(spark, "clean_feed_usage")
+    out_dir = table_job_dir(spark, "clean_feed_usage", data_dir)
     write_clean(clean_raw(raw, stage_dir=f"{out_dir}/stage"), out_dir)
     return read_clean_csv(spark, f"{out_dir}/table")

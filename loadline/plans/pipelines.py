@@ -54,6 +54,33 @@ def repair_typed(df: DataFrame, unreadable_col: str | None = None, row_bound: in
     return winsorize_iqr(repair_availability(filled), row_bound=row_bound)
 
 
+def stage_distinct(raw: DataFrame, stage_dir: str) -> CleanStages:
+    """Write the distinct parsed rows with their copies, and count what was dropped.
+
+    Rows whose date did not parse are staged too, under a null date, so every
+    count comes from the staged data, exactly, even when tasks are retried. The
+    returned table holds the valid rows, not yet repaired.
+    """
+    spark = raw.sparkSession
+    typed = coerce_numeric(parse_dates(raw), flag_unreadable_cost=True)
+    copies = typed.groupBy(*typed.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    path = f"{stage_dir.rstrip('/')}/distinct_rows"
+    copies.write.mode("overwrite").parquet(path)
+    staged = spark.read.schema(copies.schema).parquet(path)
+    valid = F.col(DATE).isNotNull()
+    counts = staged.agg(
+        F.coalesce(F.sum("_copies"), F.lit(0)).alias("raw_rows"),
+        F.coalesce(F.sum(F.when(~valid, F.col("_copies"))), F.lit(0)).alias("invalid_date_rows"),
+        F.count_if(valid).alias("clean_rows"),
+    ).first()
+    raw_rows, invalid, n = int(counts["raw_rows"]), int(counts["invalid_date_rows"]), int(counts["clean_rows"])
+    report = spark.createDataFrame(
+        [(raw_rows, invalid, raw_rows - invalid - n, n)],
+        "raw_rows bigint, invalid_date_rows bigint, duplicate_rows bigint, clean_rows bigint",
+    )
+    return CleanStages(table=staged.where(valid).drop("_copies"), report=report, clean_rows=n)
+
+
 def clean_raw(raw: DataFrame, stage_dir: str | None = None) -> CleanStages:
     """Clean raw text rows (missing tokens already null) into the typed clean table.
 
@@ -66,32 +93,11 @@ def clean_raw(raw: DataFrame, stage_dir: str | None = None) -> CleanStages:
     from the raw text, and the report's counts come from it in one small
     aggregate.
     """
-    dated = parse_dates(raw)
     if stage_dir:
-        # Stage one row per distinct row with its number of copies; rows whose
-        # date did not parse are staged too (under a null date), so every count
-        # of the report comes from the staged data itself, exactly, even when
-        # tasks are retried.
-        typed_all = coerce_numeric(dated, flag_unreadable_cost=True)
-        copies = typed_all.groupBy(*typed_all.columns).agg(F.count(F.lit(1)).alias("_copies"))
-        path = f"{stage_dir.rstrip('/')}/distinct_rows"
-        copies.write.mode("overwrite").parquet(path)
-        spark = raw.sparkSession
-        staged = spark.read.parquet(path)
-        valid = F.col(DATE).isNotNull()
-        counts = staged.agg(
-            F.coalesce(F.sum("_copies"), F.lit(0)).alias("raw_rows"),
-            F.coalesce(F.sum(F.when(~valid, F.col("_copies"))), F.lit(0)).alias("invalid_date_rows"),
-            F.count_if(valid).alias("clean_rows"),
-        ).first()
-        raw_rows, invalid, n = int(counts["raw_rows"]), int(counts["invalid_date_rows"]), int(counts["clean_rows"])
-        report = spark.createDataFrame(
-            [(raw_rows, invalid, raw_rows - invalid - n, n)],
-            "raw_rows bigint, invalid_date_rows bigint, duplicate_rows bigint, clean_rows bigint",
-        )
-        distinct = staged.where(valid).drop("_copies")
-        table = repair_typed(distinct, unreadable_col=UNREADABLE_COST, row_bound=n).drop(UNREADABLE_COST)
-        return CleanStages(table=table, report=report, clean_rows=n)
+        staged = stage_distinct(raw, stage_dir)
+        table = repair_typed(staged.table, unreadable_col=UNREADABLE_COST, row_bound=staged.clean_rows).drop(UNREADABLE_COST)
+        return CleanStages(table=table, report=staged.report, clean_rows=staged.clean_rows)
+    dated = parse_dates(raw)
     typed = coerce_numeric(drop_invalid_dates(dated), flag_unreadable_cost=True)
     distinct = drop_exact_duplicates(typed)
     table = repair_typed(distinct, unreadable_col=UNREADABLE_COST).drop(UNREADABLE_COST)

@@ -19,15 +19,15 @@ from loadline.columns import DEMAND, SERIES_KEYS, USAGE_COLUMNS
 from loadline.functions import keyed
 from loadline.operators.audit import null_profile
 from loadline.operators.clean import coerce_numeric as coerce_numeric_op
-from loadline.operators.clean import drop_exact_duplicates, drop_invalid_dates
+from loadline.operators.clean import drop_invalid_dates
 from loadline.operators.clean import parse_dates as parse_dates_op
 from loadline.operators.features import history_features
 from loadline.operators.impute import impute_group_median
 from loadline.operators.ordering import first_rows, sort_series_order
-from loadline.plans.pipelines import CleanStages, audit_report, clean_raw, featurize
-from loadline.session import job_dir
+from loadline.plans.pipelines import CleanStages, audit_report, clean_raw, featurize, stage_distinct
+from loadline.session import table_job_dir
 from loadline.sources import read_clean_csv, read_raw_usage, table_path, write_clean_csv
-from loadline.sources.files import read_text, write_text
+from loadline.sources.files import write_text
 
 log = logging.getLogger(__name__)
 
@@ -71,7 +71,7 @@ def write_clean(stages: CleanStages, out_dir: str) -> int:
 
 def run_clean_job(spark: SparkSession, data_dir: str, job: str) -> CleanTable:
     """Clean ``usage_raw``, write it under the job's folder and reload it strictly."""
-    out_dir = job_dir(spark, job)
+    out_dir = table_job_dir(spark, job, data_dir)
     n = write_clean(clean_raw(_raw(spark, data_dir), stage_dir=f"{out_dir}/stage"), out_dir)
     return CleanTable(read_clean_csv(spark, f"{out_dir}/table"), n)
 
@@ -121,23 +121,20 @@ def reload_clean_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_clean_job(spark, data_dir, "reload_clean_usage").rows
 
 
+def _distinct(spark: SparkSession, data_dir: str, job: str) -> CleanStages:
+    """The raw file's distinct valid rows, staged, with the counts of what was dropped."""
+    return stage_distinct(_raw(spark, data_dir), f"{table_job_dir(spark, job, data_dir)}/stage")
+
+
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows in, rows dropped for their date, copies removed, rows out."""
-    out_dir = job_dir(spark, "cleaning_report")
-    write_clean(clean_raw(_raw(spark, data_dir), stage_dir=f"{out_dir}/stage"), out_dir)
-    rows = json.loads(read_text(spark, f"{out_dir}/report.json"))["rows"]
-    names = ("raw_rows", "invalid_date_rows", "duplicate_rows", "clean_rows")
-    return spark.createDataFrame([tuple(int(rows[c]) for c in names)], ", ".join(f"{c} bigint" for c in names))
+    return _distinct(spark, data_dir, "cleaning_report").report
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row and column counts of the raw file and of the clean table."""
-    raw = _raw(spark, data_dir)
-    clean = run_clean_job(spark, data_dir, "table_shape").rows
-    width = F.lit(len(USAGE_COLUMNS)).cast("int")
-    raw_n = raw.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit("raw").alias("stage"), "n_rows", width.alias("n_columns"))
-    clean_n = clean.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit("clean").alias("stage"), "n_rows", width.alias("n_columns"))
-    return raw_n.unionByName(clean_n)
+    """Row and column counts of the raw file and of the clean table; repairs drop no row."""
+    shape = lambda stage, rows: F.struct(F.lit(stage).alias("stage"), F.col(rows).alias("n_rows"), F.lit(len(USAGE_COLUMNS)).cast("int").alias("n_columns"))
+    return _distinct(spark, data_dir, "table_shape").report.select(F.inline(F.array(shape("raw", "raw_rows"), shape("clean", "clean_rows"))))
 
 
 def audit_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,12 +157,14 @@ def prepare_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five complete feature rows in series and date order."""
-    return first_rows(prepare_usage(spark, data_dir), sort_series_order(), 5)
+    clean = run_clean_job(spark, data_dir, "preview_features")
+    complete = featurize(clean.rows, row_bound=clean.n_rows).where(F.col("is_complete"))
+    return first_rows(complete, sort_series_order(), 5)
 
 
 def filled_demand_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each keyed row's filled (unclipped) demand with its seven-reading mean."""
-    typed = coerce_numeric_op(drop_invalid_dates(parse_dates_op(_raw(spark, data_dir))), flag_unreadable_cost=True)
-    imputed = impute_group_median(drop_exact_duplicates(typed))
-    feats = history_features(imputed, lags=(), rolling=(("rolling_mean_7", 7, True),))
+    rows = _distinct(spark, data_dir, "filled_demand_rolling")
+    imputed = impute_group_median(rows.table, row_bound=rows.clean_rows)
+    feats = history_features(imputed, row_bound=rows.clean_rows, lags=(), rolling=(("rolling_mean_7", 7, True),))
     return feats.where(keyed(SERIES_KEYS)).select(*SERIES_KEYS, "date", DEMAND, "rolling_mean_7")

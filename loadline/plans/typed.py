@@ -15,7 +15,7 @@ from loadline.operators import audit, bounds, clean, features, impute, split
 from loadline.operators.ordering import sort_series_order, with_positions
 from loadline.operators.quantiles import approx_quantiles
 from loadline.plans.pipelines import audit_report, clean_typed, featurize
-from loadline.session import job_dir
+from loadline.session import table_job_dir
 from loadline.sources import read_clean_csv, read_usage_typed, table_path, write_clean_csv
 
 
@@ -223,7 +223,7 @@ def audit_typed_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_typed_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export deduplicated, imputed, filled, repaired and clipped; written and read back."""
-    out_dir = job_dir(spark, "clean_typed_usage")
+    out_dir = table_job_dir(spark, "clean_typed_usage", data_dir)
     table = clean_typed(typed_usage(spark, data_dir), row_bound=typed_rows(spark, data_dir))
     write_clean_csv(table, f"{out_dir}/table", sort_series_order())
     return read_clean_csv(spark, f"{out_dir}/table")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+import zlib
 
 from pyspark.sql import SparkSession
 
@@ -30,3 +31,12 @@ def job_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
     """
     base = f"{shared_dir(spark)}/loadline/{job}"
     return f"{base}/run-{uuid.uuid4().hex}" if fresh else base
+
+
+def table_job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Folder for the tables that ``job`` keeps for the input in ``data_dir``.
+
+    Running the job again on the same input replaces them; other inputs have
+    folders of their own.
+    """
+    return f"{job_dir(spark, job)}/input-{zlib.crc32(data_dir.rstrip('/').encode()):08x}"

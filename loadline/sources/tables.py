@@ -94,7 +94,8 @@ def read_usage_typed(spark: SparkSession, path: str) -> DataFrame:
 def read_usage_feed(spark: SparkSession, path: str, tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
     """Load the arrival log: delivery metadata plus the eleven raw text columns.
 
-    The text columns get the missing-token rule of :func:`read_raw_usage`.
+    The text columns get the missing-token rule of :func:`read_raw_usage`; with no
+    ``tokens`` they stay as delivered.
     """
     df = spread_scan(spark.read.parquet(path))
     return feed_text_columns(df, tokens)
@@ -103,5 +104,5 @@ def read_usage_feed(spark: SparkSession, path: str, tokens: Sequence[str] = MISS
 def feed_text_columns(df: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
     """Apply the missing-token rule to an arrival-log frame (batch or stream)."""
     meta = [F.col(c) for c in FEED_META_COLUMNS]
-    text = [null_missing_tokens(F.col(c).cast("string"), tokens).alias(c) for c in USAGE_COLUMNS]
+    text = [(null_missing_tokens(F.col(c).cast("string"), tokens) if tokens else F.col(c).cast("string")).alias(c) for c in USAGE_COLUMNS]
     return df.select(*meta, *text)

@@ -8,21 +8,20 @@ replaces whole partitions idempotently), so a batch re-run after a failure
 neither loses nor repeats output, and a restarted query resumes after the last
 committed batch.
 
-Redelivery removal keeps a table of the records already emitted. A redelivery
-of a record is looked up among the records first seen at most ``horizon``
-before the micro-batch's earliest arrival (the log redelivers within 72 hours;
-the default allows a week); ``horizon=None`` looks at all of them.
+Redelivery removal keeps a table of the records already emitted and looks every
+delivery up among all of them, however long ago they came.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from loadline.columns import CLEAN_SCHEMA, DATE, FEED_SCHEMA, MEASURES, SERIES_KEYS, USAGE_COLUMNS
+from loadline.columns import CLEAN_SCHEMA, DATE, FEED_SCHEMA, MEASURES, MISSING_TOKENS, SERIES_KEYS, USAGE_COLUMNS
 from loadline.operators.audit import null_profile, series_with_gaps
 from loadline.operators.bounds import repair_availability
 from loadline.operators.clean import UNREADABLE_COST, coerce_numeric, drop_exact_duplicates, drop_invalid_dates, parse_dates
@@ -35,9 +34,6 @@ from loadline.sources.clean_csv import read_clean_csv, write_clean_csv
 from loadline.sources.tables import feed_text_columns
 from loadline.streaming.storage import path_exists, read_epochs_before, remove_own_path, write_epoch
 
-DEFAULT_HORIZON = timedelta(days=7)
-
-
 @dataclass(frozen=True)
 class StreamDirs:
     """Where one streaming job keeps its checkpoint, state and output."""
@@ -61,8 +57,8 @@ class StreamDirs:
         return f"{self.root}/staging"
 
 
-def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The arrival log as a stream, missing-value tokens already null.
+def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None, tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
+    """The arrival log as a stream, with missing-value ``tokens`` already null.
 
     ``source`` is a folder or glob of Parquet files; new files are picked up
     in the order they appear.
@@ -70,7 +66,7 @@ def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return feed_text_columns(reader.parquet(source))
+    return feed_text_columns(reader.parquet(source), tokens)
 
 
 def _run(stream: DataFrame, dirs: StreamDirs, handle, output_mode: str = "append") -> None:
@@ -84,41 +80,34 @@ def _run(stream: DataFrame, dirs: StreamDirs, handle, output_mode: str = "append
     query.awaitTermination()
 
 
-def new_first_deliveries(batch: DataFrame, seen: DataFrame | None, horizon: timedelta | None) -> DataFrame:
+def new_first_deliveries(batch: DataFrame, seen: DataFrame) -> DataFrame:
     """First deliveries in ``batch`` of records not emitted by earlier micro-batches."""
     firsts = first_deliveries(batch)
-    if seen is None:
-        return firsts
-    if horizon is not None:
-        earliest = batch.agg(F.min("arrived_at")).first()[0]
-        if earliest is None:
-            return firsts.limit(0)
-        seen = seen.where(F.col("arrived_at") >= F.lit(earliest - horizon))
     return firsts.join(seen.select("record_id"), "record_id", "left_anti")
 
 
-def _emit_first(spark: SparkSession, batch: DataFrame, epoch: int, dirs: StreamDirs, horizon) -> DataFrame:
+def _emit_first(spark: SparkSession, batch: DataFrame, epoch: int, dirs: StreamDirs) -> DataFrame:
     """Record this micro-batch's new first deliveries in the seen table and return them."""
-    fresh = new_first_deliveries(batch, read_epochs_before(spark, dirs.seen, epoch), horizon)
+    fresh = new_first_deliveries(batch, read_epochs_before(spark, dirs.seen, epoch, FEED_SCHEMA))
     write_epoch(fresh, dirs.seen, epoch)
-    return spark.read.parquet(f"{dirs.seen}/_epoch={epoch}")
+    return spark.read.schema(FEED_SCHEMA).parquet(f"{dirs.seen}/_epoch={epoch}")
 
 
 def _read_output(spark: SparkSession, table: str, schema) -> DataFrame:
     if not path_exists(spark, table):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(table).drop("_epoch")
+    return spark.read.schema(schema).parquet(table).drop("_epoch")
 
 
 def stream_first_deliveries(
-    spark: SparkSession, source: str, dirs: StreamDirs, horizon: timedelta | None = DEFAULT_HORIZON, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, dirs: StreamDirs, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Emit each record once, at its first delivery; returns everything emitted so far."""
+    """Emit each record once, at its first delivery; returns everything emitted so far, text as delivered."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        _emit_first(spark, batch, epoch, dirs, horizon)
+        _emit_first(spark, batch, epoch, dirs)
 
-    _run(feed_stream(spark, source, max_files_per_trigger), dirs, handle)
+    _run(feed_stream(spark, source, max_files_per_trigger, tokens=()), dirs, handle)
     return _read_output(spark, dirs.seen, FEED_SCHEMA).select(*FEED_COLUMNS)
 
 
@@ -139,12 +128,12 @@ CLEAN_FEED_SCHEMA = "record_id bigint, arrived_at timestamp_ntz, date timestamp_
 
 
 def stream_clean_readings(
-    spark: SparkSession, source: str, dirs: StreamDirs, horizon: timedelta | None = DEFAULT_HORIZON, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, dirs: StreamDirs, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Append each record's cleaned first delivery to the output as it arrives."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        fresh = _emit_first(spark, batch, epoch, dirs, horizon)
+        fresh = _emit_first(spark, batch, epoch, dirs)
         write_epoch(clean_reading_rows(fresh), dirs.output, epoch)
 
     _run(feed_stream(spark, source, max_files_per_trigger), dirs, handle)
@@ -167,21 +156,21 @@ def merge_latest(spark: SparkSession, candidates: DataFrame, dirs: StreamDirs, e
     Only the day partitions the batch touches are read and rewritten. The
     merged partitions are staged first (the table cannot be read while it is
     overwritten) and the stage, made by this call, is removed afterwards.
-    Merging the same batch twice leaves the table unchanged.
+    A batch stopped after its stage was finished is replayed from it, since the table
+    may then lack a day that was being replaced. Merging a batch twice changes nothing.
     """
-    table = dirs.output
-    cand = candidates.withColumn("_day", F.to_date(DATE))
-    if path_exists(spark, table):
-        # Distinct reading days of one batch: bounded by the calendar span of the log.
-        days = F.broadcast(cand.select("_day").distinct())
-        current = spark.read.parquet(table).join(days, "_day", "left_semi")
-        merged = newest_per_key(current.drop("_day").unionByName(cand.drop("_day")))
-    else:
-        merged = newest_per_key(cand.drop("_day"))
-    stage = f"{dirs.staging}/_epoch={epoch}"
-    merged.withColumn("_day", F.to_date(DATE)).write.mode("overwrite").parquet(stage)
+    table, stage = dirs.output, f"{dirs.staging}/_epoch={epoch}"
+    if not path_exists(spark, f"{stage}/_SUCCESS"):
+        cand = candidates.withColumn("_day", F.to_date(DATE))
+        if path_exists(spark, table):
+            # Distinct reading days of one batch: bounded by the calendar span of the log.
+            days = F.broadcast(cand.select("_day").distinct())
+            current = spark.read.schema(cand.schema).parquet(table).join(days, "_day", "left_semi")
+            cand = current.unionByName(cand)
+        newest_per_key(cand).withColumn("_day", F.to_date(DATE)).repartition("_day").write.mode("overwrite").parquet(stage)
+    staged = T.StructType([*candidates.select(*LATEST_COLUMNS).schema, T.StructField("_day", T.DateType())])
     (
-        spark.read.parquet(stage)
+        spark.read.schema(staged).parquet(stage)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("_day")
@@ -191,12 +180,12 @@ def merge_latest(spark: SparkSession, candidates: DataFrame, dirs: StreamDirs, e
 
 
 def stream_latest_readings(
-    spark: SparkSession, source: str, dirs: StreamDirs, horizon: timedelta | None = DEFAULT_HORIZON, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, dirs: StreamDirs, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Keep a table of the newest reading per region, service and date; returns it."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        fresh = _emit_first(spark, batch, epoch, dirs, horizon)
+        fresh = _emit_first(spark, batch, epoch, dirs)
         cand = latest_readings(reading_key_columns(fresh))
         merge_latest(spark, cand, dirs, epoch)
         # The seen table is written before the merge; a failed merge is redone on replay.
@@ -254,11 +243,10 @@ def stream_incremental_clean(
     def handle(batch: DataFrame, epoch: int) -> None:
         lines = batch.select(*USAGE_COLUMNS)
         fresh = drop_exact_duplicates(coerce_numeric(drop_invalid_dates(parse_dates(lines)), flag_unreadable_cost=True))
-        earlier = read_epochs_before(spark, dirs.seen, epoch)
-        if earlier is not None:
-            fresh = fresh.subtract(earlier.drop("_epoch"))
+        rows = fresh.schema
+        fresh = fresh.subtract(read_epochs_before(spark, dirs.seen, epoch, rows))
         write_epoch(fresh, dirs.seen, epoch)
-        staged = spark.read.parquet(dirs.seen)
+        staged = spark.read.schema(T.StructType([*rows, T.StructField("_epoch", T.LongType())])).parquet(dirs.seen)
         staged = staged.where(F.col("_epoch") <= epoch).drop("_epoch")
         n = staged.count()
         table = repair_typed(staged, unreadable_col=UNREADABLE_COST, row_bound=n).drop(UNREADABLE_COST)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StructField, StructType
 
 from loadline.sources.files import path_exists, remove_own_path
 
@@ -18,9 +19,9 @@ def write_epoch(df: DataFrame, table: str, epoch: int) -> None:
     df.write.mode("overwrite").parquet(f"{table}/_epoch={epoch}")
 
 
-def read_epochs_before(spark: SparkSession, table: str, epoch: int) -> DataFrame | None:
-    """Rows of ``table`` written by micro-batches before ``epoch`` (None if there are none)."""
+def read_epochs_before(spark: SparkSession, table: str, epoch: int, schema: StructType) -> DataFrame:
+    """Rows of ``table`` written by micro-batches before ``epoch``; none if it holds no file yet."""
     if not path_exists(spark, table):
-        return None
-    df = spark.read.parquet(table)
-    return df.where(df["_epoch"] < epoch)
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(StructType([*schema, StructField("_epoch", LongType())])).parquet(table)
+    return df.where(df["_epoch"] < epoch).drop("_epoch")

@@ -61,7 +61,7 @@ def batch_feed(spark):
 
 def test_stream_dedup_matches_batch(spark, landed, tmp_path):
     got = _run_twice(spark, landed, tmp_path, feed.stream_first_deliveries)
-    assert_same_rows(got.toPandas(), first_deliveries(batch_feed(spark)).toPandas(), "dedup")
+    assert_same_rows(got.toPandas(), first_deliveries(read_usage_feed(spark, table_path(str(data_root() / "odd"), "usage_feed"), tokens=())).toPandas(), "dedup")
 
 
 def test_stream_clean_matches_batch(spark, landed, tmp_path):
