@@ -24,6 +24,9 @@ from loadline.llm.repeats import WINDOW, anchored_strings, first_owners
 #: Text of one block; blocks for each partition, which even out their sizes.
 BLOCK_BYTES, BLOCKS_EACH = 8 << 20, 4
 
+#: Bytes of strings compared at once.
+COMPARED_BYTES = 1 << 18
+
 #: Bytes of an anchor's hash that tell it from others in the first exchange.
 SHORT = 5
 
@@ -165,9 +168,13 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
         _, group, members = np.unique(joined["anchor"][example], return_inverse=True, return_counts=True)
         several = np.flatnonzero(members[group] > 1)
         runs = [np.column_stack([x := np.flatnonzero(members[group] == 1), np.zeros_like(x), joined["sizes"][example[x]].astype(np.int64) - WINDOW + 1, owner[x]])]
-        if len(several):
-            strings = [text[ends[i] - joined["sizes"][i] : ends[i]] for i in example[several].tolist()]
-            for number, owners in zip(several.tolist(), first_owners(strings, owner[several]), strict=True):
+        # Windows with different anchors differ, so strings are compared a few anchors at a time.
+        several = several[np.argsort(group[several], kind="stable")]
+        first = np.flatnonzero(np.diff(group[several], prepend=-1))
+        share = np.cumsum(joined["sizes"][example[several]], dtype=np.int64)[first] // COMPARED_BYTES
+        for own in np.split(several, first[1:][np.diff(share) > 0]) if len(several) else []:
+            strings = [text[ends[i] - joined["sizes"][i] : ends[i]] for i in example[own].tolist()]
+            for number, owners in zip(own.tolist(), first_owners(strings, owner[own]), strict=True):
                 start = np.flatnonzero(np.diff(owners, prepend=-owners[:1] - 1))
                 runs.append(np.column_stack([np.full(len(start), number), start, np.diff(start, append=len(owners)), owners[start]]))
         runs = np.concatenate(runs)
