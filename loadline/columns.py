@@ -88,6 +88,10 @@ IQR_K = 1.5
 #: Quantile of the reading dates that separates train from test.
 SPLIT_QUANTILE = 0.8
 
+#: Layouts of a reading's date in the usage tables, and those that files may use besides.
+DATE_LAYOUTS = ("yyyy-M-d", "yyyy-M-d HH:mm:ss")
+FILE_DATE_LAYOUTS = (*DATE_LAYOUTS, "MM/dd/yyyy", "yyyy-MM-dd'T'HH:mm:ss")
+
 #: Text layout of timestamps in the written clean table.
 CLEAN_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 

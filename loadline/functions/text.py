@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loadline.columns import MISSING_TOKENS
+from loadline.columns import DATE_LAYOUTS, MISSING_TOKENS
 
 #: A plain decimal number: optional sign, digits with an optional point and
 #: fraction (or a bare fraction), optional exponent. Nothing else, no spaces.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-#: A calendar day ``yyyy-M-d`` (month and day with one or two digits),
-#: optionally followed by one space and ``HH:mm:ss``.
-DAY_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})( ([0-9]{2}):([0-9]{2}):([0-9]{2}))?\z"
+#: Digits that each field of a date layout takes.
+LAYOUT_FIELDS = {"yyyy": "[0-9]{4}", "M": "[0-9]{1,2}", "MM": "[0-9]{2}", "d": "[0-9]{1,2}", "dd": "[0-9]{2}", "HH": "[0-9]{2}", "mm": "[0-9]{2}", "ss": "[0-9]{2}"}
 
 
 def null_missing_tokens(c: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
@@ -47,20 +47,21 @@ def decimal_text_to_double(c: Column) -> Column:
     return F.when(F.translate(c, _DECIMAL_CHARS, "") == F.lit(""), c.try_cast("double"))
 
 
-def parse_day_timestamp(c: Column) -> Column:
-    """Parse ``yyyy-M-d[ HH:mm:ss]`` text into a zone-less timestamp.
+def parse_day_timestamp(c: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
+    """Parse text in one of ``layouts`` into a zone-less timestamp.
 
-    The whole value must match; the day and time must exist (no 2024-02-30,
-    no second 60). Anything else, leading or trailing spaces included, gives
-    null. The wall-clock time is kept as written: no time-zone shift.
+    A layout is made of the fields in :data:`LAYOUT_FIELDS`, parted by other characters;
+    letters among these stand in single quotes. The whole value must match; the day and
+    time must exist (no 2024-02-30, no second 60). Anything else, leading or trailing
+    spaces included, gives null. The wall-clock time is kept as written.
     """
-    parts = F.split(c, "[- :]")
+    return F.coalesce(*(_in_layout(c, layout) for layout in layouts))
 
-    def part(i: int) -> Column:
-        return F.coalesce(F.get(parts, i), F.lit("0")).try_cast("int")
 
-    second = part(5)
-    return F.when(
-        c.rlike(DAY_PATTERN) & (second < 60),
-        F.try_make_timestamp_ntz(part(0), part(1), part(2), part(3), part(4), second),
-    )
+def _in_layout(c: Column, layout: str) -> Column:
+    tokens = [m[0] for m in re.finditer(r"'[^']*'|([A-Za-z])\1*|.", layout)]
+    pattern = "".join(LAYOUT_FIELDS.get(t) or re.escape(t.strip("'")) for t in tokens)
+    fields = [t[0] for t in tokens if t in LAYOUT_FIELDS]
+    parts = F.split(c, "[^0-9]+")
+    year, month, day, hour, minute, second = (F.get(parts, fields.index(f)).try_cast("int") if f in fields else F.lit(0) for f in "yMdHms")
+    return F.when(c.rlike(f"^{pattern}\\z") & (second < 60), F.try_make_timestamp_ntz(year, month, day, hour, minute, second))

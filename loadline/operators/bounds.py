@@ -45,14 +45,14 @@ def repair_availability(df: DataFrame, col: str = AVAILABILITY) -> DataFrame:
 
 
 def iqr_fences(
-    df: DataFrame, cols: Sequence[str] = (DEMAND, CAPACITY), k: float = IQR_K, row_bound: int | None = None
+    df: DataFrame, cols: Sequence[str] = (DEMAND, CAPACITY), k: float = IQR_K
 ) -> DataFrame:
     """Global exact quartiles and Tukey fences, one row per column.
 
     ``lower = q1 - k * iqr`` and ``upper = q3 + k * iqr`` with no floor at
     zero; all null for a column with no value.
     """
-    q = exact_quantiles(df, cols, {"q1": 0.25, "q3": 0.75}, row_bound=row_bound)
+    q = exact_quantiles(df, cols, {"q1": 0.25, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
     return q.select(
         "column_name",
@@ -69,7 +69,6 @@ def winsorize_iqr(
     cols: Sequence[str] = (DEMAND, CAPACITY),
     fences: DataFrame | None = None,
     k: float = IQR_K,
-    row_bound: int | None = None,
 ) -> DataFrame:
     """Clip each column to its own fences; nothing is removed.
 
@@ -77,7 +76,7 @@ def winsorize_iqr(
     as the training period; by default they come from ``df`` itself. A column
     without fences (no values) is left unchanged.
     """
-    f = fences if fences is not None else iqr_fences(df, cols, k, row_bound)
+    f = fences if fences is not None else iqr_fences(df, cols, k)
     one_row = f.agg(
         *[F.max(F.when(F.col("column_name") == c, F.col("lower"))).alias(f"_lo_{i}") for i, c in enumerate(cols)],
         *[F.max(F.when(F.col("column_name") == c, F.col("upper"))).alias(f"_hi_{i}") for i, c in enumerate(cols)],

@@ -7,16 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadline.columns import COST, DATE, MEASURES
+from loadline.columns import COST, DATE, DATE_LAYOUTS, MEASURES
 from loadline.functions import decimal_text_to_double, is_decimal_text, parse_day_timestamp
 
 #: Flag column carried from coercion to the cost fill: the cost was text but no number.
 UNREADABLE_COST = "_cost_unreadable"
 
 
-def parse_dates(df: DataFrame, col: str = DATE) -> DataFrame:
-    """Turn ``yyyy-M-d[ HH:mm:ss]`` text into a zone-less timestamp; anything else is null."""
-    return df.withColumn(col, parse_day_timestamp(F.col(col)))
+def parse_dates(df: DataFrame, col: str = DATE, layouts: Sequence[str] = DATE_LAYOUTS) -> DataFrame:
+    """Turn text in one of ``layouts`` into a zone-less timestamp; anything else is null."""
+    return df.withColumn(col, parse_day_timestamp(F.col(col), layouts))
 
 
 def drop_invalid_dates(df: DataFrame, col: str = DATE) -> DataFrame:

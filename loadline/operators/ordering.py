@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadline.columns import DATE, MEASURES, SERIES_KEYS
-from loadline.session import job_dir
+from loadline.storage import staged
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
@@ -18,39 +18,18 @@ def sort_series_order() -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in (*SERIES_KEYS, DATE, *MEASURES)]
 
 
-def _range_partitions(spark) -> int:
-    """The larger of the shuffle partition count and adaptive execution's initial count.
-
-    Adaptive execution may not coalesce these partitions (the positions depend
-    on them), so the count must already suit the data: large clusters set one
-    of these two settings to thousands.
-    """
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return max(shuffle, int(initial)) if initial else shuffle
-
-
 def with_positions(df: DataFrame, order: Sequence[Column], num_partitions: int | None = None, name: str = "position") -> DataFrame:
     """Add ``name``: each row's 1-based place in ``order`` over the whole frame.
 
-    Rows are range-partitioned into ``num_partitions`` sorted partitions
-    (partition count fixed, so adaptive execution keeps it); a per-partition
-    count - at most ``num_partitions`` rows, broadcast - gives each partition
-    its starting offset, and the in-partition ordinal completes the position.
-    No task ever holds more than one range partition.
+    Rows are range-partitioned and sorted, into ``num_partitions`` parts or as many
+    as their size asks for. The count of each part (one small row a part, broadcast)
+    gives the next ones their starting offset, and a row's place in its part
+    completes the position. No task ever holds more than one part.
     """
-    spark = df.sparkSession
-    n = num_partitions or _range_partitions(spark)
-    ranged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-    )
+    parts = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
+    ranged = parts.sortWithinPartitions(*order).withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
     # Range boundaries are sampled anew each time a plan runs, so counts and rows must come from one written copy.
-    path = job_dir(spark, "positions", fresh=True)
-    ranged.write.parquet(path)
-    ranged = spark.read.schema(ranged.schema).parquet(path)
+    ranged = staged(ranged, "positions")
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))

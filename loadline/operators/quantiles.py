@@ -2,58 +2,31 @@
 
 Spark's exact ``percentile`` aggregate keeps every distinct value of a group in
 one hash map and merges a global quantile on a single task, so memory grows
-with the data. :func:`exact_quantiles` computes the same linearly
-interpolated quantile with bounded per-task memory.
+with the data. :func:`exact_quantiles` finds the same linearly interpolated
+quantile in two steps of counting, the same for every input:
 
-A scalar check first finds the largest group. When no group holds more than
-``small_group_rows`` values, each group's values are sorted whole in one
-aggregate: one pass, memory per group bounded by that check.
+1. Equal values are counted together, before the shuffle. Rounding a value to
+   single precision keeps the order, so the rounded values with their counts tell
+   which of them holds each wanted rank.
+2. Only the values that round to those are ordered exactly.
 
-Otherwise the ranks ``floor(h)`` and ``floor(h) + 1`` (``h = p * (n - 1)``)
-are bracketed by value ranges that shrink round by round:
-
-1. Round 0 builds a KLL sketch of each group (Spark's ``kll_sketch_agg``)
-   and reads from it a range ``[lo, hi]`` that holds both ranks with a wide
-   margin. Sketches are merged in two levels - per group and partition salt,
-   then per group - so no task receives one sketch per input partition.
-2. Each further round counts, per group and quantile, the values below the
-   range and sketches only the values inside it, which narrows the range by
-   a factor of about a hundred. The number of rounds is fixed up front from
-   the size of the largest group.
-3. The final pass folds values below the range into one count and values
-   inside it into ``(value, multiplicity)`` pairs, both with map-side partial
-   aggregation, so a hot value or a hot group collapses before the shuffle;
-   a running count over the few remaining values picks the two ranks.
-
-Sketch error is probabilistic; if a range ever missed its rank, the job fails
-loudly rather than return a wrong value.
+Each window runs over counts, not rows: of a group's rounded values in the first step
+and of the values behind one rounded value in the second. A hot value or a hot group
+collapses before either.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadline.operators.joins import null_safe_join, salted_left_join
-
-#: Groups up to this many values are ranked whole, in a single pass.
-SMALL_GROUP_ROWS = 1_000_000
-
-#: KLL sketch size parameter for the bracketing rounds.
-DEFAULT_SKETCH_K = 4000
+from loadline.operators.joins import null_safe_join
 
 #: Salt buckets of the first sketch merge level.
 SKETCH_SALTS = 1024
 
-#: Range half-width, in multiples of the sketch's normalized rank error.
-_MARGIN = 4.0
-
-#: Most bracketing rounds ever run (each is one pass over the values).
-_MAX_ROUNDS = 8
-
 _COL = "column_name"
 
 
@@ -83,21 +56,6 @@ def _ranks(p: float, n: Column) -> tuple[Column, Column, Column]:
     return k0, F.least(k0 + 1, n - 1), h - F.floor(h)
 
 
-def _largest_group(long: DataFrame, keys: Sequence[str]) -> int:
-    row = long.groupBy(*keys).agg(F.count("v").alias("c")).agg(F.max("c")).first()
-    return int(row[0] or 0)
-
-
-def _sorted_whole(long: DataFrame, keys: Sequence[str], names: Sequence[str], ps: Sequence[float]) -> DataFrame:
-    """Quantiles of groups known to be small: sort each group's values in one aggregate."""
-    agg = long.groupBy(*keys).agg(F.count("v").alias("n"), F.sort_array(F.collect_list("v")).alias("_vals"))
-    outs = []
-    for name, p in zip(names, ps):
-        k0, k1, frac = _ranks(p, F.col("n"))
-        outs.append(_interpolate(F.get("_vals", k0), F.get("_vals", k1), frac).alias(name))
-    return agg.select(*keys, "n", *outs)
-
-
 def _two_level_sketch(df: DataFrame, keys: Sequence[str], value: Column, k: int, counts: dict[str, Column]) -> DataFrame:
     """Per group of ``keys``: summed ``counts`` and a merged KLL sketch of ``value``.
 
@@ -116,48 +74,7 @@ def _quantile_at(sketch: Column, rank: float) -> Column:
     return F.kll_sketch_get_quantile_double(sketch, F.lit(rank))
 
 
-def _grid(sketch: Column, points: int) -> Column:
-    """Sketch quantiles at ranks ``0, 1/points, ..., 1`` (the sketch takes constant ranks only)."""
-    return F.kll_sketch_get_quantile_double(sketch, F.array(*[F.lit(i / points) for i in range(points + 1)]))
-
-
-def _narrow(state: DataFrame, below: Column, inside: Column, delta: float, small: int, points: int) -> DataFrame:
-    """New ranges from a sketch of the values inside the current one.
-
-    ``state`` has ``k0``, ``k1``, ``lo``, ``hi`` and the round's sketch ``_sk``
-    with counts ``below`` and ``inside``. The new bounds are grid quantiles
-    at least ``delta`` (in rank) outside the two target ranks; ranges already
-    small enough, or whose margin would reach past the current range, keep
-    their current bound.
-    """
-    t0 = (F.col("k0") - below) / inside - F.lit(delta)
-    t1 = (F.col("k1") - below + 1) / inside + F.lit(delta)
-    refine = inside > F.lit(small)
-    grid = F.col("_grid")
-    lo = F.when(refine & (t0 > 0), F.get(grid, F.floor(t0 * points).cast("int"))).otherwise(F.col("lo"))
-    hi = F.when(refine & (t1 < 1), F.get(grid, F.ceil(t1 * points).cast("int"))).otherwise(F.col("hi"))
-    return state.withColumn("_grid", _grid(F.col("_sk"), points)).withColumn("lo", lo).withColumn("hi", hi).drop("_grid")
-
-
-def _rounds_needed(largest: int, small: int, delta: float) -> int:
-    shrink = min(0.9, 2.5 * delta)
-    rounds = 1
-    size = largest * shrink
-    while size > small and rounds < _MAX_ROUNDS:
-        size *= shrink
-        rounds += 1
-    return rounds
-
-
-def exact_quantiles(
-    df: DataFrame,
-    columns: Sequence[str],
-    probs: Mapping[str, float],
-    group_cols: Sequence[str] = (),
-    sketch_k: int = DEFAULT_SKETCH_K,
-    small_group_rows: int = SMALL_GROUP_ROWS,
-    row_bound: int | None = None,
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Mapping[str, float], group_cols: Sequence[str] = ()) -> DataFrame:
     """Exact linearly interpolated quantiles of ``columns``, per group.
 
     Returns one row per group present in ``df`` and value column, with the
@@ -165,80 +82,28 @@ def exact_quantiles(
     column per entry of ``probs`` (output name to probability). With the ``n``
     sorted values ``v``, the ``p``-quantile is ``v[k] + (h - k) * (v[k+1] - v[k])``
     for ``h = p * (n - 1)`` and ``k = floor(h)``; null when ``n`` is 0. Null
-    values are ignored. ``row_bound``, a known upper bound on the rows of
-    ``df``, lets small inputs skip the size check.
+    values are ignored; a null group key is a group.
     """
-    names = list(probs)
-    ps = [float(probs[n]) for n in names]
     keys = [*group_cols, _COL]
-    long = _long_values(df, group_cols, columns)
-    known_small = row_bound is not None and row_bound <= small_group_rows
-    largest = 0 if known_small else _largest_group(long, keys)
-    if known_small or largest <= small_group_rows:
-        return _sorted_whole(long, keys, names, ps)
-
-    eps = kll_rank_error(sketch_k)
-    delta = _MARGIN * eps
-    points = max(4, math.ceil(1 / eps))
-    rounds = _rounds_needed(largest, small_group_rows, delta)
-    values = long.where(F.col("v").isNotNull())
-
-    # Round 0: one sketch per group serves every probability.
-    base = _two_level_sketch(values, keys, F.col("v"), sketch_k, {"n": F.count(F.lit(1))})
-    per_prob = []
-    for i, p in enumerate(ps):
-        k0, k1, frac = _ranks(p, F.col("n"))
-        per_prob.append(F.struct(F.lit(i).alias("qi"), k0.alias("k0"), k1.alias("k1"), frac.alias("frac")))
-    state = base.select(*keys, "n", "_sk", F.inline(F.array(*per_prob)))
-    state = state.withColumn("lo", F.lit(None).cast("double")).withColumn("hi", F.lit(None).cast("double"))
-    state = _narrow(state, F.lit(0), F.col("n"), delta, small_group_rows, points).drop("_sk")
-    slots = [*keys, "qi"]
-
-    def attach(st: DataFrame) -> DataFrame:
-        # Without grouping the state is one row per value column and probability: a proven bound.
-        if not group_cols:
-            return values.join(F.broadcast(st), keys)
-        # Every value has its group's state rows (a null key is a group too);
-        # salting spreads a hot group over many tasks.
-        return salted_left_join(values, st, keys, null_safe=True)
-
-    v, lo, hi = F.col("v"), F.col("lo"), F.col("hi")
-    is_below = lo.isNotNull() & (v < lo)
-    is_inside = (lo.isNull() | (v >= lo)) & (hi.isNull() | (v <= hi))
-    for _ in range(rounds - 1):
-        joined = attach(state)
-        counted = _two_level_sketch(
-            joined.where(is_below | is_inside),
-            slots,
-            F.when(is_inside, v),
-            sketch_k,
-            {"_below": F.count_if(is_below), "_inside": F.count_if(is_inside)},
-        )
-        state = null_safe_join(state, counted, slots, "left")
-        state = _narrow(state, F.col("_below"), F.col("_inside"), delta, small_group_rows, points).drop("_sk", "_below", "_inside")
-
-    # Final pass: values below the range fold into one null bucket that sorts first.
-    buckets = (
-        attach(state)
-        .where(is_below | is_inside)
-        .select(*slots, "k0", "k1", "frac", F.when(is_inside, v).alias("bv"))
-        .groupBy(*slots, "k0", "k1", "frac", "bv")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
-    w = Window.partitionBy(*slots).orderBy(F.col("bv").asc_nulls_first())
-    cum = F.sum("cnt").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = buckets.withColumn("_end", cum).withColumn("_start", F.col("_end") - F.col("cnt"))
-
-    def at(rank: Column) -> Column:
-        return F.max(F.when((F.col("_start") <= rank) & (rank < F.col("_end")), F.col("bv")))
-
-    picked = ranked.groupBy(*slots, "frac").agg(at(F.col("k0")).alias("v0"), at(F.col("k1")).alias("v1"))
-    q = _interpolate(F.col("v0"), F.col("v1"), F.col("frac"))
-    missed = F.col("v0").isNull() | F.col("v1").isNull()
-    q = F.when(missed, F.raise_error(F.lit("quantile range missed its rank")).cast("double")).otherwise(q)
-    pivoted = picked.groupBy(*keys).agg(*[F.max(F.when(F.col("qi") == i, q)).alias(names[i]) for i in range(len(ps))])
-    counts = long.groupBy(*keys).agg(F.count("v").alias("n"))
-    return null_safe_join(counts, pivoted, keys, "left").select(*keys, "n", *names)
+    ranks = {name: _ranks(float(p), F.col("n")) for name, p in probs.items()}
+    first, end = F.col("_end") - F.col("_count"), F.col("_end")
+    holds = lambda rank: (first <= rank) & (rank < end)
+
+    counts = _long_values(df, group_cols, columns).groupBy(*keys, "v").agg(F.count("v").alias("_count"))
+    counts = counts.withColumn("_near", F.col("v").cast("float"))
+    group = Window.partitionBy(*keys)
+    near = counts.groupBy(*keys, "_near").agg(F.sum("_count").alias("_count"))
+    near = near.select(*keys, "_near", "_count", F.sum("_count").over(group).alias("n"), F.sum("_count").over(group.orderBy("_near")).alias("_end"))
+    wanted = F.col("n") == 0
+    for low, high, _ in ranks.values():
+        wanted = wanted | holds(low) | holds(high)
+    near = near.where(wanted).select(*keys, "_near", "n", first.alias("_before"))
+
+    values = null_safe_join(counts, near, [*keys, "_near"])
+    values = values.withColumn("_end", F.col("_before") + F.sum("_count").over(Window.partitionBy(*keys, "_near").orderBy("v")))
+    at = lambda rank: F.max(F.when(holds(rank), F.col("v")))
+    picked = values.groupBy(*keys, "n").agg(*[at(rank).alias(f"_{i}_{name}") for name, (low, high, _) in ranks.items() for i, rank in enumerate((low, high))])
+    return picked.select(*keys, "n", *[_interpolate(F.col(f"_0_{name}"), F.col(f"_1_{name}"), part).alias(name) for name, (_, _, part) in ranks.items()])
 
 
 def approx_quantiles(

@@ -1,25 +1,13 @@
 """Ordered per-series computations that stay balanced under skew.
 
-Lags, rolling means and date steps look at neighbouring rows of one series. A
-plain window partitioned by the series key puts each series on one task, and
-rows with a null key all land in one more. That is fine while every series is
-modest, but a series holding a large share of all rows would make one task do
-that share of the work.
-
-:func:`over_series` therefore checks the size of the largest series first (one
-small aggregate) and then picks one of two plans:
-
-* **Direct** - every series fits in one task: a single window partitioned by
-  the series key.
-* **Positioned** - some series is too large: each row gets its exact position
-  in its series (daily counts plus a running total give each day's starting
-  position, a window over series-and-day ranks rows within the day), the
-  positions are cut into buckets of ``bucket_rows`` rows, and each bucket
-  carries a copy of the ``reach`` rows before it so that look-backs across the
-  cut stay exact. No task holds more than one bucket of any series.
-
-Rows with a null key form no series; they are spread over many tasks by a
-hash of the row and get null results.
+Lags, rolling means and date steps look at neighbouring rows of one series. A plain
+window partitioned by the series key would put each series on one task, however
+many rows it holds. :func:`over_series` gives the rows their positions in one order over
+all series and cuts these into buckets of equal size. Each bucket carries a copy of
+the ``reach`` rows before it, so that look-backs across the cut stay exact, and no task
+holds more than one bucket.
+
+Rows with a null key form no series; they are set aside and get null results.
 """
 
 from __future__ import annotations
@@ -31,12 +19,10 @@ from pyspark.sql import functions as F
 
 from loadline.columns import DATE, SERIES_KEYS, TIEBREAK
 from loadline.functions import keyed
+from loadline.operators.ordering import with_positions
 
-#: Largest series handled by one window task before positions are bucketed.
-DEFAULT_BUCKET_ROWS = 2_000_000
-
-#: Spread of null-key rows, which form no series, over window tasks.
-UNKEYED_SPREAD = 1024
+#: Rows in a bucket.
+DEFAULT_BUCKET_ROWS = 1_000_000
 
 
 def series_order(date: str = DATE, tiebreak: Sequence[str] = TIEBREAK) -> list[Column]:
@@ -44,12 +30,6 @@ def series_order(date: str = DATE, tiebreak: Sequence[str] = TIEBREAK) -> list[C
     return [F.col(date).asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in tiebreak]]
 
 
-def largest_series(df: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> int:
-    """Row count of the largest keyed series (0 for none): one scalar to the driver."""
-    row = df.where(keyed(keys)).groupBy(*keys).count().agg(F.max("count")).first()
-    return int(row[0] or 0)
-
-
 def over_series(
     df: DataFrame,
     build: Callable[[WindowSpec], dict[str, Column]],
@@ -58,7 +38,6 @@ def over_series(
     reach: int = 7,
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
     date: str = DATE,
-    row_bound: int | None = None,
 ) -> DataFrame:
     """Add the columns ``build(w)`` computes over each series' rows in order.
 
@@ -66,47 +45,14 @@ def over_series(
     (default :func:`series_order`) and returns output names mapped to window
     expressions that look back at most ``reach`` rows. Results are null on
     rows with a null key. The output has the input columns, then the new ones.
-    ``row_bound``, a known upper bound on the rows of ``df``, lets small
-    inputs skip the size check.
     """
     order = list(order) if order is not None else series_order(date)
-    is_keyed = keyed(keys)
-    cols = list(df.columns)
-    # Copies of one unkeyed row also differ by input partition, so they spread too.
-    spread = F.when(is_keyed, F.lit(0)).otherwise(
-        F.pmod(F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in cols]), F.lit(UNKEYED_SPREAD))
-    )
-    base = df.withColumn("_spread", spread)
-
-    known_small = row_bound is not None and row_bound <= bucket_rows
-    if known_small or largest_series(df, keys) <= bucket_rows:
-        w = Window.partitionBy(*keys, "_spread").orderBy(*order)
-        exprs = build(w)
-        out = base.withColumns({n: F.when(is_keyed, e) for n, e in exprs.items()})
-        return out.select(*cols, *exprs)
-
-    day = base.withColumn("_day", F.to_date(F.col(date)))
-    daily = day.where(is_keyed).groupBy(*keys, "_day").agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    daily = daily.select(*keys, "_day", F.lit(0).alias("_spread"), F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_start"))
-    # Null keys never match, so unkeyed rows get no position.
-    positioned = day.join(daily, [*keys, "_spread", "_day"], "left")
-    in_day = Window.partitionBy(*keys, "_spread", "_day").orderBy(*order)
-    positioned = positioned.withColumn("_pos", F.col("_start") + F.row_number().over(in_day) - 1)
-
-    # A bucket must hold at least the look-back, so the carried rows all come
-    # from the bucket just before.
-    rows_per_bucket = max(bucket_rows, reach)
-    size = F.lit(rows_per_bucket)
-    carried = F.col("_pos").isNotNull() & (F.pmod(F.col("_pos"), size) >= F.lit(rows_per_bucket - reach))
-    copies = positioned.withColumn(
-        "_copy", F.explode(F.when(carried, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
-    )
-    copies = copies.withColumn(
-        "_bucket",
-        F.when(is_keyed, F.floor(F.col("_pos") / size) + F.col("_copy")).otherwise(F.col("_spread")),
-    )
-    w = Window.partitionBy(*keys, "_spread", "_bucket").orderBy("_pos")
-    exprs = build(w)
-    out = copies.withColumns({n: F.when(is_keyed, e) for n, e in exprs.items()}).where(F.col("_copy") == 0)
-    return out.select(*cols, *exprs)
+    placed = with_positions(df.where(keyed(keys)), [*map(F.col, keys), *order], name="_place")
+    # A bucket holds at least the look-back, so the carried rows all come from the bucket just before.
+    size = max(bucket_rows, reach)
+    carried = F.pmod("_place", F.lit(size)) >= size - reach
+    copies = placed.withColumn("_copy", F.explode(F.when(carried, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
+    copies = copies.withColumn("_bucket", F.floor(F.col("_place") / size) + F.col("_copy"))
+    exprs = build(Window.partitionBy("_bucket", *keys).orderBy("_place"))
+    found = copies.withColumns(exprs).where(F.col("_copy") == 0).select(*df.columns, *exprs)
+    return found.unionByName(df.where(~keyed(keys)), allowMissingColumns=True)

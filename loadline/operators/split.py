@@ -10,14 +10,14 @@ from loadline.functions import micros_to_timestamp, timestamp_to_micros
 from loadline.operators.quantiles import approx_quantiles, exact_quantiles
 
 
-def date_quantile(df: DataFrame, q: float = SPLIT_QUANTILE, date: str = DATE, row_bound: int | None = None) -> DataFrame:
+def date_quantile(df: DataFrame, q: float = SPLIT_QUANTILE, date: str = DATE) -> DataFrame:
     """One row, ``cutoff``: the interpolated ``q``-quantile of ``date`` over all rows.
 
     Every row counts (repeats and null keys too), so this is a quantile over
     rows, not distinct dates, and it may fall within a day.
     """
     micros = df.select(timestamp_to_micros(F.col(date)).cast("double").alias("_us"))
-    cut = exact_quantiles(micros, ["_us"], {"_q": q}, row_bound=row_bound)
+    cut = exact_quantiles(micros, ["_us"], {"_q": q})
     return cut.select(micros_to_timestamp(F.col("_q")).alias("cutoff"))
 
 
@@ -29,14 +29,14 @@ def approx_date_quantile(df: DataFrame, q: float = SPLIT_QUANTILE, date: str = D
 
 
 def time_split(
-    df: DataFrame, cutoff: DataFrame | None = None, date: str = DATE, q: float = SPLIT_QUANTILE, row_bound: int | None = None
+    df: DataFrame, cutoff: DataFrame | None = None, date: str = DATE, q: float = SPLIT_QUANTILE
 ) -> DataFrame:
     """Add ``split``: ``'train'`` for dates on or before the cutoff, else ``'test'``.
 
     ``cutoff`` is a one-row frame from :func:`date_quantile`, by default over
     ``df`` itself. A one-row frame is broadcast at any scale.
     """
-    cut = cutoff if cutoff is not None else date_quantile(df, q, date, row_bound)
+    cut = cutoff if cutoff is not None else date_quantile(df, q, date)
     joined = df.crossJoin(F.broadcast(cut.select(F.col("cutoff").alias("_cutoff"))))
     label = F.when(F.col(date) <= F.col("_cutoff"), F.lit("train")).otherwise(F.lit("test"))
     return joined.withColumn("split", label).drop("_cutoff")

@@ -1,6 +1,7 @@
 """Every job by name: ``JOBS[name](spark, data_dir) -> DataFrame``.
 
-``data_dir`` is a folder holding the usage tables as ``<table>.parquet``.
+``data_dir`` is a folder holding the usage tables as ``<table>.parquet``; the raw
+table may be ``usage_raw.csv`` instead.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadline.plans import feed, raw, typed
+from loadline.plans import feed, raw, series, typed
 from loadline.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -31,6 +32,11 @@ JOBS: dict[str, Job] = {
     "prepare_usage": raw.prepare_usage,
     "preview_features": raw.preview_features,
     "filled_demand_rolling": raw.filled_demand_rolling,
+    "clean_csv_usage": raw.clean_csv_usage,
+    "quarantine_usage": raw.quarantine_usage,
+    "daily_usage_panel": series.daily_usage_panel,
+    "monthly_capacity_report": series.monthly_capacity_report,
+    "backtest_demand_forecast": series.backtest_demand_forecast,
     "drop_exact_duplicates": typed.drop_exact_duplicates,
     "series_medians": typed.series_medians,
     "approx_series_medians": typed.approx_series_medians,

@@ -6,12 +6,13 @@ Each stage is a function of DataFrames; the job functions in
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadline.columns import CAPACITY, DATE, DEMAND, SERIES_KEYS, USAGE_COLUMNS
+from loadline.columns import CAPACITY, DATE, DATE_LAYOUTS, DEMAND, SERIES_KEYS, USAGE_COLUMNS
 from loadline.operators.audit import QUARTILES, series_with_gaps
 from loadline.operators.bounds import repair_availability, winsorize_iqr
 from loadline.operators.clean import (
@@ -25,6 +26,7 @@ from loadline.operators.features import calendar_features, completeness, history
 from loadline.operators.impute import fill_capacity, fill_cost, impute_group_median
 from loadline.operators.quantiles import exact_quantiles
 from loadline.operators.split import date_quantile, time_split
+from loadline.storage import staged
 
 REPORT_SCHEMA = "check string, column_name string, region string, service_type string, metric string, value double"
 
@@ -41,20 +43,20 @@ class CleanStages:
     clean_rows: int | None = None
 
 
-def repair_typed(df: DataFrame, unreadable_col: str | None = None, row_bound: int | None = None) -> DataFrame:
+def repair_typed(df: DataFrame, unreadable_col: str | None = None) -> DataFrame:
     """Median imputation, capacity and cost fills, availability repair and IQR clipping.
 
     Each statistic is computed over all rows reaching its step: medians over
     the deduplicated rows, fences over the filled and repaired ones. Capacity
     and cost are filled from imputed but unclipped demand; cost is never
-    clipped.
+    clipped. The filled rows are written once, for the fences and the result to read.
     """
-    imputed = impute_group_median(df, row_bound=row_bound)
+    imputed = impute_group_median(df)
     filled = fill_cost(fill_capacity(imputed), unreadable_col=unreadable_col)
-    return winsorize_iqr(repair_availability(filled), row_bound=row_bound)
+    return winsorize_iqr(staged(repair_availability(filled), "repaired"))
 
 
-def stage_distinct(raw: DataFrame, stage_dir: str) -> CleanStages:
+def stage_distinct(raw: DataFrame, stage_dir: str, layouts: Sequence[str] = DATE_LAYOUTS) -> CleanStages:
     """Write the distinct parsed rows with their copies, and count what was dropped.
 
     Rows whose date did not parse are staged too, under a null date, so every
@@ -62,13 +64,13 @@ def stage_distinct(raw: DataFrame, stage_dir: str) -> CleanStages:
     returned table holds the valid rows, not yet repaired.
     """
     spark = raw.sparkSession
-    typed = coerce_numeric(parse_dates(raw), flag_unreadable_cost=True)
+    typed = coerce_numeric(parse_dates(raw, layouts=layouts), flag_unreadable_cost=True)
     copies = typed.groupBy(*typed.columns).agg(F.count(F.lit(1)).alias("_copies"))
     path = f"{stage_dir.rstrip('/')}/distinct_rows"
     copies.write.mode("overwrite").parquet(path)
-    staged = spark.read.schema(copies.schema).parquet(path)
+    rows = spark.read.schema(copies.schema).parquet(path)
     valid = F.col(DATE).isNotNull()
-    counts = staged.agg(
+    counts = rows.agg(
         F.coalesce(F.sum("_copies"), F.lit(0)).alias("raw_rows"),
         F.coalesce(F.sum(F.when(~valid, F.col("_copies"))), F.lit(0)).alias("invalid_date_rows"),
         F.count_if(valid).alias("clean_rows"),
@@ -78,10 +80,10 @@ def stage_distinct(raw: DataFrame, stage_dir: str) -> CleanStages:
         [(raw_rows, invalid, raw_rows - invalid - n, n)],
         "raw_rows bigint, invalid_date_rows bigint, duplicate_rows bigint, clean_rows bigint",
     )
-    return CleanStages(table=staged.where(valid).drop("_copies"), report=report, clean_rows=n)
+    return CleanStages(table=rows.where(valid).drop("_copies"), report=report, clean_rows=n)
 
 
-def clean_raw(raw: DataFrame, stage_dir: str | None = None) -> CleanStages:
+def clean_raw(raw: DataFrame, stage_dir: str | None = None, layouts: Sequence[str] = DATE_LAYOUTS) -> CleanStages:
     """Clean raw text rows (missing tokens already null) into the typed clean table.
 
     Order: parse dates and drop the invalid ones, coerce the measures, remove
@@ -94,10 +96,10 @@ def clean_raw(raw: DataFrame, stage_dir: str | None = None) -> CleanStages:
     aggregate.
     """
     if stage_dir:
-        staged = stage_distinct(raw, stage_dir)
-        table = repair_typed(staged.table, unreadable_col=UNREADABLE_COST, row_bound=staged.clean_rows).drop(UNREADABLE_COST)
-        return CleanStages(table=table, report=staged.report, clean_rows=staged.clean_rows)
-    dated = parse_dates(raw)
+        distinct = stage_distinct(raw, stage_dir, layouts)
+        table = repair_typed(distinct.table, unreadable_col=UNREADABLE_COST).drop(UNREADABLE_COST)
+        return CleanStages(table=table, report=distinct.report, clean_rows=distinct.clean_rows)
+    dated = parse_dates(raw, layouts=layouts)
     typed = coerce_numeric(drop_invalid_dates(dated), flag_unreadable_cost=True)
     distinct = drop_exact_duplicates(typed)
     table = repair_typed(distinct, unreadable_col=UNREADABLE_COST).drop(UNREADABLE_COST)
@@ -115,12 +117,12 @@ def clean_raw(raw: DataFrame, stage_dir: str | None = None) -> CleanStages:
     return CleanStages(table=table, report=report)
 
 
-def clean_typed(df: DataFrame, row_bound: int | None = None) -> DataFrame:
+def clean_typed(df: DataFrame) -> DataFrame:
     """Clean an already typed table: remove exact copies, then :func:`repair_typed`."""
-    return repair_typed(drop_exact_duplicates(df), row_bound=row_bound)
+    return repair_typed(drop_exact_duplicates(df))
 
 
-def audit_report(df: DataFrame, n_columns: int = len(USAGE_COLUMNS), row_bound: int | None = None) -> DataFrame:
+def audit_report(df: DataFrame, n_columns: int = len(USAGE_COLUMNS)) -> DataFrame:
     """One long report table: shape, missing values, gap series and distributions.
 
     Rows are ``(check, column_name, region, service_type, metric, value)``
@@ -151,12 +153,12 @@ def audit_report(df: DataFrame, n_columns: int = len(USAGE_COLUMNS), row_bound:
         entries += [entry("distribution", c, m, F.col(f"_{m}_{c}")) for m in ("mean", "std", "min", "max")]
     summary = df.agg(*singles).select(F.inline(F.array(*entries)))
 
-    quart = exact_quantiles(df, measured, QUARTILES, row_bound=row_bound)
+    quart = exact_quantiles(df, measured, QUARTILES)
     pairs = [F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in ("count", *QUARTILES)]
     quart = quart.withColumnRenamed("n", "count").select("column_name", F.inline(F.array(*pairs))).select(
         F.lit("distribution").alias("check"), "column_name", null.alias("region"), null.alias("service_type"), "metric", "value"
     )
-    gaps = series_with_gaps(df, row_bound=row_bound).select(
+    gaps = series_with_gaps(df).select(
         F.lit("gaps").alias("check"),
         null.alias("column_name"),
         *SERIES_KEYS,
@@ -166,11 +168,11 @@ def audit_report(df: DataFrame, n_columns: int = len(USAGE_COLUMNS), row_bound:
     return summary.unionByName(quart).unionByName(gaps)
 
 
-def featurize(df: DataFrame, row_bound: int | None = None) -> DataFrame:
+def featurize(df: DataFrame) -> DataFrame:
     """Calendar fields, demand history, the chronological split label and ``is_complete``.
 
     The cutoff is the 0.8 date quantile over all rows, warm-up and null-key
     rows included; nothing is dropped here.
     """
-    feats = history_features(calendar_features(df), row_bound=row_bound)
-    return time_split(feats, cutoff=date_quantile(df, row_bound=row_bound)).withColumn("is_complete", completeness())
+    feats = history_features(calendar_features(df))
+    return time_split(feats, cutoff=date_quantile(df)).withColumn("is_complete", completeness())

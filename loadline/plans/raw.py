@@ -10,13 +10,11 @@ from __future__ import annotations
 import json
 import logging
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from loadline.columns import DEMAND, SERIES_KEYS, USAGE_COLUMNS
-from loadline.functions import keyed
+from loadline.columns import DATE, DEMAND, FILE_DATE_LAYOUTS, MEASURES, SERIES_KEYS, USAGE_COLUMNS
+from loadline.functions import decimal_text_to_double, keyed, parse_day_timestamp
 from loadline.operators.audit import null_profile
 from loadline.operators.clean import coerce_numeric as coerce_numeric_op
 from loadline.operators.clean import drop_invalid_dates
@@ -27,36 +25,35 @@ from loadline.operators.ordering import first_rows, sort_series_order
 from loadline.plans.pipelines import CleanStages, audit_report, clean_raw, featurize, stage_distinct
 from loadline.session import table_job_dir
 from loadline.sources import read_clean_csv, read_raw_usage, table_path, write_clean_csv
-from loadline.sources.files import write_text
+from loadline.sources.files import path_exists, write_text
+from loadline.storage import staged
 
 log = logging.getLogger(__name__)
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_raw_usage(spark, table_path(data_dir, "usage_raw"))
-
+    """``usage_raw`` of the folder, as Parquet or else as a CSV file with one line a row."""
+    path = table_path(data_dir, "usage_raw")
+    return read_raw_usage(spark, path) if path_exists(spark, path) else read_raw_usage(spark, csv_path(data_dir), "csv")
 
-@dataclass
-class CleanTable:
-    """The reloaded clean table and its row count."""
 
-    rows: DataFrame
-    n_rows: int
+def csv_path(data_dir: str) -> str:
+    return f"{data_dir.rstrip('/')}/usage_raw.csv"
 
 
-def write_clean(stages: CleanStages, out_dir: str) -> int:
+def write_clean(stages: CleanStages, out_dir: str) -> None:
     """Write the clean table (sorted CSV) and its report, replacing earlier output.
 
     The report holds the row counts before and after cleaning and the missing
     values per column of the written rows, counted while they are written;
-    both are saved as JSON beside the table and logged. Returns the row count.
+    both are saved as JSON beside the table and logged.
     """
     spark = stages.table.sparkSession
     # Counted above the sort, in the write's result stage, where Spark applies
     # each task's metrics once even when tasks are retried.
     nulls = Observation("clean_nulls")
     ordered = stages.table.orderBy(*sort_series_order()).observe(
-        nulls, F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in USAGE_COLUMNS]
+        nulls, *[F.count_if(F.col(c).isNull()).alias(c) for c in USAGE_COLUMNS]
     )
     write_clean_csv(ordered, f"{out_dir}/table")
     counts = nulls.get
@@ -66,14 +63,18 @@ def write_clean(stages: CleanStages, out_dir: str) -> int:
     }
     write_text(spark, f"{out_dir}/report.json", json.dumps(report, indent=2))
     log.info("clean job: %s", report)
-    return int(counts["_rows"])
 
 
-def run_clean_job(spark: SparkSession, data_dir: str, job: str) -> CleanTable:
+def run_clean_job(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     """Clean ``usage_raw``, write it under the job's folder and reload it strictly."""
     out_dir = table_job_dir(spark, job, data_dir)
-    n = write_clean(clean_raw(_raw(spark, data_dir), stage_dir=f"{out_dir}/stage"), out_dir)
-    return CleanTable(read_clean_csv(spark, f"{out_dir}/table"), n)
+    write_clean(clean_raw(_raw(spark, data_dir), stage_dir=f"{out_dir}/stage"), out_dir)
+    return read_clean_csv(spark, f"{out_dir}/table")
+
+
+def clean_rows(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """The reloaded clean table, parsed once for steps that read it several times."""
+    return staged(run_clean_job(spark, data_dir, job), f"{job}-rows")
 
 
 def read_raw_usage_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,17 +109,17 @@ def preview_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table, written in series and date order and read back."""
-    return run_clean_job(spark, data_dir, "clean_usage").rows
+    return run_clean_job(spark, data_dir, "clean_usage")
 
 
 def write_clean_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean table and return the rows read back from storage."""
-    return run_clean_job(spark, data_dir, "write_clean_usage").rows
+    return run_clean_job(spark, data_dir, "write_clean_usage")
 
 
 def reload_clean_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written clean table read back with the strict date parse."""
-    return run_clean_job(spark, data_dir, "reload_clean_usage").rows
+    return run_clean_job(spark, data_dir, "reload_clean_usage")
 
 
 def _distinct(spark: SparkSession, data_dir: str, job: str) -> CleanStages:
@@ -137,34 +138,60 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     return _distinct(spark, data_dir, "table_shape").report.select(F.inline(F.array(shape("raw", "raw_rows"), shape("clean", "clean_rows"))))
 
 
+def clean_csv_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table of a raw CSV file, ``usage_raw.csv``, whose dates come in several layouts.
+
+    Text may hold line breaks, so each file of a CSV folder is read by one task.
+    """
+    raw = read_raw_usage(spark, csv_path(data_dir), "csv", multi_line=True)
+    out_dir = table_job_dir(spark, "clean_csv_usage", data_dir)
+    write_clean(clean_raw(raw, f"{out_dir}/stage", FILE_DATE_LAYOUTS), out_dir)
+    return read_clean_csv(spark, f"{out_dir}/table")
+
+
+def quarantine_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows with text that the clean job cannot read, written to a table of their own.
+
+    ``unreadable_columns`` names the columns; ``is_dropped`` tells whether cleaning drops the row.
+    """
+    raw = _raw(spark, data_dir).select(*USAGE_COLUMNS)
+    day = parse_day_timestamp(F.col(DATE))
+    parsed = {DATE: day} | {c: decimal_text_to_double(F.col(c)) for c in MEASURES}
+    unreadable = F.concat_ws(",", *[F.when(F.col(c).isNotNull() & value.isNull(), F.lit(c)) for c, value in parsed.items()])
+    found = raw.withColumns({"unreadable_columns": unreadable, "is_dropped": day.isNull()}).where("unreadable_columns != ''")
+    path = f"{table_job_dir(spark, 'quarantine_usage', data_dir)}/table"
+    found.write.mode("overwrite").parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
+
+
 def audit_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape, missing values, gap series and distributions of the reloaded clean table."""
-    clean = run_clean_job(spark, data_dir, "audit_usage")
-    return audit_report(clean.rows, row_bound=clean.n_rows)
+    clean = clean_rows(spark, data_dir, "audit_usage")
+    return audit_report(clean)
 
 
 def featurize_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean row with calendar fields, history features, split and completeness."""
-    clean = run_clean_job(spark, data_dir, "featurize_usage")
-    return featurize(clean.rows, row_bound=clean.n_rows)
+    clean = clean_rows(spark, data_dir, "featurize_usage")
+    return featurize(clean)
 
 
 def prepare_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, write, reload, featurize and keep the rows with complete history."""
-    clean = run_clean_job(spark, data_dir, "prepare_usage")
-    return featurize(clean.rows, row_bound=clean.n_rows).where(F.col("is_complete"))
+    clean = clean_rows(spark, data_dir, "prepare_usage")
+    return featurize(clean).where(F.col("is_complete"))
 
 
 def preview_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five complete feature rows in series and date order."""
-    clean = run_clean_job(spark, data_dir, "preview_features")
-    complete = featurize(clean.rows, row_bound=clean.n_rows).where(F.col("is_complete"))
+    clean = clean_rows(spark, data_dir, "preview_features")
+    complete = featurize(clean).where(F.col("is_complete"))
     return first_rows(complete, sort_series_order(), 5)
 
 
 def filled_demand_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each keyed row's filled (unclipped) demand with its seven-reading mean."""
     rows = _distinct(spark, data_dir, "filled_demand_rolling")
-    imputed = impute_group_median(rows.table, row_bound=rows.clean_rows)
-    feats = history_features(imputed, row_bound=rows.clean_rows, lags=(), rolling=(("rolling_mean_7", 7, True),))
+    imputed = impute_group_median(rows.table)
+    feats = history_features(imputed, lags=(), rolling=(("rolling_mean_7", 7, True),))
     return feats.where(keyed(SERIES_KEYS)).select(*SERIES_KEYS, "date", DEMAND, "rolling_mean_7")

@@ -24,14 +24,6 @@ def typed_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_usage_typed(spark, table_path(data_dir, "usage_typed"))
 
 
-def typed_rows(spark: SparkSession, data_dir: str) -> int:
-    """Row count of the export, from the Parquet footers: a bound on every group's size.
-
-    Operators use it to skip their size check on small inputs.
-    """
-    return spark.read.parquet(table_path(data_dir, "usage_typed")).count()
-
-
 def drop_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct row over all eleven columns."""
     return clean.drop_exact_duplicates(typed_usage(spark, data_dir))
@@ -39,7 +31,7 @@ def drop_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median demand and value count of every keyed series."""
-    return impute.series_medians(typed_usage(spark, data_dir), row_bound=typed_rows(spark, data_dir))
+    return impute.series_medians(typed_usage(spark, data_dir))
 
 
 def approx_series_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +43,12 @@ def approx_series_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_group_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing demand filled with its series median; unkeyed rows lose their demand."""
-    return impute.impute_group_median(typed_usage(spark, data_dir), row_bound=typed_rows(spark, data_dir))
+    return impute.impute_group_median(typed_usage(spark, data_dir))
 
 
 def impute_median_keep_unkeyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing demand filled with its series median; unkeyed rows keep theirs."""
-    return impute.impute_group_median(typed_usage(spark, data_dir), keep_unkeyed=True, row_bound=typed_rows(spark, data_dir))
+    return impute.impute_group_median(typed_usage(spark, data_dir), keep_unkeyed=True)
 
 
 def fill_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +78,7 @@ def repair_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact global quartiles and Tukey fences of demand and capacity."""
-    return bounds.iqr_fences(typed_usage(spark, data_dir), row_bound=typed_rows(spark, data_dir))
+    return bounds.iqr_fences(typed_usage(spark, data_dir))
 
 
 def approx_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,14 +92,14 @@ def approx_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def winsorize_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand and capacity clipped to their own IQR fences."""
-    return bounds.winsorize_iqr(typed_usage(spark, data_dir), row_bound=typed_rows(spark, data_dir))
+    return bounds.winsorize_iqr(typed_usage(spark, data_dir))
 
 
 def winsorize_train_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand and capacity clipped to fences fitted on the training period only."""
-    df, n = typed_usage(spark, data_dir), typed_rows(spark, data_dir)
-    labelled = split.time_split(df, row_bound=n)
-    fences = bounds.iqr_fences(split.train_rows(labelled), row_bound=n)
+    df = typed_usage(spark, data_dir)
+    labelled = split.time_split(df)
+    fences = bounds.iqr_fences(split.train_rows(labelled))
     return bounds.winsorize_iqr(labelled, fences=fences)
 
 
@@ -123,7 +115,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, std, min, exact quartiles and max of demand and capacity."""
-    return audit.describe_distribution(typed_usage(spark, data_dir), row_bound=typed_rows(spark, data_dir))
+    return audit.describe_distribution(typed_usage(spark, data_dir))
 
 
 def approx_describe_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,22 +126,22 @@ def approx_describe_distribution(spark: SparkSession, data_dir: str) -> DataFram
 def describe_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution summary of demand for every keyed series."""
     df = typed_usage(spark, data_dir).where(keyed(SERIES_KEYS))
-    return audit.describe_distribution(df, [DEMAND], group_cols=SERIES_KEYS, row_bound=typed_rows(spark, data_dir)).drop("column_name")
+    return audit.describe_distribution(df, [DEMAND], group_cols=SERIES_KEYS).drop("column_name")
 
 
 def date_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time from each reading to the previous one of its series."""
-    return audit.date_steps(typed_usage(spark, data_dir), row_bound=typed_rows(spark, data_dir))
+    return audit.date_steps(typed_usage(spark, data_dir))
 
 
 def series_with_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series with some step between readings longer than one day."""
-    return audit.series_with_gaps(typed_usage(spark, data_dir), row_bound=typed_rows(spark, data_dir))
+    return audit.series_with_gaps(typed_usage(spark, data_dir))
 
 
 def gap_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every step longer than one day, with its start and end."""
-    return audit.gap_steps(typed_usage(spark, data_dir), row_bound=typed_rows(spark, data_dir))
+    return audit.gap_steps(typed_usage(spark, data_dir))
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,31 +151,31 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand of the previous reading in the series."""
-    return features.history_features(typed_usage(spark, data_dir), lags=(1,), rolling=(), row_bound=typed_rows(spark, data_dir))
+    return features.history_features(typed_usage(spark, data_dir), lags=(1,), rolling=())
 
 
 def lag_7(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand of the reading seven rows earlier in the series."""
-    return features.history_features(typed_usage(spark, data_dir), lags=(7,), rolling=(), row_bound=typed_rows(spark, data_dir))
+    return features.history_features(typed_usage(spark, data_dir), lags=(7,), rolling=())
 
 
 def rolling_mean_7(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean demand of the current and six previous readings, when all are present."""
     return features.history_features(
-        typed_usage(spark, data_dir), lags=(), rolling=(("rolling_mean_7", 7, True),), row_bound=typed_rows(spark, data_dir)
+        typed_usage(spark, data_dir), lags=(), rolling=(("rolling_mean_7", 7, True),)
     )
 
 
 def rolling_mean_7_prior(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean demand of the seven readings before the current one."""
     return features.history_features(
-        typed_usage(spark, data_dir), lags=(), rolling=(("rolling_mean_7_prior", 7, False),), row_bound=typed_rows(spark, data_dir)
+        typed_usage(spark, data_dir), lags=(), rolling=(("rolling_mean_7_prior", 7, False),)
     )
 
 
 def date_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interpolated 0.8 quantile of the reading dates over all rows."""
-    return split.date_quantile(typed_usage(spark, data_dir), row_bound=typed_rows(spark, data_dir))
+    return split.date_quantile(typed_usage(spark, data_dir))
 
 
 def approx_split_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,37 +185,37 @@ def approx_split_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row labelled train or test at the 0.8 date quantile."""
-    return split.time_split(typed_usage(spark, data_dir), row_bound=typed_rows(spark, data_dir))
+    return split.time_split(typed_usage(spark, data_dir))
 
 
 def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows dated on or before the cutoff."""
-    return split.train_rows(split.time_split(typed_usage(spark, data_dir), row_bound=typed_rows(spark, data_dir)))
+    return split.train_rows(split.time_split(typed_usage(spark, data_dir)))
 
 
 def test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows dated after the cutoff."""
-    return split.test_rows(split.time_split(typed_usage(spark, data_dir), row_bound=typed_rows(spark, data_dir)))
+    return split.test_rows(split.time_split(typed_usage(spark, data_dir)))
 
 
 def featurize_typed_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar, history, split and completeness for every row of the export."""
-    return featurize(typed_usage(spark, data_dir), row_bound=typed_rows(spark, data_dir))
+    return featurize(typed_usage(spark, data_dir))
 
 
 def drop_warmup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows whose three history features are all present."""
-    return features.drop_warmup_rows(featurize(typed_usage(spark, data_dir), row_bound=typed_rows(spark, data_dir)))
+    return features.drop_warmup_rows(featurize(typed_usage(spark, data_dir)))
 
 
 def audit_typed_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape, missing values, gap series and distributions of the export."""
-    return audit_report(typed_usage(spark, data_dir), row_bound=typed_rows(spark, data_dir))
+    return audit_report(typed_usage(spark, data_dir))
 
 
 def clean_typed_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export deduplicated, imputed, filled, repaired and clipped; written and read back."""
     out_dir = table_job_dir(spark, "clean_typed_usage", data_dir)
-    table = clean_typed(typed_usage(spark, data_dir), row_bound=typed_rows(spark, data_dir))
+    table = clean_typed(typed_usage(spark, data_dir))
     write_clean_csv(table, f"{out_dir}/table", sort_series_order())
     return read_clean_csv(spark, f"{out_dir}/table")

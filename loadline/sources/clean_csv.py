@@ -12,6 +12,9 @@ from loadline.columns import CLEAN_TIMESTAMP_FORMAT, DATE, MEASURES, USAGE_COLUM
 #: string, so nulls and empty text both survive the round trip.
 _NULL_MARKER = "\u0000"
 
+#: Text may hold line breaks, so a file is read by one task; this bounds its size.
+ROWS_PER_FILE = 1_000_000
+
 
 def write_clean_csv(df: DataFrame, path: str, sort_cols: list | None = None) -> None:
     """Write ``df`` as headered CSV at ``path``, replacing any earlier output.
@@ -30,6 +33,7 @@ def write_clean_csv(df: DataFrame, path: str, sort_cols: list | None = None) ->
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", CLEAN_TIMESTAMP_FORMAT)
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .csv(path)
     )
 

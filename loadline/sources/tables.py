@@ -17,22 +17,6 @@ from loadline.columns import FEED_META_COLUMNS, MEASURES, MISSING_TOKENS, USAGE_
 from loadline.functions import nan_to_null, null_missing_tokens
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A large table arrives in many splits and is returned untouched; a file
-    stored as one row group would otherwise keep all parsing on one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        # A hash of the reading's date and series is deterministic, so a retried
-        # task rebuilds the same partitions; unlike round-robin it needs no
-        # local sort, and columns a job does not use are still pruned.
-        spread = [F.col(c) for c in ("date", "region", "service_type") if c in df.columns] or [F.col(c) for c in df.columns]
-        return df.repartition(cores, F.xxhash64(*spread))
-    return df
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Path of table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -52,6 +36,7 @@ def read_raw_usage(
     path: str,
     fmt: str = "parquet",
     tokens: Sequence[str] = MISSING_TOKENS,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Load a raw usage file as text, by header name, tokens turned into nulls.
 
@@ -59,20 +44,21 @@ def read_raw_usage(
     quoting). CSV is read without type inference, so every column is text,
     and columns are bound by their header names, not by position. A value
     equal to one of ``tokens`` becomes null; everything else, junk included,
-    is kept untrimmed. Further columns pass through unchanged.
+    is kept untrimmed. A CSV file is read by many tasks, unless ``multi_line`` says that
+    quoted text may hold line breaks. Further columns pass through unchanged.
     """
     if fmt == "csv":
         df = (
             spark.read.option("header", True)
             .option("inferSchema", False)
             .option("escape", '"')
-            .option("multiLine", True)
+            .option("multiLine", multi_line)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .csv(path)
         )
     elif fmt == "parquet":
-        df = spread_scan(spark.read.parquet(path))
+        df = spark.read.parquet(path)
     else:
         raise ValueError(f"unsupported raw format {fmt!r}")
     return _text_columns(df, USAGE_COLUMNS, tokens)
@@ -80,7 +66,7 @@ def read_raw_usage(
 
 def read_usage_typed(spark: SparkSession, path: str) -> DataFrame:
     """Load the typed usage export; NaN in any measure becomes null."""
-    df = spread_scan(spark.read.parquet(path))
+    df = spark.read.parquet(path)
     extra = [c for c in df.columns if c not in USAGE_COLUMNS]
     return df.select(
         F.col("date").cast("timestamp_ntz").alias("date"),
@@ -97,7 +83,7 @@ def read_usage_feed(spark: SparkSession, path: str, tokens: Sequence[str] = MISS
     The text columns get the missing-token rule of :func:`read_raw_usage`; with no
     ``tokens`` they stay as delivered.
     """
-    df = spread_scan(spark.read.parquet(path))
+    df = spark.read.parquet(path)
     return feed_text_columns(df, tokens)
 
 

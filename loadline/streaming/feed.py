@@ -248,8 +248,7 @@ def stream_incremental_clean(
         write_epoch(fresh, dirs.seen, epoch)
         staged = spark.read.schema(T.StructType([*rows, T.StructField("_epoch", T.LongType())])).parquet(dirs.seen)
         staged = staged.where(F.col("_epoch") <= epoch).drop("_epoch")
-        n = staged.count()
-        table = repair_typed(staged, unreadable_col=UNREADABLE_COST, row_bound=n).drop(UNREADABLE_COST)
+        table = repair_typed(staged, unreadable_col=UNREADABLE_COST).drop(UNREADABLE_COST)
         write_clean_csv(table, dirs.output, sort_series_order())
 
     _run(feed_stream(spark, source, max_files_per_trigger), dirs, handle)

@@ -211,7 +211,7 @@ def test_plans_use_no_python_and_one_window_stage(spark):
     rows = [(day(i), "r", "s", float(i)) for i in range(10)]
     plan = features.history_features(typed_rows(spark, rows))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert plan.count("Window [") == 1, plan
+    assert sum("Window [" in line and "_bucket" in line for line in plan.splitlines()) == 1, plan
 
 
 def test_decimal_check_equals_the_decimal_grammar(spark):

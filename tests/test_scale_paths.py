@@ -1,12 +1,9 @@
-"""The skew-safe plans give exactly the answers of the simple ones.
-
-Large inputs switch plans (positioned series windows, bracketed quantiles);
-here the switch points are lowered so that small data takes those paths.
-"""
+"""Results do not depend on how series are cut into buckets, and quantiles equal sorting."""
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,15 +20,27 @@ def typed(spark):
     return read_usage_typed(spark, table_path(str(data_root() / "odd"), "usage_typed"))
 
 
-@pytest.mark.parametrize("bucket_rows", [3, 8, 50])
-def test_positioned_history_equals_direct(typed, bucket_rows):
+@pytest.mark.parametrize("bucket_rows", [3, 50, 1_000_000])
+def test_history_across_buckets(typed, bucket_rows):
     rolling = (("rolling_mean_7", 7, True), ("prior", 7, False))
-    direct = features.history_features(typed, rolling=rolling)
+    # Brute force: each series sorted as a list.
+    rows = typed.toPandas().astype(object)
+    rows = rows.where(rows.notna(), None)
+    columns = list(rows.columns)
+    direct = []
+    for keys, series in rows.groupby(["region", "service_type"], dropna=False):
+        known = all(isinstance(k, str) for k in keys)
+        ordered = sorted(series.itertuples(index=False, name=None), key=lambda r: (r[0], *((v is None, v or 0) for v in r[3:])))
+        past = [r[3] for r in ordered]
+        for i, r in enumerate(ordered):
+            mean = lambda end: sum(past[end - 7 : end]) / 7 if known and end >= 7 and None not in past[end - 7 : end] else None
+            direct.append((*r, past[i - 1] if known and i else None, past[i - 7] if known and i >= 7 else None, mean(i + 1), mean(i)))
+    direct = pd.DataFrame(direct, columns=[*columns, "lag_1", "lag_7", "rolling_mean_7", "prior"], dtype=object)
     bucketed = features.history_features(typed, rolling=rolling, bucket_rows=bucket_rows)
-    assert_same_rows(bucketed.toPandas(), direct.toPandas(), "history")
+    assert_same_rows(bucketed.toPandas(), direct, "history")
 
 
-def test_positioned_date_steps_equals_direct(typed):
+def test_date_steps_across_buckets(typed):
     assert_same_rows(audit.date_steps(typed, bucket_rows=3).toPandas(), audit.date_steps(typed).toPandas(), "steps")
 
 
@@ -45,19 +54,19 @@ def _numpy_quantile(values, p):
     return v[k] if h == k else v[k] + (h - k) * (v[k1] - v[k])
 
 
-@pytest.mark.parametrize("sketch_k,small", [(4000, 1_000_000), (200, 100), (64, 500), (8, 50)])
-def test_exact_quantiles_all_paths(spark, sketch_k, small):
+def test_exact_quantiles_equal_sorting(spark):
     rng = np.random.default_rng(7)
     rows = []
     for g, n in (("wide", 4000), ("tiny", 3), ("one", 1), ("none", 0)):
         vals = np.round(rng.lognormal(3, 2, n), 3)
+        vals[: n // 4] = 1e9 + np.arange(n // 4) / 1e6  # values that single precision cannot tell apart
         if g == "wide":
             vals[:1500] = 42.0  # a value repeated across a third of the group
         rows += [(g, float(v)) for v in vals]
     rows += [("none", None), ("wide", None)]
     df = spark.createDataFrame(rows, "g string, x double").repartition(4)
     probs = {"p0": 0.0, "q1": 0.25, "med": 0.5, "q3": 0.75, "p8": 0.8, "p1": 1.0}
-    got = exact_quantiles(df, ["x"], probs, ["g"], sketch_k=sketch_k, small_group_rows=small).collect()
+    got = exact_quantiles(df, ["x"], probs, ["g"]).collect()
     assert {r.g for r in got} == {"wide", "tiny", "one", "none"}
     for r in got:
         vals = [x for g, x in rows if g == r.g and x is not None]
@@ -67,26 +76,25 @@ def test_exact_quantiles_all_paths(spark, sketch_k, small):
             assert (r[name] is None and exp is None) or r[name] == pytest.approx(exp, rel=1e-12)
 
 
-@pytest.mark.parametrize("small", [1_000_000, 50])
-def test_null_group_keys_are_groups_too(spark, small):
+def test_null_group_keys_are_groups_too(spark):
     rng = np.random.default_rng(2)
     rows = [(None, float(x)) for x in rng.normal(0, 1, 400)] + [("a", float(x)) for x in rng.normal(5, 1, 300)]
     df = spark.createDataFrame(rows, "g string, x double").repartition(3)
-    got = {r.g: r for r in exact_quantiles(df, ["x"], {"med": 0.5}, ["g"], sketch_k=200, small_group_rows=small).collect()}
+    got = {r.g: r for r in exact_quantiles(df, ["x"], {"med": 0.5}, ["g"]).collect()}
     for key in (None, "a"):
         vals = [x for g, x in rows if g == key]
         assert got[key].n == len(vals) and got[key].med == pytest.approx(_numpy_quantile(vals, 0.5), rel=1e-12)
     from loadline.operators.audit import describe_distribution
 
-    desc = {r.g: r for r in describe_distribution(df, ["x"], group_cols=["g"], row_bound=None).collect()}
+    desc = {r.g: r for r in describe_distribution(df, ["x"], group_cols=["g"]).collect()}
     assert set(desc) == {None, "a"} and desc[None]["count"] == 400
 
 
-def test_global_exact_quantiles_through_rounds(spark):
+def test_global_exact_quantiles_of_two_columns(spark):
     rng = np.random.default_rng(11)
     vals = np.concatenate([rng.normal(0, 1, 3000), np.full(2000, 0.5), rng.exponential(5, 1000)])
     df = spark.createDataFrame([(float(x), float(-x)) for x in vals], "a double, b double").repartition(6)
-    got = {r.column_name: r for r in exact_quantiles(df, ["a", "b"], {"q1": 0.25, "q3": 0.75}, sketch_k=100, small_group_rows=200).collect()}
+    got = {r.column_name: r for r in exact_quantiles(df, ["a", "b"], {"q1": 0.25, "q3": 0.75}).collect()}
     for col, data in (("a", vals), ("b", -vals)):
         assert got[col].n == len(data)
         assert got[col].q1 == pytest.approx(_numpy_quantile(data, 0.25), rel=1e-12)
