@@ -26,10 +26,10 @@ DOTTED = re.compile(r"[0-9]++(?:((?:\.[0-9]++){3}))?")
 DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-#: Cyrillic and Greek letters that look like a Latin one, each above its twin.
+#: Cyrillic, Greek and Turkish letters that look like a Latin one, each above its twin.
 LOOKALIKES = str.maketrans(
-    "АВЕЅІЈКМНОРСТУХаеѕіјорсухԁԛԝΑΒΕΖΗΙΚΜΝΟΡΤΥΧο",
-    "ABESIJKMHOPCTYXaesijopcyxdqwABEZHIKMNOPTYXo",
+    "АВЕЅІЈКМНОРСТУХаеѕіјорсухԁԛԝΑΒΕΖΗΙΚΜΝΟΡΤΥΧοıİ",
+    "ABESIJKMHOPCTYXaesijopcyxdqwABEZHIKMNOPTYXoiI",
 )
 
 DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
@@ -42,8 +42,9 @@ DISGUISED = re.compile(
     rf"|(?P<digit>{WORD})(?:[\s-]{{1,3}}(?={WORD}))?",
     re.IGNORECASE,
 )
-#: Cheap signs, in lower-case text, that a disguise may be there.
-SIGNS = re.compile(rf"dot|[\[({{<]\s{{0,3}}(?:at|@|\.)\s{{0,3}}[\])}}>]|{WORD}[\s-]{{1,3}}{WORD}|{WORD}\s{{0,3}}[.0-9]|plus\s{{1,3}}[0-9]")
+#: Cheap signs, in lower-case text: without any of these, ``DISGUISED`` finds nothing.
+SIGNS = ("dot", "plus", *DIGIT_WORDS)
+BRACKETED = re.compile(rf"{OPEN}(?:at|@|\.){CLOSE}")
 
 
 class PlainLetters(dict):
@@ -144,13 +145,19 @@ def uncovered(start: int, end: int, taken: list[tuple[int, int]]) -> Iterator[tu
         yield start, end
 
 
+def may_be_disguised(text: str) -> bool:
+    """False where ``DISGUISED`` surely finds nothing."""
+    lower = text.lower()
+    return any(sign in lower for sign in SIGNS) or BRACKETED.search(lower) is not None
+
+
 def find_spans(text: str | None) -> list[tuple[str, int, int, bool]]:
     """Spans (kind, start, end, plain) in code points, by kind and then start."""
     text = text or ""
     plain = {kind: list(find(text)) for kind, find in FINDERS.items()}
     added: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
     letters = text if text.isascii() else text.translate(PLAIN)
-    if SIGNS.search(letters.lower()):
+    if may_be_disguised(letters):
         other = Rewritten(letters)
     elif letters != text:
         other = None

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from loadline.llm.personal_data import find_spans, passes_luhn, redact
+from loadline.llm.personal_data import DISGUISED, find_spans, may_be_disguised, passes_luhn, redact
 from loadline.llm.queries import personal_data_in_documents
 from tests.conftest import data_root
 
@@ -40,6 +40,9 @@ def test_plain_spans_equal_the_patterns(text):
         ("call plus one five five five zero one zero zero one two three", "phone", "plus one five five five zero one zero zero one two three"),
         ("host one nine two dot one six eight dot zero dot one up", "ip", "one nine two dot one six eight dot zero dot one"),
         ("card ４１１１ １１１１ １１１１ １１１１ !", "card", "４１１１ １１１１ １１１１ １１１１"),
+        ("call +1-415-five-267-1234 now", "phone", "+1-415-five-267-1234"),
+        ("card 4111 1111 1111 111 one", "card", "4111 1111 1111 111 one"),
+        ("call +1-415-fıve-267-1234 now", "phone", "+1-415-fıve-267-1234"),
     ],
 )
 def test_disguises_map_back_to_the_source(text, kind, disguise):
@@ -50,6 +53,12 @@ def test_disguises_map_back_to_the_source(text, kind, disguise):
     assert disguise not in redact(text)
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from(["one", "Five", "plus", "dot", "AT", "@", ".", "(", ")", "[", "]", " ", "-", "7", "x"]), max_size=8).map("".join))
+def test_every_disguise_has_a_sign(text):
+    assert may_be_disguised(text) or not DISGUISED.search(text)
+
+
 @pytest.mark.parametrize("text", [None, "", "At the dot of ten we met at home.", "One two three, four at a time.", "Привет, как дела?", "1" * 100_000, "a" * 100_000, " " * 100_000, "[" * 50_000])
 def test_clean_texts_stay(text):
     assert find_spans(text) == []
