@@ -6,6 +6,10 @@ are then sent. Each bucket joins equal strings, finds the windows that different
 strings share with a Burrows-Wheeler transform, and tells every block which windows
 an earlier document holds. A string travels once for each block, however many
 documents repeat it.
+
+Text beside a frequent passage differs from document to document, so a few anchors
+can have very many strings. The windows of those are dealt out by their own hashes
+instead, and only equal ones meet.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadline.llm.repeats import WINDOW, anchored_strings, first_owners
+from loadline.llm.repeats import WINDOW, Strings, anchored_strings, first_owners, single_windows
 
 #: Text of one block; blocks for each partition, which even out their sizes.
 BLOCK_BYTES, BLOCKS_EACH = 8 << 20, 4
@@ -27,6 +31,9 @@ BLOCK_BYTES, BLOCKS_EACH = 8 << 20, 4
 #: Bytes of strings compared at once.
 COMPARED_BYTES = 1 << 18
 
+#: Strings around one anchor, counted in each block, from which on their windows are dealt out singly.
+CROWD = 1 << 13
+
 #: Bytes of an anchor's hash that tell it from others in the first exchange.
 SHORT = 5
 
@@ -50,6 +57,15 @@ def _short(anchors: np.ndarray) -> np.ndarray:
     return anchors >> np.uint64(64 - 8 * SHORT)
 
 
+def _places(anchors: np.ndarray, bucket: np.ndarray | int) -> np.ndarray:
+    """Short anchors together with their buckets, as one number."""
+    return anchors << np.uint64(64 - 8 * SHORT) | np.asarray(bucket, np.uint64)
+
+
+def _chosen(strings: Strings, which: np.ndarray) -> Strings:
+    return Strings(*(x[which] for x in strings))
+
+
 def _documents(block: pa.Table) -> Iterator[tuple[int, int, bytes]]:
     """(row, id, bytes) of a block's texts by rising id; rows without an id come last."""
     ids = block.column("doc_id").fill_null(LAST_ID).to_numpy()
@@ -100,13 +116,22 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
         columns = list(zip(*rows, strict=True)) or [[]] * (2 + len(names))
         return pa.table({n: pa.array(c, pa.binary() if i > 1 else pa.int64()) for i, (n, c) in enumerate(zip(("_bucket", "_block", *names), columns, strict=True))})
 
+    anchor_columns, shared_columns = ("anchors", "several", "more"), ("anchors", "crowded")
+
     def own_anchors(block: pa.Table) -> pa.Table:
-        """Each distinct anchor once, and twice if several of the block's documents hold it."""
-        found = [np.unique(anchored_strings(text).anchor) for _, _, text in _documents(block)]
-        anchors, count = np.unique(np.concatenate([*found, np.empty(0, np.uint64)]), return_counts=True)
+        """Each distinct anchor once, and twice if several of the block's documents hold it; and how many more strings than one it has."""
+        found = [anchored_strings(text) for _, _, text in _documents(block)]
+        anchors, count = np.unique(np.concatenate([np.unique(x.anchor) for x in found]), return_counts=True)
+        different = np.unique(np.concatenate([x.content for x in found]), return_index=True)[1]
+        strings = np.bincount(np.searchsorted(anchors, np.concatenate([x.anchor for x in found])[different]), minlength=len(anchors))
+        more = np.repeat(np.maximum(strings, 1) - 1, np.minimum(count, 2))
         anchors = np.repeat(anchors, np.minimum(count, 2))
-        number = block.column("_block")[0].as_py()
-        return batch([(bucket, number, pack_short(anchors[own])) for bucket, own in _dealt(anchors, buckets)], ("anchors",))
+        more[1:][anchors[1:] == anchors[:-1]] = 0
+        number, out = block.column("_block")[0].as_py(), []
+        for bucket, own in _dealt(anchors, buckets):
+            several = own[more[own] > 0]
+            out.append((bucket, number, pack_short(anchors[own]), pack_short(anchors[several]), _pack(more[several], "<u4")))
+        return batch(out, anchor_columns)
 
     def pack_short(anchors: np.ndarray) -> bytes:
         return _short(anchors).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SHORT].tobytes()
@@ -117,43 +142,53 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
         return wide.view("<u8").ravel()
 
     def shared_anchors(bucket: pa.Table) -> pa.Table:
-        """Tell each block which of its anchors occur in several documents."""
+        """Tell each block which of its anchors occur in several documents, and which of those have a crowd of strings."""
         number = bucket.column("_bucket")[0].as_py()
         sent = [unpack_short(x.as_py()) for x in bucket.column("anchors")]
         anchors, count = np.unique(np.concatenate(sent), return_counts=True)
         shared = anchors[count > 1]
+        strings = count.copy()
+        for several, more in zip(bucket.column("several"), _unpack(bucket.column("more"), "<u4"), strict=True):
+            np.add.at(strings, np.searchsorted(anchors, unpack_short(several.as_py())), more)
+        crowded = anchors[(count > 1) & (strings >= CROWD)]
         replies = ((block.as_py(), np.unique(own[_member(own, shared)])) for block, own in zip(bucket.column("_block"), sent, strict=True))
-        return batch([(number, block, _pack(own, "<u8")) for block, own in replies if len(own)], ("anchors",))
+        return batch([(number, block, _pack(own, "<u8"), _pack(_places(own[_member(own, crowded)], number), "<u8")) for block, own in replies if len(own)], shared_columns)
 
     string_columns = ("content", "anchor", "sizes", "first", "further", "bytes")
 
     def shared_strings(block: pa.Table, replies: pa.Table) -> pa.Table:
-        """Each distinct string around a shared anchor, with the first and last document that holds it."""
+        """Each distinct string around a shared anchor, with the first and last document that holds it; of a crowd, each window's hash without its bytes."""
         if not block.num_rows or not replies.num_rows:
             return batch([], string_columns)
-        shared = np.unique(_joined(replies.column("anchors"), "<u8"))
+        shared, crowded = (np.unique(_joined(replies.column(n), "<u8")) for n in shared_columns)
         parts, pieces = [], []
         for _, doc_id, text in _documents(block):
             found = anchored_strings(text)
-            chosen = np.flatnonzero(_member(_short(found.anchor), shared))
-            chosen = chosen[np.unique(found.content[chosen], return_index=True)[1]]
-            if len(chosen):
-                parts.append((found.content[chosen], found.anchor[chosen], np.full(len(chosen), doc_id)))
-                pieces += [text[a : a + n + WINDOW - 1] for a, n in zip(found.start[chosen].tolist(), found.windows[chosen].tolist(), strict=True)]
-        if not parts:
+            found = _chosen(found, _member(_short(found.anchor), shared))
+            found = _chosen(found, np.unique(found.content, return_index=True)[1])
+            if len(crowded):
+                apart = _member(_places(_short(found.anchor), found.anchor % np.uint64(buckets)), crowded)
+                windows = single_windows(text, _chosen(found, apart))
+                windows = _chosen(windows, np.unique(windows.content, return_index=True)[1])
+                found = _chosen(found, ~apart)
+                parts.append((windows.content, windows.anchor, windows.content, np.full(len(windows.start), doc_id)))
+                pieces += [b""] * len(windows.start)
+            parts.append((found.content, found.anchor, found.anchor, np.full(len(found.start), doc_id)))
+            pieces += [text[a : a + n + WINDOW - 1] for a, n in zip(found.start.tolist(), found.windows.tolist(), strict=True)]
+        if not pieces:
             return batch([], string_columns)
-        content, anchor, owner = map(np.concatenate, zip(*parts, strict=True))
+        content, anchor, dealt_by, owner = map(np.concatenate, zip(*parts, strict=True))
         order = np.argsort(content, kind="stable")
         start = np.flatnonzero(np.diff(content[order], prepend=~content[order[:1]]))
         first, last = order[start], order[np.append(start[1:], len(order)) - 1]
         number, out = block.column("_block")[0].as_py(), []
-        for bucket, own in _dealt(anchor[first], buckets):
+        for bucket, own in _dealt(dealt_by[first], buckets):
             own = own[np.argsort(anchor[first[own]])]  # strings that are alike compress well side by side
             texts = [pieces[i] for i in first[own].tolist()]
             out.append((bucket, number, _pack(content[first[own]], "<u8"), _pack(anchor[first[own]] >> np.uint64(32), "<u4"), _pack(bytes(map(len, texts))), _pack(owner[first[own]], "<i8"), _pack(owner[last[own]] - owner[first[own]], "<i8"), _pack(b"".join(texts))))
         return batch(out, string_columns)
 
-    held_columns = ("content", "offset", "windows", "owner")
+    held_columns = ("content", "offset", "windows", "owner", "crowded")
 
     def earlier_windows(bucket: pa.Table) -> pa.Table:
         """For each string, the first document that holds each of its windows, in runs."""
@@ -164,10 +199,13 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
         content, example, same = np.unique(joined["content"], return_index=True, return_inverse=True)
         owner = np.full(len(content), LAST_ID)
         np.minimum.at(owner, same, joined["first"])
-        # A string whose anchor no other string has can only be held whole.
-        _, group, members = np.unique(joined["anchor"][example], return_inverse=True, return_counts=True)
-        several = np.flatnonzero(members[group] > 1)
-        runs = [np.column_stack([x := np.flatnonzero(members[group] == 1), np.zeros_like(x), joined["sizes"][example[x]].astype(np.int64) - WINDOW + 1, owner[x]])]
+        # A single window, or a string whose anchor no other string has, can only be held whole.
+        size, around = joined["sizes"][example].astype(np.int64), joined["anchor"][example]
+        single = size == 0
+        group = np.unique(around, return_inverse=True)[1]
+        whole = single | (np.bincount(group, ~single)[group] == 1)
+        several = np.flatnonzero(~whole)
+        runs = [np.column_stack([x := np.flatnonzero(whole), np.zeros_like(x), np.where(single, 1, size - WINDOW + 1)[x], owner[x]])]
         # Windows with different anchors differ, so strings are compared a few anchors at a time.
         several = several[np.argsort(group[several], kind="stable")]
         first = np.flatnonzero(np.diff(group[several], prepend=-1))
@@ -188,19 +226,23 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
             picked = runs[np.repeat(of[own] - np.cumsum(many) + many, many) + np.arange(many.sum())]
             picked = picked[picked[:, 3] < np.repeat(last, many)]
             if len(picked):
-                out.append((0, block, _pack(content[picked[:, 0]], "<u8"), _pack(picked[:, 1], "u1"), _pack(picked[:, 2], "u1"), _pack(picked[:, 3], "<i8")))
+                out.append((0, block, _pack(content[picked[:, 0]], "<u8"), _pack(picked[:, 1], "u1"), _pack(picked[:, 2], "u1"), _pack(picked[:, 3], "<i8"), _pack(np.unique(around[picked[single[picked[:, 0]], 0]]), "<u4")))
         return batch(out, held_columns)
 
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
     def cut(block: pa.Table, replies: pa.Table) -> pa.Table:
         """Cut the windows that earlier documents hold."""
-        content, offset, windows, owner = (_joined(replies.column(n), kind) for n, kind in zip(held_columns, ("<u8", "u1", "u1", "<i8"), strict=True))
+        content, offset, windows, owner, crowded = (_joined(replies.column(n), kind) for n, kind in zip(held_columns, ("<u8", "u1", "u1", "<i8", "<u4"), strict=True))
+        crowded = np.unique(crowded)
         order = np.argsort(content, kind="stable")
         content, offset, windows, owner = content[order], offset[order].astype(np.int64), windows[order].astype(np.int64), owner[order]
         kept, removed = [b""] * block.num_rows, [[]] * block.num_rows
         for row, doc_id, text in _documents(block):
             found = anchored_strings(text)
+            if len(crowded):
+                apart = single_windows(text, _chosen(found, _member(found.anchor >> np.uint64(32), crowded)))
+                found = Strings(*map(np.concatenate, zip(found, apart, strict=True)))
             low, high = np.searchsorted(content, found.content), np.searchsorted(content, found.content, "right")
             many = high - low
             run = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
@@ -215,8 +257,8 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
             kept[row], removed[row] = b"".join([*left, text[at:]]), [{"start": a, "end": b} for a, b in spans]
         return block.drop_columns("_block").append_column("kept", pa.array(kept, pa.binary())).append_column("removed", pa.array(removed, pa.list_(span)))
 
-    anchors = dealt.select("_block", "doc_id", "text").groupBy("_block").applyInArrow(own_anchors, packed(("anchors",)))
-    shared = anchors.groupBy("_bucket").applyInArrow(shared_anchors, packed(("anchors",)))
+    anchors = dealt.select("_block", "doc_id", "text").groupBy("_block").applyInArrow(own_anchors, packed(anchor_columns))
+    shared = anchors.groupBy("_bucket").applyInArrow(shared_anchors, packed(shared_columns))
     strings = dealt.groupBy("_block").cogroup(shared.groupBy("_block")).applyInArrow(shared_strings, packed(string_columns))
     held = strings.groupBy("_bucket").applyInArrow(earlier_windows, packed(held_columns))
     result = T.StructType([*rows.schema, T.StructField("kept", T.BinaryType()), T.StructField("removed", T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])))])

@@ -60,6 +60,18 @@ def _stretch(text: bytes, at: int) -> Strings:
     return Strings(start + at, windows, pieces[anchor[start]], content)
 
 
+def single_windows(text: bytes, strings: Strings) -> Strings:
+    """Every window of a text's strings as a string of its own."""
+    many = strings.windows
+    start = np.repeat(strings.start - np.cumsum(many) + many, many) + np.arange(many.sum())
+    content = np.zeros(len(start), np.uint64)
+    if len(start):
+        words = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
+        for at in (*range(0, WINDOW - 8, 8), WINDOW - 8):
+            content = mixed(content + words[start + at] * FACTORS[0])
+    return Strings(start, np.ones_like(start), np.repeat(strings.anchor, many), content)
+
+
 def suffix_order(text: np.ndarray, string: np.ndarray, left: np.ndarray) -> np.ndarray:
     """Suffixes of several strings in order. ``text`` holds characters from 1 up, and a 0 that ends each string.
 

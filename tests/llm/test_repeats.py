@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from loadline.llm import repeated_text
 from loadline.llm.repeated_text import remove_repeated_text
 from loadline.llm.repeats import WINDOW, anchored_strings, first_owners
 
@@ -65,6 +66,22 @@ def test_table_equals_brute_force(make_docs):
     assert {r.source for r in got} == {"made-up"}
 
 
+def test_strings_beside_a_frequent_passage_are_not_compared_at_once(make_docs, monkeypatch):
+    def few(strings, owners):
+        assert len(strings) < 100
+        return first_owners(strings, owners)
+
+    monkeypatch.setattr(repeated_text, "first_owners", few)
+    monkeypatch.setattr(repeated_text, "COMPARED_BYTES", 1000)
+    monkeypatch.setattr(repeated_text, "CROWD", 20, raising=False)
+    rng = random.Random(5)
+    word = lambda n: "".join(rng.choice("abcdefghij") for _ in range(n))
+    passage, ends = word(120), [word(30) for _ in range(40)]
+    texts = [word(30) + rng.choice(ends)[rng.randrange(20) :] + passage + rng.choice(ends)[: rng.randrange(30)] + word(30) for _ in range(400)] + made_up_texts(9)
+    got = remove_repeated_text(make_docs(texts, 5)).orderBy("doc_id").collect()
+    assert [(r.doc_id, len((r.text or "").encode()), sum(s.end - s.start for s in r.removed), len(r.removed), bytes(r.kept)) for r in got] == cut_by_brute_force(list(enumerate(texts)))
+
+
 def test_odd_tables(spark, make_docs):
     assert remove_repeated_text(make_docs(["a"]).limit(0)).count() == 0
     rows = spark.createDataFrame([(1, "y" * 60, "k"), (1, "y" * 60, "k"), (None, "y" * 60, None), (None, None, None)], "doc_id long, text string, kept string")
