@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loadline.llm.bit_slices import top_matches
 from loadline.llm.curve_packing import pack_along_curve
+from loadline.llm.exact_copies import exact_copies
 from loadline.llm.fit_packing import pack_best_fit
 from loadline.llm.near_duplicates import near_duplicates
 from loadline.llm.personal_data import KINDS, personal_data
@@ -87,3 +88,8 @@ def rule_filtered_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as SentencePiece ids."""
     return encode_pieces(table(spark, data_dir, "documents"), piece_table(spark))
+
+
+def documents_without_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are exact copies but for white space, and which of each group stays."""
+    return exact_copies(table(spark, data_dir, "documents"))
