@@ -20,6 +20,7 @@ from loadline.llm.quality import quality_score, text_statistics, train_quality
 from loadline.llm.quality_rules import apply_rules, measured
 from loadline.llm.repeated_text import remove_repeated_text
 from loadline.llm.storage import staged
+from loadline.llm.token_alignment import alignment_digests
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -93,3 +94,8 @@ def piece_encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are exact copies but for white space, and which of each group stays."""
     return exact_copies(table(spark, data_dir, "documents"))
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the ids of two tokenizers line up in every document."""
+    return alignment_digests(table(spark, data_dir, "documents"))
