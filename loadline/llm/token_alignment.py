@@ -2,8 +2,8 @@
 
 Tokens of both that end at the same byte are linked, and such ends cut both id lists
 into groups that cover the same text. Neither tokenizer joins characters across a
-single space or line break between words, so both always end a token there: each
-distinct word is encoded and aligned once, and a text is its words in a row.
+single space or line break between words, so both always end a token there: the distinct
+words of some thousand texts are encoded and aligned once, and a text is its words in a row.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,25 +36,24 @@ IRREGULAR = f"^[ \\n]|[ \\n]$|[ \\n][ \\n]|[{OTHER_SPACE}\\x01]"
 #: Where an irregular text can be cut all the same: before a single space between words.
 CUT = re.compile(r"(?<=\S)(?= \S)")
 
-#: Distinct words a Python worker remembers before it starts over, and documents aligned together.
-REMEMBERED_WORDS, SLICE = 200_000, 2048
+#: Documents whose words are aligned together.
+SLICE = 4096
 
 
-def pair_code(a: int, b: int) -> int:
-    """Two token ids as one number; the ids are ``code >> 32`` and ``code & 0xFFFFFFFF``."""
-    return a << 32 | b
+def align(a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where tokens of both kinds end together, given how many bytes each token stands for, at least one.
 
-
-def align(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> tuple[list[tuple[list[int], list[int]]], list[int]]:
-    """Groups of ids that cover the same bytes, and the codes of ids that end together.
-
-    ``a`` and ``b`` are the ids of one text and ``a_sizes`` and ``b_sizes`` how many bytes each stands for, at least one.
+    Returns these ends in bytes, and how many tokens of either kind lie before each.
     """
-    a_ends = {end: i for i, end in enumerate(accumulate(a_sizes), 1)}
-    b_ends = {end: i for i, end in enumerate(accumulate(b_sizes), 1)}
+    a_ends = dict(zip(np.cumsum(a_sizes).tolist(), range(1, len(a_sizes) + 1), strict=True))
+    b_ends = dict(zip(np.cumsum(b_sizes).tolist(), range(1, len(b_sizes) + 1), strict=True))
     shared = sorted(a_ends.keys() & b_ends.keys())
-    groups = [(a[a_ends[x] if x else 0 : a_ends[y]], b[b_ends[x] if x else 0 : b_ends[y]]) for x, y in pairwise([0, *shared])]
-    return groups, [pair_code(x[-1], y[-1]) for x, y in groups]
+    return np.array(shared, np.int64), np.array([a_ends[e] for e in shared], np.int64), np.array([b_ends[e] for e in shared], np.int64)
+
+
+def joined(values: pa.Array, ends: np.ndarray, mark: str | bytes) -> pa.Array:
+    """Consecutive values joined, up to each of the ``ends``."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), values), mark)
 
 
 def _byte_values() -> dict[str, int]:
@@ -64,6 +63,19 @@ def _byte_values() -> dict[str, int]:
     return {chr(x): x for x in plain} | {chr(256 + i): x for i, x in enumerate(rest)}
 
 
+class Vocabulary:
+    """What each id of a tokenizer stands for, and how many bytes that is."""
+
+    def __init__(self, tokens: list[bytes]) -> None:
+        self.bytes = pa.array(tokens, pa.binary())
+        self.sizes = np.array(list(map(len, tokens)))
+
+    def spell(self, ids: list[list[int]]) -> pa.Array:
+        """The bytes of each list of ids."""
+        flat = pa.array(list(chain.from_iterable(ids)), pa.int64())
+        return joined(self.bytes.take(flat), np.cumsum(list(map(len, ids))), b"")
+
+
 class WordAligner:
     """Encodes words with a byte-level tokenizer and a SentencePiece model and aligns their ids."""
 
@@ -75,41 +87,46 @@ class WordAligner:
         self.a = Tokenizer.from_file(byte_level)
         self.a.encode_special_tokens = True
         values = _byte_values()
-        self.a_bytes = {i: bytes(values.get(c, 0) for c in token) for token, i in self.a.get_vocab().items()}
+        tokens = {i: bytes(values.get(c, 0) for c in token) for token, i in self.a.get_vocab().items()}
+        self.a_vocabulary = Vocabulary([tokens.get(i, b"") for i in range(max(tokens) + 1)])
         self.b = sentencepiece.SentencePieceProcessor(model_file=pieces)
-        self.b_bytes = [bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace("▁", " ").encode() for i in range(self.b.get_piece_size())]
+        names = map(self.b.id_to_piece, range(self.b.get_piece_size()))
+        self.b_vocabulary = Vocabulary([bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)])
+        self.numbers = pa.array(list(map(str, range(max(len(self.a_vocabulary.sizes), len(self.b_vocabulary.sizes))))))
         # A word that no space precedes is encoded behind a line break, which never joins with it.
         self.line_break = len(self.b.encode("\n"))
-        self.known: dict[str, tuple] = {}
-
-    def words(self, words: list[str]) -> list[tuple]:
-        """For each word: ids of either kind, groups, text of the groups, links; no ids if the tokens don't give the word back."""
-        if len(self.known) + len(words) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
-        texts = [w[1:] if w.startswith(JOINED) else f" {w}" for w in new]
-        behind = [t[1:] if t.startswith(" ") else f"\n{t}" for t in texts]
-        both = zip(new, texts, self.a.encode_batch_fast(texts, add_special_tokens=False), self.b.encode(behind, num_threads=1), strict=True)
-        for word, text, a, b in both:
-            a, b = a.ids, b if text.startswith(" ") else b[self.line_break :]
-            a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-            if not b"".join(a_parts) == b"".join(b_parts) == text.encode():
-                self.known[word] = (-1, 0, 0, "", [])
-                continue
-            groups, links = align(a, b, list(map(len, a_parts)), list(map(len, b_parts)))
-            listed = ";".join(",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in groups)
-            self.known[word] = (len(a), len(b), len(groups), listed, links)
-        return [self.known[w] for w in words]
+
+    def words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array, pa.Array]:
+        """For each word: how many ids of either kind, how many groups, these as text, and links.
+
+        A word that the tokens of either kind don't give back has -1 ids.
+        """
+        texts = [w[1:] if w.startswith(JOINED) else f" {w}" for w in words]
+        a = [e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)]
+        b = self.b.encode([t[1:] if t.startswith(" ") else f"\n{t}" for t in texts], num_threads=1)
+        b = [ids if t.startswith(" ") else ids[self.line_break :] for t, ids in zip(texts, b, strict=True)]
+        raw = pa.array([t.encode() for t in texts], pa.binary())
+        lost = ~pc.and_(pc.equal(self.a_vocabulary.spell(a), raw), pc.equal(self.b_vocabulary.spell(b), raw)).to_numpy(zero_copy_only=False)
+        for i in np.flatnonzero(lost):
+            a[i] = b[i] = []
+        a_ids, b_ids = (np.fromiter(chain.from_iterable(x), np.int64) for x in (a, b))
+        n_a, n_b = (np.array(list(map(len, x)), np.int64) for x in (a, b))
+        shared, a_cuts, b_cuts = align(self.a_vocabulary.sizes[a_ids], self.b_vocabulary.sizes[b_ids])
+        ends = np.searchsorted(shared, np.cumsum(np.where(lost, 0, pc.binary_length(raw).to_numpy())), "right")
+        listed = pc.binary_join_element_wise(joined(self.numbers.take(pa.array(a_ids)), a_cuts, ","), joined(self.numbers.take(pa.array(b_ids)), b_cuts, ","), "|")
+        links = pa.array(a_ids[a_cuts - 1] << 32 | b_ids[b_cuts - 1])
+        links = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), links)
+        return np.where(lost, -1, n_a), n_b, np.diff(ends, prepend=0), joined(listed, ends, ";"), links
 
 
 @lru_cache(maxsize=1)
 def word_aligner(byte_level: str, pieces: str) -> WordAligner:
-    """The worker's aligner; it outlives a task, and so do the words it knows."""
+    """The worker's aligner; it outlives a task."""
     return WordAligner(byte_level, pieces)
 
 
 def parts_of(texts: pa.Array) -> pa.Array:
-    """Each text's words, in the spelling that ``WordAligner.words`` takes; null where there is no text."""
+    """Each text's words, in the spelling that ``WordAligner.words`` takes; an empty text is one word without tokens."""
     spaced = pc.replace_substring(texts, "\n", f" {JOINED}\n {JOINED}")
     rows = pc.split_pattern(spaced, " ")
     odd = pc.fill_null(pc.match_substring_regex(texts, IRREGULAR), False)
@@ -125,7 +142,7 @@ def align_tokens(docs: DataFrame, byte_level: str | None = None, pieces: str | N
 
     Both encode each text with a space before it, without special tokens. Returns one row per row of ``docs``:
     ``doc_id``, ``n_a``, ``n_b`` and ``n_groups``; ``alignment``, the groups as text (A's ids, ``|``, B's ids, parted by ``;``); and
-    ``links``, a code (see ``pair_code``) for each two tokens that end together. A null or empty text, or one that the
+    ``links``, ``a << 32 | b`` for each two tokens ``a`` and ``b`` that end together. A null or empty text, or one that the
     tokens of either don't give back, has no tokens. Other columns are ignored.
     """
     paths = byte_level or tokenizer_path("byte_bpe_50k.json"), pieces or tokenizer_path("piece_bpe_32k.model")
@@ -138,21 +155,20 @@ def align_tokens(docs: DataFrame, byte_level: str | None = None, pieces: str | N
             for at in range(0, batch.num_rows, SLICE):
                 part = batch.slice(at, SLICE)
                 texts = part.column(1).cast(pa.string())
-                rows = parts_of(pc.if_else(pc.equal(texts, ""), pa.scalar(None, pa.string()), texts))
+                rows = parts_of(texts)
                 words = rows.flatten().dictionary_encode()
-                *sizes, listed, links = zip(*aligner.words(words.dictionary.to_pylist()), strict=True) if len(words) else ([], [], [], [], [])
+                *sizes, listed, links = aligner.words(words.dictionary.to_pylist())
                 bounds = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy())])
                 codes = words.indices.to_numpy()
                 # Without its tokens, a text is left without words.
-                good = np.diff(np.concatenate([[0], np.cumsum(np.array(sizes[0], np.int64)[codes] < 0)])[bounds]) == 0
+                good = np.diff(np.concatenate([[0], np.cumsum(sizes[0][codes] < 0)])[bounds]) == 0
                 codes = codes[np.repeat(good, np.diff(bounds))]
                 bounds = np.concatenate([[0], np.cumsum(np.where(good, np.diff(bounds), 0))])
-                totals = [np.diff(np.concatenate([[0], np.cumsum(np.array(s, np.int64)[codes])])[bounds]) for s in sizes]
-                offsets = pa.array(bounds, pa.int32())
-                alignment = pc.binary_join(pa.ListArray.from_arrays(offsets, pa.array(listed, pa.string()).take(pa.array(codes))), ";")
-                found = pa.array(links, pa.list_(pa.int64())).take(pa.array(codes))
+                totals = [np.diff(np.concatenate([[0], np.cumsum(s[codes])])[bounds]) for s in sizes]
+                alignment = joined(listed.take(pa.array(codes)), bounds[1:], ";")
                 ends = pa.array(np.concatenate([[0], np.cumsum(totals[2])]), pa.int32())
-                yield pa.record_batch([part.column(0), *map(pa.array, totals), alignment, pa.ListArray.from_arrays(ends, found.flatten())], names=schema.names)
+                found = pa.ListArray.from_arrays(ends, links.take(pa.array(codes)).flatten())
+                yield pa.record_batch([part.column(0), *map(pa.array, totals), alignment, found], names=schema.names)
 
     return texts.mapInArrow(aligned, schema)
 
