@@ -18,6 +18,10 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 LAYOUT_FIELDS = {"yyyy": "[0-9]{4}", "M": "[0-9]{1,2}", "MM": "[0-9]{2}", "d": "[0-9]{1,2}", "dd": "[0-9]{2}", "HH": "[0-9]{2}", "mm": "[0-9]{2}", "ss": "[0-9]{2}"}
 
 
+#: Layouts that a cast reads too, which is faster than taking the fields apart.
+CAST_LAYOUTS = ("yyyy-M-d", "yyyy-M-d HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss")
+
+
 def null_missing_tokens(c: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """Null out values equal to one of ``tokens``; exact, whole-value match."""
     return F.when(~c.isin(list(tokens)), c)
@@ -55,11 +59,19 @@ def parse_day_timestamp(c: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Col
     time must exist (no 2024-02-30, no second 60). Anything else, leading or trailing
     spaces included, gives null. The wall-clock time is kept as written.
     """
-    return F.coalesce(*(_in_layout(c, layout) for layout in layouts))
+    standard = [x for x in layouts if x in CAST_LAYOUTS]
+    pattern = "|".join("".join(LAYOUT_FIELDS.get(t) or re.escape(t.strip("'")) for t in _tokens(x)) for x in standard)
+    cast = [F.when(c.rlike(f"^({pattern})\\z"), c.try_cast("timestamp_ntz"))] if standard else []
+    return F.coalesce(*cast, *(_in_layout(c, x) for x in layouts if x not in CAST_LAYOUTS))
+
+
+def _tokens(layout: str) -> list[str]:
+    """The fields of a layout and what parts them."""
+    return [m[0] for m in re.finditer(r"'[^']*'|([A-Za-z])\1*|.", layout)]
 
 
 def _in_layout(c: Column, layout: str) -> Column:
-    tokens = [m[0] for m in re.finditer(r"'[^']*'|([A-Za-z])\1*|.", layout)]
+    tokens = _tokens(layout)
     pattern = "".join(LAYOUT_FIELDS.get(t) or re.escape(t.strip("'")) for t in tokens)
     fields = [t[0] for t in tokens if t in LAYOUT_FIELDS]
     parts = F.split(c, "[^0-9]+")

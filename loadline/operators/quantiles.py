@@ -5,14 +5,13 @@ one hash map and merges a global quantile on a single task, so memory grows
 with the data. :func:`exact_quantiles` finds the same linearly interpolated
 quantile in two steps of counting, the same for every input:
 
-1. Equal values are counted together, before the shuffle. Rounding a value to
-   single precision keeps the order, so the rounded values with their counts tell
-   which of them holds each wanted rank.
-2. Only the values that round to those are ordered exactly.
-
-Each window runs over counts, not rows: of a group's rounded values in the first step
-and of the values behind one rounded value in the second. A hot value or a hot group
-collapses before either.
+1. Equal values are counted together, before the shuffle, and then by narrow ranges
+   of values. The ranges' counts tell which of them holds each wanted rank.
+2. Only the values in those ranges are ordered exactly.
+
+Each window runs over counts, not rows: of a group's ranges in the first step, of which
+a column has some ten thousand, and of the values of one range in the second. A hot
+value or a hot group collapses before either, and no task orders all values of a column.
 """
 
 from __future__ import annotations
@@ -27,6 +26,9 @@ from loadline.operators.joins import null_safe_join
 #: Salt buckets of the first sketch merge level.
 SKETCH_SALTS = 1024
 
+#: Ranges for each factor of e between values; a range spans 0.1 percent.
+RANGES = 1 << 10
+
 _COL = "column_name"
 
 
@@ -74,6 +76,13 @@ def _quantile_at(sketch: Column, rank: float) -> Column:
     return F.kll_sketch_get_quantile_double(sketch, F.lit(rank))
 
 
+def value_range(v: Column) -> Column:
+    """The number of the range that a double lies in; larger values never have a smaller one."""
+    # Logarithms of doubles lie between -745 and 710; infinity and NaN share the last range.
+    size = F.floor((F.least(F.ln(F.abs(v)), F.lit(1000.0)) + 1000) * RANGES)
+    return F.when(v > 0, size).when(v < 0, -size).otherwise(0)
+
+
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Mapping[str, float], group_cols: Sequence[str] = ()) -> DataFrame:
     """Exact linearly interpolated quantiles of ``columns``, per group.
 
@@ -89,8 +98,10 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Mapping[str, f
     first, end = F.col("_end") - F.col("_count"), F.col("_end")
     holds = lambda rank: (first <= rank) & (rank < end)
 
-    counts = _long_values(df, group_cols, columns).groupBy(*keys, "v").agg(F.count("v").alias("_count"))
-    counts = counts.withColumn("_near", F.col("v").cast("float"))
+    rows = _long_values(df, group_cols, columns).withColumn("_near", value_range(F.col("v")))
+    # The ranges of a whole table are few, so each row is counted in its range and only the rows of wanted ranges are shuffled.
+    # Groups may be many and have few values each: there, equal values are counted together once, for both steps.
+    counts = rows.groupBy(*keys, "_near", "v").agg(F.count("v").alias("_count")) if group_cols else rows.select(*keys, "_near", "v", F.when(F.col("v").isNull(), 0).otherwise(1).alias("_count"))
     group = Window.partitionBy(*keys)
     near = counts.groupBy(*keys, "_near").agg(F.sum("_count").alias("_count"))
     near = near.select(*keys, "_near", "_count", F.sum("_count").over(group).alias("n"), F.sum("_count").over(group.orderBy("_near")).alias("_end"))
@@ -98,8 +109,12 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Mapping[str, f
     for low, high, _ in ranks.values():
         wanted = wanted | holds(low) | holds(high)
     near = near.where(wanted).select(*keys, "_near", "n", first.alias("_before"))
+    if group_cols:
+        values = null_safe_join(counts, near, [*keys, "_near"])
+    else:
+        # At most two ranges for each probability and column.
+        values = counts.join(F.broadcast(near), [*keys, "_near"]).groupBy(*keys, "_near", "n", "_before", "v").agg(F.sum("_count").alias("_count"))
 
-    values = null_safe_join(counts, near, [*keys, "_near"])
     values = values.withColumn("_end", F.col("_before") + F.sum("_count").over(Window.partitionBy(*keys, "_near").orderBy("v")))
     at = lambda rank: F.max(F.when(holds(rank), F.col("v")))
     picked = values.groupBy(*keys, "n").agg(*[at(rank).alias(f"_{i}_{name}") for name, (low, high, _) in ranks.items() for i, rank in enumerate((low, high))])

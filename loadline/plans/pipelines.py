@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loadline.columns import CAPACITY, DATE, DATE_LAYOUTS, DEMAND, SERIES_KEYS, USAGE_COLUMNS
 from loadline.operators.audit import QUARTILES, series_with_gaps
-from loadline.operators.bounds import repair_availability, winsorize_iqr
+from loadline.operators.bounds import iqr_fences, repair_availability, winsorize_iqr
 from loadline.operators.clean import (
     UNREADABLE_COST,
     coerce_numeric,
@@ -49,11 +49,14 @@ def repair_typed(df: DataFrame, unreadable_col: str | None = None) -> DataFrame:
     Each statistic is computed over all rows reaching its step: medians over
     the deduplicated rows, fences over the filled and repaired ones. Capacity
     and cost are filled from imputed but unclipped demand; cost is never
-    clipped. The filled rows are written once, for the fences and the result to read.
+    clipped. The filled rows are written once, for the fences and the result to read,
+    and the fences, one row a column, are computed once, however often the result is read.
     """
     imputed = impute_group_median(df)
     filled = fill_cost(fill_capacity(imputed), unreadable_col=unreadable_col)
-    return winsorize_iqr(staged(repair_availability(filled), "repaired"))
+    repaired = staged(repair_availability(filled), "repaired")
+    fences = iqr_fences(repaired)
+    return winsorize_iqr(repaired, fences=df.sparkSession.createDataFrame(fences.collect(), fences.schema))
 
 
 def stage_distinct(raw: DataFrame, stage_dir: str, layouts: Sequence[str] = DATE_LAYOUTS) -> CleanStages:
