@@ -37,6 +37,7 @@ JOBS: dict[str, Job] = {
     "daily_usage_panel": series.daily_usage_panel,
     "monthly_capacity_report": series.monthly_capacity_report,
     "backtest_demand_forecast": series.backtest_demand_forecast,
+    "unusual_demand": series.unusual_demand,
     "drop_exact_duplicates": typed.drop_exact_duplicates,
     "series_medians": typed.series_medians,
     "approx_series_medians": typed.approx_series_medians,
@@ -76,6 +77,7 @@ JOBS: dict[str, Job] = {
     "dedup_feed_redeliveries": feed.dedup_feed_redeliveries,
     "clean_feed_usage": feed.clean_feed_usage,
     "latest_usage": feed.latest_usage,
+    "features_as_known": feed.features_as_known,
     "stream_dedup_feed": streaming.stream_dedup_feed,
     "stream_clean_feed": streaming.stream_clean_feed,
     "upsert_latest_usage": streaming.upsert_latest_usage,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadline.columns import USAGE_COLUMNS
+from loadline.operators.as_known import features_as_known as as_known
 from loadline.operators.feed import first_deliveries, latest_readings, reading_key_columns
 from loadline.plans.pipelines import clean_raw
 from loadline.plans.raw import write_clean
@@ -33,3 +34,8 @@ def clean_feed_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     out_dir = table_job_dir(spark, "clean_feed_usage", data_dir)
     write_clean(clean_raw(raw, stage_dir=f"{out_dir}/stage"), out_dir)
     return read_clean_csv(spark, f"{out_dir}/table")
+
+
+def features_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each newest reading with the history features that were known before its date."""
+    return as_known(reading_key_columns(first_deliveries(usage_feed(spark, data_dir))))

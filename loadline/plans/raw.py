@@ -122,20 +122,20 @@ def reload_clean_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_clean_job(spark, data_dir, "reload_clean_usage")
 
 
-def _distinct(spark: SparkSession, data_dir: str, job: str) -> CleanStages:
+def distinct_rows(spark: SparkSession, data_dir: str, job: str) -> CleanStages:
     """The raw file's distinct valid rows, staged, with the counts of what was dropped."""
     return stage_distinct(_raw(spark, data_dir), f"{table_job_dir(spark, job, data_dir)}/stage")
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows in, rows dropped for their date, copies removed, rows out."""
-    return _distinct(spark, data_dir, "cleaning_report").report
+    return distinct_rows(spark, data_dir, "cleaning_report").report
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column counts of the raw file and of the clean table; repairs drop no row."""
     shape = lambda stage, rows: F.struct(F.lit(stage).alias("stage"), F.col(rows).alias("n_rows"), F.lit(len(USAGE_COLUMNS)).cast("int").alias("n_columns"))
-    return _distinct(spark, data_dir, "table_shape").report.select(F.inline(F.array(shape("raw", "raw_rows"), shape("clean", "clean_rows"))))
+    return distinct_rows(spark, data_dir, "table_shape").report.select(F.inline(F.array(shape("raw", "raw_rows"), shape("clean", "clean_rows"))))
 
 
 def clean_csv_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +191,7 @@ def preview_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filled_demand_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each keyed row's filled (unclipped) demand with its seven-reading mean."""
-    rows = _distinct(spark, data_dir, "filled_demand_rolling")
+    rows = distinct_rows(spark, data_dir, "filled_demand_rolling")
     imputed = impute_group_median(rows.table)
     feats = history_features(imputed, lags=(), rolling=(("rolling_mean_7", 7, True),))
     return feats.where(keyed(SERIES_KEYS)).select(*SERIES_KEYS, "date", DEMAND, "rolling_mean_7")
