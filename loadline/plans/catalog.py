@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadline.plans import feed, raw, series, typed
+from loadline.plans import feed, planning, raw, series, typed
 from loadline.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -38,6 +38,9 @@ JOBS: dict[str, Job] = {
     "monthly_capacity_report": series.monthly_capacity_report,
     "backtest_demand_forecast": series.backtest_demand_forecast,
     "unusual_demand": series.unusual_demand,
+    "forecast_demand": planning.forecast_demand,
+    "forecast_all_levels": planning.forecast_all_levels,
+    "optimize_capacity": planning.optimize_capacity,
     "drop_exact_duplicates": typed.drop_exact_duplicates,
     "series_medians": typed.series_medians,
     "approx_series_medians": typed.approx_series_medians,
