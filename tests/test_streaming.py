@@ -11,11 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
-from tests.conftest import data_root
 from loadline.operators.audit import series_with_gaps
 from loadline.operators.feed import first_deliveries, latest_readings, reading_key_columns
 from loadline.sources import read_usage_feed, table_path
-from loadline.streaming import feed
+from loadline.plans import feed as feed_jobs
+from loadline.streaming import feed, jobs
+from tests.conftest import data_root
 
 PARTS = 6
 
@@ -103,3 +104,18 @@ def test_stream_null_counts_match_batch(spark, landed, tmp_path):
 
     got = _run_twice(spark, landed, tmp_path, feed.stream_null_counts)
     assert_same_rows(got.toPandas(), null_profile(batch_feed(spark)).toPandas(), "nulls")
+
+
+def test_registered_jobs_go_on_where_they_stopped(spark, scratch_dir):
+    log = spark.read.parquet(table_path(str(data_root() / "odd"), "usage_feed"))
+    folder = f"{scratch_dir}/growing"
+    put = lambda part, name: part.coalesce(1).write.parquet(f"{folder}/{name}")
+    half = log.agg(F.percentile_approx("batch_id", 0.5)).first()[0]
+    put(log.where(F.col("batch_id") <= half), "usage_feed.parquet")
+    first = jobs.stream_dedup_feed(spark, folder).count()
+    assert jobs.stream_dedup_feed(spark, folder).count() == first
+    latest = jobs.upsert_latest_usage(spark, folder).count()
+    put(log.where(F.col("batch_id") > half), "usage_feed.parquet-2")
+    again = jobs.stream_dedup_feed(spark, folder)
+    assert first < again.count() == log.select("record_id").distinct().count()
+    assert latest < jobs.upsert_latest_usage(spark, folder).count() == feed_jobs.latest_usage(spark, str(data_root() / "odd")).count()
