@@ -17,8 +17,8 @@ from loadline.llm.storage import staged
 #: Rows of an index block, queries that meet a block in one task, least tasks for a block.
 BLOCK_ROWS, GROUP_QUERIES, LEAST_GROUPS = 1 << 15, 4096, 8
 
-#: Components beyond this are cut to it, so that scores fit 64 bits.
-LARGEST = 1 << 24
+#: Greatest sum of squared components, so that every score fits 64 bits.
+LARGEST = 1 << 62
 
 
 class Slices:
@@ -97,7 +97,9 @@ def quantised(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """``id`` and ``vector``: floor(256 x) of each component, for vectors whose components are all finite."""
     wide = F.transform(vector_col, lambda x: x.cast("double"))
     finite = F.forall(wide, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    whole = F.transform(wide, lambda x: F.floor(F.greatest(F.least(x * 256, F.lit(float(LARGEST))), F.lit(float(-LARGEST)))))
+    whole = F.transform(wide, lambda x: F.floor(x * 256))
+    most = F.array_max(F.transform(wide, F.abs)) * 256 + 1
+    whole = F.when(F.size(vector_col) * most * most < LARGEST, whole).otherwise(F.raise_error(F.lit("vector components are too large for scores of 64 bits")))
     return vectors.where(finite & (F.size(vector_col) > 0) & F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.min(whole).alias("vector"))
 
 
@@ -110,7 +112,8 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str
 
     Vectors that are null or empty, hold null, NaN or infinite components, or lack an id,
     take no part. Of rows with the same id the smallest vector counts. Vectors of other
-    lengths than the query's do not match it. Other columns are not read.
+    lengths than the query's do not match it. Components so large that a score might not fit 64 bits
+    (beyond some 10**6 for a thousand components) stop the job. Other columns are not read.
     """
     rows = staged(quantised(vectors, id_col, vector_col), "bit-slices")
     asked = quantised(queries, id_col, vector_col)

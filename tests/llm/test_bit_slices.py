@@ -36,6 +36,14 @@ def test_small_odd_table(spark):
     assert top_matches(table.limit(0), table).count() == 0
 
 
+def test_large_components(spark):
+    rows = [(1, [1.0]), (2, [1e5]), (3, [2e5]), (4, [-3e6])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert sorted(map(tuple, top_matches(table, table, k=3).collect())) == by_sorting(rows, lambda i: True, 3)
+    with pytest.raises(Exception, match="too large for scores"):
+        top_matches(spark.createDataFrame([(1, [1e9])], table.schema), table).collect()
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_query_equals_sorting(spark, folder):
     folder = str(data_root() / folder)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+import corpus_pipeline
 from corpus_pipeline import STAGES, run
 from tests.conftest import data_root
 
@@ -26,3 +27,11 @@ def test_stages_keep_columns_and_plain_documents(spark, make_docs, name, stage):
     if name != "quality classifier":
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, docs.collect()))
     assert stage(spark, docs.limit(0), folder).count() == 0
+
+
+def test_cutting_text_keeps_columns_of_the_same_name(spark, make_docs):
+    passage = " ".join(f"passage{i}" for i in range(20))
+    docs = make_docs([f"first {passage} a", f"second {passage} b", None]).selectExpr("*", "doc_id * 10 as kept", "'own' as removed")
+    got = {r.doc_id: r for r in corpus_pipeline.cut_repeated_text(spark, docs, "").collect()}
+    assert [(got[i].kept, got[i].removed) for i in range(3)] == [(0, "own"), (10, "own"), (20, "own")]
+    assert passage in got[0].text and passage not in got[1].text and got[2].text is None
