@@ -35,16 +35,24 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents whose five-word shingles overlap by 80 % or more, keep the one with the least id."""
+    """Of documents whose five-word shingles overlap by 80 % or more, keep the one with the least id.
+
+    Texts without words are copies of nothing. Ids must not repeat: rows that share one stay or go together.
+    """
     copies = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
     return without(docs, staged(copies, "copies"))
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut text of 50 bytes and more that a document with a smaller id holds too."""
-    cut = remove_repeated_text(docs)
+    """Cut text of 50 bytes and more that a document with a smaller id holds too.
+
+    Null texts stay null. Columns of the table that are named like those of the cut, ``kept`` and ``removed``, stay as they are.
+    """
+    aside = {c: f"_own_{c}" for c in ("kept", "removed") if c in docs.columns}
+    cut = remove_repeated_text(docs.withColumnsRenamed(aside))
     text = F.when(F.size("removed") > 0, kept_text(F.col("kept"))).otherwise(F.col("text"))
-    return with_text(cut.withColumn("text", text), F.col("text")).select(docs.columns)
+    cut = with_text(cut.withColumn("text", text), F.col("text")).drop("kept", "removed")
+    return cut.withColumnsRenamed({own: c for c, own in aside.items()}).select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
