@@ -3,7 +3,7 @@
 Tokens of both that end at the same byte are linked, and such ends cut both id lists
 into groups that cover the same text. Neither tokenizer joins characters across a
 single space or line break between words, so both always end a token there: the distinct
-words of some thousand texts are encoded and aligned once, and a text is its words in a row.
+words of a batch of texts are encoded and aligned once, and a text is its words in a row.
 """
 
 from __future__ import annotations
@@ -36,8 +36,8 @@ IRREGULAR = f"^[ \\n]|[ \\n]$|[ \\n][ \\n]|[{OTHER_SPACE}\\x01]"
 #: Where an irregular text can be cut all the same: before a single space between words.
 CUT = re.compile(r"(?<=\S)(?= \S)")
 
-#: Documents whose words are aligned together.
-SLICE = 4096
+#: Words that are encoded together, and documents that are put together from them at once.
+WORDS, DOCUMENTS = 1 << 14, 512
 
 
 def align(a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -137,6 +137,20 @@ def parts_of(texts: pa.Array) -> pa.Array:
     return pa.array([cut(t.as_py()) if o else r.as_py() for t, o, r in zip(texts, odd.to_pylist(), rows, strict=True)], pa.list_(pa.string()))
 
 
+def put_together(codes: np.ndarray, bounds: np.ndarray, sizes: list[np.ndarray], listed: pa.Array, links: pa.Array) -> list[pa.Array]:
+    """What is known of some texts' words, joined for each text; a text with a word that its tokens don't give back has nothing.
+
+    ``codes`` are the places of all words in ``sizes``, ``listed`` and ``links``, and ``bounds`` parts them by text.
+    """
+    total = lambda values: np.diff(np.concatenate([[0], np.cumsum(values)])[bounds])
+    good, counts = total(sizes[0][codes] < 0) == 0, np.diff(bounds)
+    codes = codes[np.repeat(good, counts)]
+    bounds = np.concatenate([[0], np.cumsum(np.where(good, counts, 0))])
+    totals = [total(s[codes]) for s in sizes]
+    ends = pa.array(np.concatenate([[0], np.cumsum(totals[2])]), pa.int32())
+    return [*map(pa.array, totals), joined(listed.take(pa.array(codes)), bounds[1:], ";"), pa.ListArray.from_arrays(ends, links.take(pa.array(codes)).flatten())]
+
+
 def align_tokens(docs: DataFrame, byte_level: str | None = None, pieces: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Align the ids of a byte-level tokenizer (A) with those of a SentencePiece model (B).
 
@@ -152,23 +166,18 @@ def align_tokens(docs: DataFrame, byte_level: str | None = None, pieces: str | N
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = word_aligner(*paths)
         for batch in batches:
-            for at in range(0, batch.num_rows, SLICE):
-                part = batch.slice(at, SLICE)
-                texts = part.column(1).cast(pa.string())
-                rows = parts_of(texts)
-                words = rows.flatten().dictionary_encode()
-                *sizes, listed, links = aligner.words(words.dictionary.to_pylist())
-                bounds = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy())])
-                codes = words.indices.to_numpy()
-                # Without its tokens, a text is left without words.
-                good = np.diff(np.concatenate([[0], np.cumsum(sizes[0][codes] < 0)])[bounds]) == 0
-                codes = codes[np.repeat(good, np.diff(bounds))]
-                bounds = np.concatenate([[0], np.cumsum(np.where(good, np.diff(bounds), 0))])
-                totals = [np.diff(np.concatenate([[0], np.cumsum(s[codes])])[bounds]) for s in sizes]
-                alignment = joined(listed.take(pa.array(codes)), bounds[1:], ";")
-                ends = pa.array(np.concatenate([[0], np.cumsum(totals[2])]), pa.int32())
-                found = pa.ListArray.from_arrays(ends, links.take(pa.array(codes)).flatten())
-                yield pa.record_batch([part.column(0), *map(pa.array, totals), alignment, found], names=schema.names)
+            rows = parts_of(batch.column(1).cast(pa.string()))
+            words = rows.flatten().dictionary_encode()
+            lots = [aligner.words(words.dictionary[at : at + WORDS].to_pylist()) for at in range(0, len(words.dictionary), WORDS)]
+            if not lots:
+                lots = [aligner.words([])]
+            *sizes, listed, links = zip(*lots, strict=True)
+            sizes, listed, links = list(map(np.concatenate, sizes)), pa.concat_arrays(listed), pa.concat_arrays(links)
+            codes = words.indices.to_numpy()
+            ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy())])
+            for at in range(0, batch.num_rows, DOCUMENTS):
+                own = ends[at : at + DOCUMENTS + 1]
+                yield pa.record_batch([batch.column(0).slice(at, DOCUMENTS), *put_together(codes[own[0] : own[-1]], own - own[0], sizes, listed, links)], names=schema.names)
 
     return texts.mapInArrow(aligned, schema)
 
