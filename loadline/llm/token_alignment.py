@@ -3,7 +3,7 @@
 Tokens of both that end at the same byte are linked, and such ends cut both id lists
 into groups that cover the same text. Neither tokenizer joins characters across a
 single space or line break between words, so both always end a token there: the distinct
-words of a batch of texts are encoded and aligned once, and a text is its words in a row.
+words of some thousand texts are encoded and aligned once, and a text is its words in a row.
 """
 
 from __future__ import annotations
@@ -36,8 +36,8 @@ IRREGULAR = f"^[ \\n]|[ \\n]$|[ \\n][ \\n]|[{OTHER_SPACE}\\x01]"
 #: Where an irregular text can be cut all the same: before a single space between words.
 CUT = re.compile(r"(?<=\S)(?= \S)")
 
-#: Words that are encoded together, and documents that are put together from them at once.
-WORDS, DOCUMENTS = 1 << 14, 512
+#: Documents whose words are aligned together, words that are encoded together, and documents whose links are worked on at once.
+SLICE, WORDS, DOCUMENTS = 2048, 1 << 14, 256
 
 
 def align(a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -165,7 +165,7 @@ def align_tokens(docs: DataFrame, byte_level: str | None = None, pieces: str | N
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = word_aligner(*paths)
-        for batch in batches:
+        for batch in (batch.slice(at, SLICE) for batch in batches for at in range(0, batch.num_rows, SLICE)):
             rows = parts_of(batch.column(1).cast(pa.string()))
             words = rows.flatten().dictionary_encode()
             lots = [aligner.words(words.dictionary[at : at + WORDS].to_pylist()) for at in range(0, len(words.dictionary), WORDS)]
@@ -195,15 +195,19 @@ def with_link_strength(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     different pairs there are (each token has no more endings than bytes), and every task can hold their counts.
     """
     rows = counts.orderBy("pair").toArrow()
-    held = aligned.sparkSession.sparkContext.broadcast(tuple(rows[c].to_numpy() for c in ("pair", "count", "best")))
+    held = aligned.sparkSession.sparkContext.broadcast(tuple(rows[c].to_numpy() for c in ("pair", "best", "count")))
 
     @F.arrow_udf("struct<n_best:long,count_sum:long>")
     def strength(links: pa.Array) -> pa.Array:
-        pairs, count, best = held.value
-        at = np.searchsorted(pairs, links.flatten().to_numpy())
-        bounds = links.offsets.to_numpy() - links.offsets[0].as_py()
-        sums = [np.diff(np.concatenate([[0], np.cumsum(values[at].astype(np.int64))])[bounds]) for values in (best, count)]
-        return pa.StructArray.from_arrays([pa.array(s) for s in sums], names=["n_best", "count_sum"])
+        pairs, *values = held.value
+        sums = [np.zeros(len(links), np.int64) for _ in values]
+        for start in range(0, len(links), DOCUMENTS):
+            own = links.slice(start, DOCUMENTS)
+            at = np.searchsorted(pairs, own.flatten().to_numpy())
+            bounds = own.offsets.to_numpy() - own.offsets[0].as_py()
+            for total, value in zip(sums, values, strict=True):
+                total[start : start + DOCUMENTS] = np.diff(np.concatenate([[0], np.cumsum(value[at], dtype=np.int64)])[bounds])
+        return pa.StructArray.from_arrays(list(map(pa.array, sums)), names=["n_best", "count_sum"])
 
     return aligned.withColumn("_strength", strength("links")).select(*aligned.columns, "_strength.*")
 
