@@ -36,7 +36,7 @@ IRREGULAR = f"^[ \\n]|[ \\n]$|[ \\n][ \\n]|[{OTHER_SPACE}\\x01]"
 #: Where an irregular text can be cut all the same: before a single space between words.
 CUT = re.compile(r"(?<=\S)(?= \S)")
 
-#: Documents whose words are aligned together, words that are encoded together, and documents whose links are worked on at once.
+#: Documents whose words are aligned together, words that are encoded together, and documents put together at once.
 SLICE, WORDS, DOCUMENTS = 2048, 1 << 14, 256
 
 
@@ -188,33 +188,21 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     return counts.withColumn("best", F.col("count") == F.max("count").over(Window.partitionBy(F.col("pair").bitwiseAND(0xFFFFFFFF))))
 
 
-def with_link_strength(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add ``n_best``, a text's links that are the best of their B id, and ``count_sum``, the counts of all its links.
+def link_strength(aligned: DataFrame, counts: DataFrame) -> DataFrame:
+    """For each ``row`` of ``aligned`` with links: ``n_best``, how many are the best of their B id, and ``count_sum``, all their counts.
 
     Of two tokens that end together one's bytes end in the other's. So the vocabularies bound how many
     different pairs there are (each token has no more endings than bytes), and every task can hold their counts.
     """
-    rows = counts.orderBy("pair").toArrow()
-    held = aligned.sparkSession.sparkContext.broadcast(tuple(rows[c].to_numpy() for c in ("pair", "best", "count")))
-
-    @F.arrow_udf("struct<n_best:long,count_sum:long>")
-    def strength(links: pa.Array) -> pa.Array:
-        pairs, *values = held.value
-        sums = [np.zeros(len(links), np.int64) for _ in values]
-        for start in range(0, len(links), DOCUMENTS):
-            own = links.slice(start, DOCUMENTS)
-            at = np.searchsorted(pairs, own.flatten().to_numpy())
-            bounds = own.offsets.to_numpy() - own.offsets[0].as_py()
-            for total, value in zip(sums, values, strict=True):
-                total[start : start + DOCUMENTS] = np.diff(np.concatenate([[0], np.cumsum(value[at], dtype=np.int64)])[bounds])
-        return pa.StructArray.from_arrays(list(map(pa.array, sums)), names=["n_best", "count_sum"])
-
-    return aligned.withColumn("_strength", strength("links")).select(*aligned.columns, "_strength.*")
+    links = aligned.select("row", F.explode("links").alias("pair")).join(F.broadcast(counts), "pair")
+    return links.groupBy("row").agg(F.count_if("best").alias("n_best"), F.sum("count").alias("count_sum"))
 
 
 def alignment_digests(docs: DataFrame) -> DataFrame:
     """Of every document: how many tokens, groups and links it has, how usual the links are, and a checksum of the groups."""
     digest = F.when(F.col("alignment") == "", "").otherwise(F.sha2("alignment", 256))
-    slim = staged(align_tokens(docs).withColumn("groups_sha256", digest).drop("alignment"), "aligned-tokens")
-    found = with_link_strength(slim, link_counts(slim))
-    return found.select("doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"), "n_best", "count_sum", "groups_sha256")
+    slim = align_tokens(docs).withColumns({"groups_sha256": digest, "row": F.monotonically_increasing_id()}).drop("alignment")
+    # Rows get their numbers once, in the written copy.
+    slim = staged(slim, "aligned-tokens")
+    found = slim.withColumn("n_links", F.size("links").cast("long")).drop("links").join(link_strength(slim, link_counts(slim)), "row", "left")
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("n_best", "count_sum")], "groups_sha256")
