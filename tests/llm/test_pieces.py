@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from loadline.llm.pieces import decode_pieces, encode_pieces, piece_table
@@ -11,7 +13,7 @@ from tests.conftest import data_root
 def best_score(word, scores):
     best = [0.0] + [None] * len(word)
     for end in range(1, len(word) + 1):
-        best[end] = max(best[a] + scores.get(word[a:end], -1e6 if end - a == 1 else -1e12) for a in range(end))
+        best[end] = max(best[a] + scores.get(word[a:end], -1e6 if end - a == 1 else -1e12) for a in range(max(0, end - 16), end))
     return best[-1]
 
 
@@ -29,6 +31,24 @@ def test_round_trip_and_highest_score(spark, make_docs):
     assert encode_pieces(make_docs(["a"]).limit(0), pieces).count() == 0
 
 
+def test_long_words_and_rare_parts_take_the_best_path(spark, make_docs):
+    # The address and the letters are made up for this test.
+    rng = random.Random(3)
+    address = "https://example.org/" + "/".join(rng.choice(["about", "unbelievable", "x9", "Stories"]) for _ in range(12))
+    texts = [address, "the " + "a" * 3000, "".join(rng.choice("etaoin") for _ in range(1500)), " " * 70 + "end  ", address, "the the end"]
+    pieces = piece_table(spark)
+    table = pieces.toPandas()
+    scores = dict(zip(table.piece, table.score, strict=True))
+    docs = make_docs(texts)
+    encoded = encode_pieces(docs, pieces, common_chars=2000)
+    for r in encoded.collect():
+        want = best_score("▁" + texts[r.doc_id].replace(" ", "▁"), scores)
+        assert sum(table.score[r.ids]) == pytest.approx(want)
+    assert {r.doc_id: r.text for r in decode_pieces(encoded, pieces).collect()} == dict(enumerate(texts))
+    repeated = encode_pieces(docs.union(docs), pieces, common_chars=1)
+    assert sorted(map(tuple, repeated.collect())) == sorted(2 * [tuple(r) for r in encoded.collect()])
+
+
 def test_documents_round_trip(spark):
     docs = spark.read.parquet(str(data_root() / "sf0.001" / "documents.parquet"))
     pieces = piece_table(spark)
