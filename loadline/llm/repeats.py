@@ -78,22 +78,27 @@ def suffix_order(text: np.ndarray, string: np.ndarray, left: np.ndarray) -> np.n
     ``string`` is each position's string and ``left`` how many characters follow it in
     that string; equal suffixes follow the order of their strings.
     """
-    width = 7
-    key = np.zeros(len(text), np.int64)
-    for i in range(width):
-        ahead = np.zeros(len(text), np.int64)
-        ahead[: len(text) - i] = text[i:]
-        key = key << 9 | np.where(left >= i, ahead, 0)
+    codes = (np.cumsum(np.bincount(text) > 0) - 1)[text]
+    bits = int(codes.max()).bit_length() or 1
+    width = 63 // bits
+    key = codes.copy()
+    for i in range(1, width):
+        key <<= bits
+        key[: len(text) - i] |= np.where(left[: len(text) - i] >= i, codes[i:], 0)
+    # A rank is the first place of a group of equal suffixes, so only groups of several are sorted again.
+    order, slots, rank = np.arange(len(text)), np.arange(len(text)), np.empty(len(text), np.int64)
     while True:
-        order = np.argsort(key)
-        ordered = key[order]
-        rank = np.empty(len(text), np.int64)
-        rank[order] = np.cumsum(np.diff(ordered, prepend=ordered[:1]) != 0)
-        if width > left.max():
-            return order[np.lexsort((string[order], rank[order]))] if rank.max() + 1 < len(text) else order
-        ahead = np.zeros(len(text), np.int64)
-        ahead[:-width] = rank[width:]
-        key = rank << 32 | np.where(left >= width, ahead + string[-1] + 1, string)
+        within = np.argsort(key)
+        own, key = order[slots][within], key[within]
+        order[slots] = own
+        new = np.diff(key, prepend=~key[:1]) != 0
+        rank[own] = slots[np.flatnonzero(new)[np.cumsum(new) - 1]]
+        slots = slots[~(new & np.append(new[1:], True))]
+        if not len(slots):
+            return order
+        own = order[slots]
+        ahead = rank[np.minimum(own + width, len(text) - 1)] + string[-1] + 1
+        key = rank[own] << 32 | np.where(left[own] >= width, ahead, string[own])
         width *= 2
 
 
@@ -113,12 +118,19 @@ def long_prefix_classes(text: np.ndarray, order: np.ndarray, strings: int, least
     parted[strings] = True
     open_ = np.flatnonzero(~parted)
     above, below = longer[open_ - 1], longer[open_]
+    # Where the two came from neighbours, the parting that reaches it has one place; others are searched.
+    near = below - above == 1
+    reached = np.zeros(len(text), np.int64)
+    reached[below[near]] = open_[near]
+    open_, above, below = open_[~near], above[~near], below[~near]
+    new = np.flatnonzero(parted)
     for _ in range(1, least):
-        count = np.cumsum(parted, dtype=np.int32)
-        found = count[below] > count[above]
-        if not found.any():
+        found = np.searchsorted(new, below, "right") > np.searchsorted(new, above, "right")
+        beside = reached[new]
+        new = np.sort(np.concatenate([beside[beside > 0], open_[found]]))
+        if not len(new):
             break
-        parted[open_[found]] = True
+        parted[new] = True
         open_, above, below = open_[~found], above[~found], below[~found]
     return parted
 
