@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadline.llm.repeats import WINDOW, Strings, anchored_strings, first_owners, single_windows
+from loadline.llm.repeats import WINDOW, Strings, first_owners, single_windows, strings_of_texts
 
 #: Text of one block; blocks for each partition, which even out their sizes.
 BLOCK_BYTES, BLOCKS_EACH = 8 << 20, 4
@@ -31,6 +31,9 @@ BLOCK_BYTES, BLOCKS_EACH = 8 << 20, 4
 #: Bytes of strings compared at once.
 COMPARED_BYTES = 1 << 18
 
+#: Bytes of short texts that are searched for anchors at once.
+SEARCHED_BYTES = 1 << 16
+
 #: Strings around one anchor, counted in each block, from which on their windows are dealt out singly.
 CROWD = 1 << 13
 
@@ -75,6 +78,18 @@ def _documents(block: pa.Table) -> Iterator[tuple[int, int, bytes]]:
         yield row, int(ids[row]), text.encode() if text else b""
 
 
+def _with_strings(block: pa.Table) -> Iterator[tuple[int, int, bytes, Strings]]:
+    """The documents of a block with their strings."""
+    lot, size = [], 0
+    for document in _documents(block):
+        lot.append(document)
+        size += len(document[2])
+        if size >= SEARCHED_BYTES:
+            yield from ((*own, found) for own, found in zip(lot, strings_of_texts([x[2] for x in lot]), strict=True))
+            lot, size = [], 0
+    yield from ((*own, found) for own, found in zip(lot, strings_of_texts([x[2] for x in lot]), strict=True))
+
+
 def _dealt(anchors: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
     """The positions of anchors that belong to each bucket."""
     bucket = (anchors % np.uint64(buckets)).astype(np.int64)
@@ -120,7 +135,7 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     def own_anchors(block: pa.Table) -> pa.Table:
         """Each distinct anchor once, and twice if several of the block's documents hold it; and how many more strings than one it has."""
-        found = [anchored_strings(text) for _, _, text in _documents(block)]
+        found = [x for *_, x in _with_strings(block)]
         anchors, count = np.unique(np.concatenate([np.unique(x.anchor) for x in found]), return_counts=True)
         different = np.unique(np.concatenate([x.content for x in found]), return_index=True)[1]
         strings = np.bincount(np.searchsorted(anchors, np.concatenate([x.anchor for x in found])[different]), minlength=len(anchors))
@@ -162,8 +177,7 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
             return batch([], string_columns)
         shared, crowded = (np.unique(_joined(replies.column(n), "<u8")) for n in shared_columns)
         parts, pieces = [], []
-        for _, doc_id, text in _documents(block):
-            found = anchored_strings(text)
+        for _, doc_id, text, found in _with_strings(block):
             found = _chosen(found, _member(_short(found.anchor), shared))
             found = _chosen(found, np.unique(found.content, return_index=True)[1])
             if len(crowded):
@@ -238,8 +252,7 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
         order = np.argsort(content, kind="stable")
         content, offset, windows, owner = content[order], offset[order].astype(np.int64), windows[order].astype(np.int64), owner[order]
         kept, removed = [b""] * block.num_rows, [[]] * block.num_rows
-        for row, doc_id, text in _documents(block):
-            found = anchored_strings(text)
+        for row, doc_id, text, found in _with_strings(block):
             if len(crowded):
                 apart = single_windows(text, _chosen(found, _member(found.anchor >> np.uint64(32), crowded)))
                 found = Strings(*map(np.concatenate, zip(found, apart, strict=True)))

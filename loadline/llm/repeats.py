@@ -40,7 +40,18 @@ def anchored_strings(text: bytes) -> Strings:
     return Strings(*map(np.concatenate, zip(*parts, strict=True))) if parts else NONE
 
 
-def _stretch(text: bytes, at: int) -> Strings:
+def strings_of_texts(texts: list[bytes]) -> list[Strings]:
+    """``anchored_strings`` of each text; short texts are searched together."""
+    ends = np.cumsum([len(x) for x in texts])
+    if not WINDOW <= sum(map(len, texts)) <= STRETCH:
+        return [anchored_strings(x) for x in texts]
+    found = _stretch(b"".join(texts), 0, ends)
+    cuts = [0, *np.searchsorted(found.start, ends).tolist()]
+    return [Strings(found.start[a:b] - (end - len(x)), *(part[a:b] for part in found[1:])) for a, b, end, x in zip(cuts[:-1], cuts[1:], ends.tolist(), texts, strict=True)]
+
+
+def _stretch(text: bytes, at: int, ends: np.ndarray = NONE.start) -> Strings:
+    """Strings of a stretch of text; no window reaches over one of ``ends``."""
     words = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
     pieces = mixed(words[:-16] * FACTORS[0] + words[8:-8] * FACTORS[1] + words[16:] * FACTORS[2])
     low = np.uint64(STRETCH * 2 - 1)
@@ -52,8 +63,11 @@ def _stretch(text: bytes, at: int) -> Strings:
     if reach < width:
         least = np.minimum(least[: reach - width], least[width - reach :])
     anchor = (least & low).astype(np.int64)
-    start = np.flatnonzero(np.diff(anchor, prepend=-1))
+    across = (ends[:, None] - np.arange(1, WINDOW)).ravel()
+    anchor[across[(across >= 0) & (across < len(anchor))]] = -1
+    start = np.flatnonzero(np.diff(anchor, prepend=-2))
     windows = np.diff(start, append=len(anchor))
+    start, windows = (x[anchor[start] >= 0] for x in (start, windows))
     last = windows + WINDOW - 1 - PIECE
     # Four pieces cover a string, whatever its length.
     content = mixed(windows.astype(np.uint64) + sum(pieces[start + last * third // 3] * factor for third, factor in enumerate(FACTORS)))

@@ -8,7 +8,7 @@ import numpy as np
 
 from loadline.llm import repeated_text
 from loadline.llm.repeated_text import remove_repeated_text
-from loadline.llm.repeats import WINDOW, anchored_strings, first_owners
+from loadline.llm.repeats import WINDOW, anchored_strings, first_owners, strings_of_texts
 
 
 def made_up_texts(seed, n=60):
@@ -87,3 +87,11 @@ def test_odd_tables(spark, make_docs):
     rows = spark.createDataFrame([(1, "y" * 60, "k"), (1, "y" * 60, "k"), (None, "y" * 60, None), (None, None, None)], "doc_id long, text string, kept string")
     got = sorted((r.doc_id or 9, bytes(r.kept)) for r in remove_repeated_text(rows).collect())
     assert got == [(1, b"y" * 60), (1, b"y" * 60), (9, b""), (9, b"")]
+
+
+def test_texts_searched_together_have_the_strings_of_each():
+    rng = random.Random(8)
+    texts = [bytes(rng.choices(b"ab ", k=n)) for n in (0, 300, 49, 50, 51, 0, 10, 700, 1, 120)]
+    for got, text in zip(strings_of_texts(texts), texts, strict=True):
+        assert [x.tolist() for x in got] == [x.tolist() for x in anchored_strings(text)]
+    assert all(len(x.start) == 0 for x in strings_of_texts([b"", b"short"]))
