@@ -26,6 +26,7 @@ def test_round_trip_is_exact(spark, tmp_path):
     path = str(tmp_path / "clean")
     write_clean_csv(df, path, sort_series_order())
     write_clean_csv(df, path, sort_series_order())  # a second run replaces, never appends
+    assert [*(tmp_path / "clean").glob("part-*.csv.gz")] and not [*(tmp_path / "clean").glob("part-*.csv")]
     back = read_clean_csv(spark, path)
     assert back.schema == CLEAN_SCHEMA
     assert_same_rows(back.toPandas(), df.toPandas(), "round trip")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from tests.conftest import data_root
-from loadline.operators import audit, features
+from loadline.operators import audit, features, impute, quantiles
 from loadline.operators.ordering import sort_series_order, with_positions
 from loadline.operators.quantiles import exact_quantiles
 from loadline.sources import read_usage_typed, table_path
@@ -44,6 +44,25 @@ def test_date_steps_across_buckets(typed):
     assert_same_rows(audit.date_steps(typed, bucket_rows=3).toPandas(), audit.date_steps(typed).toPandas(), "steps")
 
 
+def _unused(*args, **kwargs):
+    raise AssertionError("a step that small groups do not need")
+
+
+def test_values_of_small_groups_are_shuffled_once(typed, monkeypatch):
+    find = lambda **size: quantiles.exact_quantiles(typed, ["demand_units", "cost_usd"], {"q1": 0.25, "med": 0.5}, ["region"], **size).toPandas()
+    counted = find(group_rows=1)
+    monkeypatch.setattr(quantiles, "null_safe_join", _unused)
+    assert_same_rows(find(), counted, "quantiles")
+
+
+def test_only_rows_without_demand_meet_the_medians(typed, monkeypatch):
+    joined, join = [], impute.salted_left_join
+    expected = impute.impute_group_median(typed).toPandas()
+    monkeypatch.setattr(impute, "salted_left_join", lambda rows, *rest: joined.append(rows.where("demand_units is not null").count()) or join(rows, *rest))
+    assert_same_rows(impute.impute_written(typed).toPandas(), expected, "filled")
+    assert joined == [0]
+
+
 def _numpy_quantile(values, p):
     v = np.sort(np.asarray(values, dtype=float))
     if len(v) == 0:
