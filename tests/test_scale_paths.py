@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from tests.conftest import data_root
-from loadline.operators import audit, features, impute, quantiles
+from loadline.operators import audit, features, impute, quantiles, series
 from loadline.operators.ordering import sort_series_order, with_positions
 from loadline.operators.quantiles import exact_quantiles
 from loadline.sources import read_usage_typed, table_path
@@ -48,6 +48,12 @@ def _unused(*args, **kwargs):
     raise AssertionError("a step that small groups do not need")
 
 
+def test_short_series_are_not_cut(typed, monkeypatch):
+    cut = features.history_features(typed, bucket_rows=50).toPandas()
+    monkeypatch.setattr(series, "with_positions", _unused)
+    assert_same_rows(features.history_features(typed).toPandas(), cut, "history")
+
+
 def test_values_of_small_groups_are_shuffled_once(typed, monkeypatch):
     find = lambda **size: quantiles.exact_quantiles(typed, ["demand_units", "cost_usd"], {"q1": 0.25, "med": 0.5}, ["region"], **size).toPandas()
     counted = find(group_rows=1)
