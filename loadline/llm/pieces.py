@@ -1,44 +1,30 @@
-"""SentencePiece encoding and decoding as relational steps.
+"""SentencePiece encoding and decoding of whole documents.
 
-Texts are cut wherever no piece can cross, and each distinct part is encoded once: it
-is cut into all substrings no longer than a piece, which are joined with the piece
-table; the matches form a lattice, in which a fold finds the path with the highest
-total score. Frequent parts then reach the texts by broadcast, all others by a join.
+The path through a text's pieces with the highest total score is found where the text is read,
+so encoding shuffles and writes nothing, however many rare words the texts hold.
 """
 
 from __future__ import annotations
 
-import hashlib
 import os
-import re
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadline.llm.storage import staged
-
 #: Stands for a space in pieces.
 SPACE = "▁"
 
 #: Score of a character that no piece holds and that its bytes stand for; below that of any piece.
 BYTES_SCORE = -1e6
 
-#: Parts of at least this many characters go by their hash, so that no row but one carries them.
-LONG = 64
-
-#: Characters and edges of a part that are worked on at a time.
-CHUNK, EDGES = 64, 1024
-
-#: Characters, in all, of the parts that are broadcast.
-COMMON_CHARS = 1 << 24
-
-#: Distinct words that a Python worker remembers before it starts over, and documents it holds at once.
-REMEMBERED_WORDS, SLICE = 400_000, 256
+#: Characters, in all, of the texts that a task encodes together; a longer text goes by itself.
+COMMON_CHARS = 1 << 19
 
 
 def piece_table(spark: SparkSession, path: str | None = None) -> DataFrame:
@@ -55,115 +41,31 @@ def piece_table(spark: SparkSession, path: str | None = None) -> DataFrame:
     return spark.createDataFrame(rows, "id int, piece string, score double, raw string")
 
 
-def _words(text: str | None) -> list[str]:
-    """The words of a text, each with the spaces before it."""
-    return re.findall(f"{SPACE}+[^{SPACE}]*", SPACE + text.replace(" ", SPACE)) if text else []
-
-
-def _cutter(pieces: DataFrame) -> Callable[[str], list[str]]:
-    """Cuts words between characters that stand side by side in no piece."""
-    joined = {r.piece[i : i + 2] for r in pieces.where("length(piece) > 1").select("piece").collect() for i in range(len(r.piece) - 1)}
-
-    def cut(word: str) -> list[str]:
-        ends = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in joined]
-        return [word[a:b] for a, b in zip([0, *ends], [*ends, len(word)], strict=True)]
-
-    return cut
-
+def _best_path_tokenizer(pieces: DataFrame):
+    """A tokenizer that takes the path with the highest score and spells other characters in bytes."""
+    from tokenizers import Tokenizer, models
 
-def _key(part: str) -> str:
-    return part if len(part) < LONG else hashlib.sha256(part.encode()).hexdigest()
+    # It scores an unknown character 10 below the last entry, so texts never match the names of bytes and control pieces.
+    unused = BYTES_SCORE + 10
+    vocabulary = []
+    for r in pieces.orderBy("id").collect():
+        if r.piece is None:
+            vocabulary.append((f"<0x{r.raw}>" if r.raw else f"<control {r.id}>", unused))
+        else:
+            vocabulary.append((r.piece, unused if SPACE in r.piece.lstrip(SPACE) else r.score))
+    return Tokenizer(models.Unigram(vocabulary, unk_id=0, byte_fallback=True))
 
 
-def _counted_parts(texts: DataFrame, cut: Callable[[str], list[str]]) -> DataFrame:
-    """Each distinct ``part`` with its ``key`` and ``n``, how often it occurs; counts are added up before the shuffle."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def parts() -> pa.RecordBatch:
-            found = Counter()
-            for word, n in words.items():
-                for part in cut(word):
-                    found[part] += n
-            words.clear()
-            return pa.record_batch([pa.array(map(_key, found), pa.string()), pa.array(found, pa.string()), pa.array(found.values(), pa.int64())], names=["key", "part", "n"])
-
-        words = Counter()
-        for batch in batches:
-            for text in batch.column("text"):
-                words.update(_words(text.as_py()))
-                if len(words) > REMEMBERED_WORDS:
-                    yield parts()
-        yield parts()
-
-    return texts.select("text").mapInArrow(count, "key string, part string, n long").groupBy("key").agg(F.first("part").alias("part"), F.sum("n").alias("n"))
-
-
-def _best_path(edges: Column, longest: int) -> Column:
-    """Ids along the path with the highest score; ``edges`` come by rising end.
-
-    One fold goes forward, some edges at a time, and keeps the best edge into each place;
-    another follows these back. Both take time in proportion to the edges.
-    """
-    place = "struct<place:int,score:double,start:int,ids:array<int>>"
-
-    def enter(best: Column, edge: Column) -> Column:
-        """``best`` holds the last places reached, without gaps."""
-        before = F.get(best, edge["start"] - F.get(best, F.lit(0))["place"])
-        path = F.struct(edge["end"].alias("place"), (before["score"] + edge["score"]).alias("score"), edge["start"].alias("start"), edge["ids"].alias("ids"))
-        last = F.element_at(best, -1)
-        return F.when(last["place"] < edge["end"], F.concat(best, F.array(path))).when(last["score"] >= path["score"], best).otherwise(F.concat(F.slice(best, F.lit(1), F.size(best) - 1), F.array(path)))
-
-    def forward(state: Column, block: Column) -> Column:
-        reached = F.array(F.aggregate(block, state["recent"], enter))
-        recent = lambda best: F.slice(best, F.greatest(F.lit(1), F.size(best) - longest), F.lit(longest + 1))
-        return F.get(F.transform(reached, lambda best: F.struct(recent(best).alias("recent"), F.concat(state["done"], F.array(best)).alias("done"))), F.lit(0))
-
-    def back(state: Column, best: Column) -> Column:
-        """A place that two blocks hold is final in the later one, which comes first here."""
-        follow = lambda at, p: F.when(p["place"] == at["place"], F.struct(p["start"].alias("place"), F.concat(p["ids"], at["ids"]).alias("ids"))).otherwise(at)
-        own = F.array(F.aggregate(F.reverse(best), F.struct(state["place"].alias("place"), F.array().cast("array<int>").alias("ids")), follow))
-        return F.get(F.transform(own, lambda at: F.struct(at["place"].alias("place"), F.concat(state["parts"], F.array(at["ids"])).alias("parts"))), F.lit(0))
-
-    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(edges) - 1) / EDGES).cast("int")), lambda i: F.slice(edges, i * EDGES + 1, F.lit(EDGES)))
-    origin = F.array(F.struct(F.lit(0), F.lit(0.0), F.lit(-1), F.array())).cast(f"array<{place}>")
-    start = F.struct(origin.alias("recent"), F.array().cast(f"array<array<{place}>>").alias("done"))
-    end = F.struct(F.element_at(edges, -1)["end"].alias("place"), F.array().cast("array<array<int>>").alias("parts"))
-    return F.flatten(F.reverse(F.aggregate(F.reverse(F.aggregate(blocks, start, forward, lambda s: s["done"])), end, back, lambda s: s["parts"])))
-
-
-def _encoded_parts(parts: DataFrame, pieces: DataFrame) -> DataFrame:
-    """``key``, ``n``, ``size`` in characters and ``ids`` of each distinct ``part``."""
-    named = pieces.where("piece is not null")
-    longest = named.agg(F.max(F.length("piece"))).first()[0]
-    bytes_ = {r.raw: r.id for r in pieces.where("piece is null and raw != ''").collect()}
-    byte_ids = F.array(*(F.lit(bytes_.get(f"{i:02X}", 0)) for i in range(256)))
-
-    # Each chunk of a long part also holds the characters that pieces from its end may reach.
-    split = F.regexp_extract_all("part", F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))
-    reaching = F.transform(split, lambda text, i: F.concat(text, *(F.substring(F.coalesce(F.get(split, i + k), F.lit("")), 1, longest) for k in range(1, 2 + longest // CHUNK))))
-    chunks = parts.select("key", "n", F.posexplode(F.when(F.length("part") <= CHUNK, F.array("part")).otherwise(reaching)).alias("chunk", "text"), F.length("part").alias("length"))
-    places = F.sequence(F.lit(1), F.least(F.lit(CHUNK), F.col("length") - F.col("chunk") * CHUNK))
-    starts = chunks.select("key", "n", "chunk", "text", F.explode(places).alias("at"))
-    cuts = starts.select("*", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("text") - F.col("at") + 1))).alias("size"))
-    cuts = cuts.select("key", "n", (F.col("chunk") * CHUNK + F.col("at") - 1).alias("start"), "size", F.substring("text", F.col("at"), F.col("size")).alias("piece"))
-    found = cuts.join(F.broadcast(named.select("piece", "id", "score")), "piece", "left").where("id is not null or size = 1")
-    hexed = F.hex(F.encode("piece", "UTF-8"))
-    spelt = F.transform(F.sequence(F.lit(1), F.length(hexed), F.lit(2)), lambda i: F.get(byte_ids, F.conv(F.substring(hexed, i, F.lit(2)), 16, 10).cast("int")))
-    edge = F.struct((F.col("start") + F.col("size")).alias("end"), "start", F.coalesce("score", F.lit(BYTES_SCORE)).alias("score"), F.when(F.col("id").isNull(), spelt).otherwise(F.array("id")).alias("ids"))
-    lattices = found.groupBy("key").agg(F.first("n").alias("n"), F.sort_array(F.collect_list(edge)).alias("edges"))
-    return lattices.select("key", "n", F.element_at("edges", -1)["end"].alias("size"), _best_path(F.col("edges"), longest).alias("ids"))
-
-
-def _common_parts(known: DataFrame, common_chars: int) -> dict[str, bytes]:
-    """Ids, as bytes, of parts so frequent that all such together have at most ``common_chars`` characters."""
-    chars = known.agg(F.sum(F.col("n") * F.col("size"))).first()[0] or 0
-    rows = known.where(F.col("n") * common_chars >= chars).select("key", "ids").toArrow().combine_chunks()
-    found = {}
-    for batch in rows.to_batches():
-        ids = batch.column("ids")
-        ends, raw = 4 * (ids.offsets.to_numpy() - ids.offsets[0].as_py()), ids.flatten().to_numpy().astype("<i4").tobytes()
-        found |= {key: raw[a:b] for key, a, b in zip(batch.column("key").to_pylist(), ends[:-1], ends[1:], strict=True)}
-    return found
+def _together(sizes: list[int], most: int) -> Iterator[slice]:
+    """Consecutive texts with at most ``most`` characters in all, or a single one."""
+    start = total = 0
+    for i, size in enumerate(sizes):
+        if i > start and total + size > most:
+            yield slice(start, i)
+            start, total = i, 0
+        total += size
+    if sizes:
+        yield slice(start, len(sizes))
 
 
 def encode_pieces(docs: DataFrame, pieces: DataFrame, id_col: str = "doc_id", text_col: str = "text", common_chars: int = COMMON_CHARS) -> DataFrame:
@@ -175,41 +77,21 @@ def encode_pieces(docs: DataFrame, pieces: DataFrame, id_col: str = "doc_id", te
     own ``▁`` reads as a space. An empty table gives an empty one, and other columns are left out.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    cut = _cutter(pieces)
-    known = staged(_encoded_parts(_counted_parts(texts, cut), pieces), "piece-parts")
-    common = docs.sparkSession.sparkContext.broadcast(_common_parts(known, common_chars))
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Ids of the common parts; -1 and below stand for the entries of ``rare``."""
-        ready, words = common.value, {}
-
-        def encoded(word: str, rare: dict[str, int]) -> bytes:
-            keys = [_key(part) for part in cut(word)]
-            if all(key in ready for key in keys):
-                if len(words) > REMEMBERED_WORDS:
-                    words.clear()
-                return words.setdefault(word, b"".join([ready[key] for key in keys]))
-            return b"".join([ready.get(key) or np.int32(-1 - rare.setdefault(key, len(rare))).tobytes() for key in keys])
+    tokenizer = docs.sparkSession.sparkContext.broadcast(_best_path_tokenizer(pieces))
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         for batch in batches:
-            for at in range(0, batch.num_rows, SLICE):
-                part = batch.slice(at, SLICE)
-                ids, rares = [], []
-                for text in part.column("text"):
-                    rare = {}
-                    ids.append(b"".join([words.get(word) or encoded(word, rare) for word in _words(text.as_py())]))
-                    rares.append(list(rare))
-                ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
-                lists = pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(ids), "<i4")))
-                yield pa.record_batch([part.column("doc_id"), part.column("version"), lists, pa.array(rares, pa.list_(pa.string()))], names=["doc_id", "version", "ids", "rare"])
-
-    schema = T.StructType([texts.schema["doc_id"], T.StructField("version", T.LongType()), T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("rare", T.ArrayType(T.StringType()))])
-    looked_up = texts.withColumn("version", F.xxhash64("text")).mapInArrow(look_up, schema)
-    rare = looked_up.select(F.col("doc_id").alias("doc"), F.col("version").alias("of"), F.posexplode("rare").alias("at", "key"))
-    rare = rare.join(known.select("key", F.col("ids").alias("part")), "key").groupBy("doc", "of").agg(F.sort_array(F.collect_set(F.struct("at", "part"))).alias("parts"))
-    whole = looked_up.join(rare, (F.col("version") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("doc")), "left")
-    filled = F.flatten(F.transform("ids", lambda i: F.when(i >= 0, F.array(i)).otherwise(F.get("parts", -1 - i)["part"])))
-    return whole.select("doc_id", F.when(F.size("rare") == 0, F.col("ids")).otherwise(filled).alias("ids"))
+            for at in _together(pc.utf8_length(batch.column("text")).fill_null(0).to_pylist(), common_chars):
+                part = batch.slice(at.start, at.stop - at.start)
+                spaced = pc.replace_substring(part.column("text").fill_null(""), " ", SPACE).to_pylist()
+                found = tokenizer.value.encode_batch_fast([SPACE + text if text else "" for text in spaced], add_special_tokens=False)
+                ids = [x.ids for x in found]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                lists = pa.ListArray.from_arrays(ends, pa.array(np.fromiter(chain.from_iterable(ids), np.int32, ends[-1])))
+                yield pa.record_batch([part.column("doc_id"), lists], names=["doc_id", "ids"])
+
+    return texts.mapInArrow(encode, T.StructType([texts.schema["doc_id"], T.StructField("ids", T.ArrayType(T.IntegerType()))]))
 
 
 def decode_pieces(encoded: DataFrame, pieces: DataFrame) -> DataFrame:

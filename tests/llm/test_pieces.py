@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import DataFrame
 
 from loadline.llm.pieces import decode_pieces, encode_pieces, piece_table
 from tests.conftest import data_root
@@ -54,3 +55,13 @@ def test_documents_round_trip(spark):
     pieces = piece_table(spark)
     back = dict(decode_pieces(encode_pieces(docs, pieces), pieces).select("doc_id", "text").collect())
     assert back == dict(docs.select("doc_id", "text").collect())
+
+
+def test_rare_words_are_neither_shuffled_nor_written(spark, make_docs, monkeypatch):
+    # Made-up words, each in one text, and texts that spell the names of byte and control pieces.
+    texts = [f"zq{i}x vb{i}é {i}" for i in range(50)] + ["<0x41> <control 0> <s></s><unk>"]
+    monkeypatch.setattr(DataFrame, "write", property(lambda _: pytest.fail("an intermediate table is written")))
+    pieces = piece_table(spark)
+    encoded = encode_pieces(make_docs(texts, partitions=1).coalesce(1).checkpoint(), pieces)
+    assert "Exchange" not in encoded._jdf.queryExecution().executedPlan().toString()
+    assert {r.doc_id: r.text for r in decode_pieces(encoded, pieces).collect()} == dict(enumerate(texts))
