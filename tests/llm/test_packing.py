@@ -7,13 +7,14 @@ from collections import defaultdict
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from loadline.llm.curve_packing import hilbert_positions, pack_along_curve
 from loadline.llm.fit_packing import best_fit, pack_best_fit
 from loadline.llm.queries import curve_packed_documents
-from loadline.llm.tokens import tokenizer_path
+from loadline.llm.tokens import WordEncoder, tokenizer_path
 from tests.conftest import data_root
 
 ODD = [None, "", " ", "\n\n", "one word", "one word", "Ünï code ΑΣ σς", "<|endoftext|> as text", "it's x" * 3000, "é ́a", "a\x1cb\x85c", "İstanbul ΣΑΣ. don't,., A.B a,b. Å ⅷ ²x"]
@@ -23,6 +24,22 @@ def expected_ids(text, end):
     return [*Tokenizer.from_file(tokenizer_path()).encode(text or "", add_special_tokens=False).ids, end]
 
 
+def test_words_of_plain_letters_skip_the_whole_tokenizer():
+    encoder = WordEncoder(tokenizer_path())
+    expected = expected_ids("Plain words\nand plain letters", 1)[:-1]
+    encoder.tokenizer = None
+    assert encoder.encode(pa.array(["Plain words\nand plain letters"]))[0].tolist() == expected
+
+
+def test_marks_after_letters_that_split_when_normalised(monkeypatch):
+    monkeypatch.setattr("loadline.llm.tokens.REMEMBERED_WORDS", 8)
+    encoder = WordEncoder(tokenizer_path())
+    texts = ["\u0958. \u0958", "İ! e\u0301, é,", None, "", "a b. c, d e! f", "\u0958. a b."]
+    for kind in (pa.string(), pa.large_string()):
+        got = [encoder.encode(pa.array([text], kind))[0].tolist() for text in texts]
+        assert got == [expected_ids(text, 1)[:-1] for text in texts]
+
+
 def test_curve_neighbours_touch():
     cells = np.array(list(product(range(8), repeat=3)))
     order = np.argsort(positions := hilbert_positions(cells, 3))
